@@ -84,3 +84,339 @@ WHERE a.analytic_account_key IS NULL OR t.transaction_type_key IS NULL OR p.tran
 FACT_INITIAL_LOAD = f"""
 SELECT * FROM ({FULL_FACT}) WHERE transaction_date >= DATE '2023-01-01'
 """
+
+ACCOUNT_SCD2_HISTORY = """
+WITH r AS (
+  SELECT analytic_account_number, coalesce(updated_at, created_at) AS t, organization_id,
+         synthetic_account_number, balance
+  FROM analytic_accounts
+  WHERE analytic_account_number IS NOT NULL AND coalesce(updated_at, created_at) IS NOT NULL),
+k AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY analytic_account_number, t
+        ORDER BY balance DESC NULLS LAST, organization_id DESC NULLS LAST,
+                 synthetic_account_number DESC NULLS LAST) rn FROM r) WHERE rn = 1),
+f AS (
+  SELECT *, lag(organization_id) OVER w AS po, lag(synthetic_account_number) OVER w AS ps,
+         lag(balance) OVER w AS pb, row_number() OVER w AS i
+  FROM k WINDOW w AS (PARTITION BY analytic_account_number ORDER BY t)),
+o AS (
+  SELECT * FROM f WHERE i = 1 OR organization_id IS DISTINCT FROM po
+     OR synthetic_account_number IS DISTINCT FROM ps OR balance IS DISTINCT FROM pb)
+SELECT analytic_account_number, organization_id, synthetic_account_number, balance, t AS valid_from,
+       lead(t) OVER (PARTITION BY analytic_account_number ORDER BY t) AS valid_to,
+       lead(t) OVER (PARTITION BY analytic_account_number ORDER BY t) IS NULL AS is_current
+FROM o
+"""
+
+ACCOUNT_STATE_AS_OF = f"""
+SELECT analytic_account_number, organization_id, synthetic_account_number, balance, valid_from
+FROM ({ACCOUNT_SCD2_HISTORY})
+WHERE valid_from <= TIMESTAMP '2024-07-01 00:00:00'
+  AND (valid_to IS NULL OR TIMESTAMP '2024-07-01 00:00:00' < valid_to)
+"""
+
+TRANSACTIONS_WITH_ACCOUNT_STATE = f"""
+SELECT p.transaction_id, p.analytic_account_number, p.transaction_date, h.organization_id, h.balance, h.valid_from
+FROM ({LATEST_POSTINGS}) p
+JOIN ({FULL_FACT}) f ON f.transaction_id = p.transaction_id
+LEFT JOIN ({ACCOUNT_SCD2_HISTORY}) h ON h.analytic_account_number = p.analytic_account_number
+  AND h.valid_from <= p.transaction_date AND (h.valid_to IS NULL OR p.transaction_date < h.valid_to)
+"""
+
+DENORMALIZED_ACCOUNTS = f"""
+SELECT a.analytic_account_key, a.analytic_account_number, a.balance, a.organization_id,
+       a.synthetic_account_number, o.organization_key, o.name AS organization_name, o.registration_number,
+       l.synthetic_account_key, l.description AS ledger_description, l.account_type
+FROM ({ACCOUNT_DIMENSION}) a
+LEFT JOIN ({ORGANIZATION_DIMENSION}) o ON a.organization_id = o.organization_id
+LEFT JOIN ({LEDGER_DIMENSION}) l ON a.synthetic_account_number = l.synthetic_account_number
+"""
+
+END_OF_DAY_BALANCES = f"""
+WITH d AS (SELECT analytic_account_key, transaction_date AS balance_date,
+                  CAST(sum(amount) AS DECIMAL(25,2)) AS day_amount
+           FROM ({FULL_FACT}) GROUP BY 1, 2)
+SELECT analytic_account_key, balance_date, day_amount,
+       CAST(sum(day_amount) OVER (PARTITION BY analytic_account_key ORDER BY balance_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(25,2)) AS closing_balance
+FROM d
+"""
+
+END_OF_DAY_BALANCES_DENSE = f"""
+WITH d AS (SELECT analytic_account_key, transaction_date AS balance_date, sum(amount) AS day_amount
+           FROM ({FULL_FACT}) WHERE transaction_date <= DATE '2024-12-31' GROUP BY 1, 2),
+s AS (SELECT analytic_account_key, min(balance_date) AS first_day FROM d GROUP BY 1),
+g AS (SELECT analytic_account_key,
+             CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP), TIMESTAMP '2024-12-31',
+                                         INTERVAL 1 DAY)) AS DATE) AS balance_date FROM s),
+j AS (SELECT g.analytic_account_key, g.balance_date, coalesce(d.day_amount, 0) AS day_amount
+      FROM g LEFT JOIN d USING (analytic_account_key, balance_date))
+SELECT analytic_account_key, balance_date, CAST(day_amount AS DECIMAL(25,2)) AS day_amount,
+       CAST(sum(day_amount) OVER (PARTITION BY analytic_account_key ORDER BY balance_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(25,2)) AS closing_balance
+FROM j
+"""
+
+ACCOUNT_TURNOVER = f"""
+WITH m AS (SELECT analytic_account_key, CAST(date_trunc('month', transaction_date) AS DATE) AS period_month,
+                  coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS inflow,
+                  coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS outflow
+           FROM ({FULL_FACT}) GROUP BY 1, 2),
+o AS (SELECT *, coalesce(sum(inflow - outflow) OVER (PARTITION BY analytic_account_key ORDER BY period_month
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS opening FROM m)
+SELECT analytic_account_key, period_month, CAST(opening AS DECIMAL(25,2)) AS opening_balance,
+       CAST(inflow AS DECIMAL(25,2)) AS inflow, CAST(outflow AS DECIMAL(25,2)) AS outflow,
+       CAST(opening + inflow - outflow AS DECIMAL(25,2)) AS closing_balance
+FROM o
+"""
+
+_OWNED_FACT = f"""
+SELECT f.*, o.organization_key FROM ({FULL_FACT}) f
+JOIN ({ACCOUNT_DIMENSION}) a ON f.analytic_account_key = a.analytic_account_key
+LEFT JOIN ({ORGANIZATION_DIMENSION}) o ON a.organization_id = o.organization_id
+"""
+
+DISTRIBUTION_BY_TRANSACTION_TYPE = f"""
+WITH g AS (SELECT organization_key, transaction_type_key, sum(amount) AS total_amount,
+                  count(*) AS transaction_count, sum(abs(amount)) AS a
+           FROM ({_OWNED_FACT}) WHERE organization_key IS NOT NULL GROUP BY 1, 2)
+SELECT organization_key, transaction_type_key, CAST(total_amount AS DECIMAL(25,2)) AS total_amount,
+       CAST(transaction_count AS BIGINT) AS transaction_count,
+       transaction_count / sum(transaction_count) OVER (PARTITION BY organization_key) AS count_share,
+       CASE WHEN sum(a) OVER (PARTITION BY organization_key) = 0 THEN NULL
+            ELSE CAST(a AS DOUBLE) / CAST(sum(a) OVER (PARTITION BY organization_key) AS DOUBLE) END AS amount_share
+FROM g
+"""
+
+ORGANIZATION_MONTHLY_TOTALS = f"""
+SELECT organization_key, CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month,
+       CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(count(DISTINCT analytic_account_key) AS BIGINT) AS accounts
+FROM ({_OWNED_FACT}) GROUP BY 1, 2
+"""
+
+ENRICHED_FACT_TRANSACTIONS = f"""
+SELECT f.transaction_id, f.transaction_date, f.amount, a.analytic_account_number, a.organization_id,
+       a.synthetic_account_number, t.transaction_type, o.name AS organization_name, l.account_type
+FROM ({FULL_FACT}) f
+JOIN ({ACCOUNT_DIMENSION}) a ON f.analytic_account_key = a.analytic_account_key
+JOIN ({TYPE_DIMENSION}) t ON f.transaction_type_key = t.transaction_type_key
+LEFT JOIN ({ORGANIZATION_DIMENSION}) o ON a.organization_id = o.organization_id
+LEFT JOIN ({LEDGER_DIMENSION}) l ON a.synthetic_account_number = l.synthetic_account_number
+"""
+
+CLEANSE_TRANSACTIONS = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id
+      ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST, amount DESC NULLS LAST,
+               analytic_account_number DESC NULLS LAST, transaction_date DESC NULLS LAST,
+               transaction_type DESC NULLS LAST, description DESC NULLS LAST) rn
+  FROM ledger_transactions),
+c AS (
+  SELECT *, CASE WHEN rn > 1 THEN 'superseded'
+                 WHEN analytic_account_number IS NULL THEN 'null_account'
+                 WHEN NOT regexp_full_match(regexp_replace(analytic_account_number,
+                      '^[ \\t\\xA0]+|[ \\t\\xA0]+$', '', 'g'), '[0-9]{20}') THEN 'bad_account'
+                 WHEN transaction_type IS NULL THEN 'null_type'
+                 WHEN transaction_date IS NULL THEN 'null_date' END AS reject_reason,
+         replace(regexp_replace(description, '^[ \\t\\xA0]+|[ \\t\\xA0]+$', '', 'g'), chr(160), ' ') AS d
+  FROM r)
+SELECT transaction_id,
+       CASE WHEN reject_reason IS NULL THEN regexp_replace(analytic_account_number,
+            '^[ \\t\\xA0]+|[ \\t\\xA0]+$', '', 'g') ELSE analytic_account_number END AS analytic_account_number,
+       amount, transaction_date,
+       CASE WHEN reject_reason IS NULL THEN upper(regexp_replace(transaction_type,
+            '^[ \\t\\xA0]+|[ \\t\\xA0]+$', '', 'g')) ELSE transaction_type END AS transaction_type,
+       CASE WHEN reject_reason IS NULL THEN nullif(d, '') ELSE description END AS description,
+       created_at, updated_at, reject_reason
+FROM c
+"""
+
+CONSTRAINT_CHECK = """
+SELECT * FROM (VALUES
+  ('primary_key', 'transaction_id',
+   (SELECT count(*) - count(DISTINCT transaction_id) FROM ledger_transactions)),
+  ('not_null', 'transaction_id', (SELECT count(*) FILTER (WHERE transaction_id IS NULL) FROM ledger_transactions)),
+  ('not_null', 'amount', (SELECT count(*) FILTER (WHERE amount IS NULL) FROM ledger_transactions)),
+  ('max_length', 'analytic_account_number',
+   (SELECT count(*) FILTER (WHERE length(analytic_account_number) > 255) FROM ledger_transactions)),
+  ('max_length', 'transaction_type',
+   (SELECT count(*) FILTER (WHERE length(transaction_type) > 255) FROM ledger_transactions)),
+  ('max_length', 'description',
+   (SELECT count(*) FILTER (WHERE length(description) > 255) FROM ledger_transactions)),
+  ('precision', 'amount',
+   (SELECT count(*) FILTER (WHERE abs(amount) >= 10000000000000 OR amount <> round(amount, 2))
+    FROM ledger_transactions))
+) AS t(rule, column_name, violations)
+"""
+
+_DUP = """
+SELECT '{t}' AS table_name, '{k}' AS key_column, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(sum(v) AS BIGINT) AS distinct_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE {k} IS NULL), 0) AS BIGINT) AS null_keys,
+       CAST(count(*) FILTER (WHERE {k} IS NOT NULL) AS BIGINT) AS keys,
+       CAST(count(*) FILTER (WHERE {k} IS NOT NULL AND v >= 2) AS BIGINT) AS keys_with_versions
+FROM (SELECT {k}, sum(c) AS n, count(*) AS v
+      FROM (SELECT *, count(*) AS c FROM {t} GROUP BY ALL) GROUP BY {k})
+"""
+
+DUPLICATE_VERSION_AUDIT = " UNION ALL ".join(_DUP.format(t=t, k=k) for t, k in (
+    ("ledger_transactions", "transaction_id"), ("analytic_accounts", "analytic_account_number"),
+    ("organizations", "organization_id"), ("synthetic_accounts", "synthetic_account_number"),
+    ("loans", "loan_id"), ("payments", "payment_id")))
+
+_ORPHANS = """
+SELECT '{c}.{r} -> {p}.{pc}' AS relation, CAST(count(*) AS BIGINT) AS child_rows,
+       CAST(count(*) FILTER (WHERE {r} IS NULL) AS BIGINT) AS null_refs,
+       CAST(count(*) FILTER (WHERE {r} IS NOT NULL AND {r} NOT IN
+            (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT {r}) FILTER (WHERE {r} IS NOT NULL AND {r} NOT IN
+            (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)) AS BIGINT) AS orphan_keys
+FROM {c}
+"""
+
+REFERENTIAL_INTEGRITY_CHECK = " UNION ALL ".join(_ORPHANS.format(c=c, r=r, p=p, pc=pc) for c, r, p, pc in (
+    ("ledger_transactions", "analytic_account_number", "analytic_accounts", "analytic_account_number"),
+    ("analytic_accounts", "organization_id", "organizations", "organization_id"),
+    ("analytic_accounts", "synthetic_account_number", "synthetic_accounts", "synthetic_account_number"),
+    ("payments", "loan_id", "loans", "loan_id")))
+
+LATE_ARRIVAL_PROFILE = """
+WITH l AS (
+  SELECT 'ledger_transactions' AS table_name, created_at AS a, transaction_date AS b FROM ledger_transactions
+  UNION ALL
+  SELECT 'payments', created_at, CAST(payment_date AS TIMESTAMP) FROM payments),
+c AS (
+  SELECT table_name, CASE WHEN a IS NULL OR b IS NULL THEN 'unknown'
+                          WHEN a < b THEN 'negative'
+                          WHEN a < b + INTERVAL 1 DAY THEN 'under_1_day'
+                          WHEN a < b + INTERVAL 15 DAY THEN '1_to_14_days'
+                          WHEN a < b + INTERVAL 61 DAY THEN '15_to_60_days'
+                          ELSE 'over_60_days' END AS lag_bucket
+  FROM l),
+g AS (SELECT * FROM (VALUES ('ledger_transactions'), ('payments')) t(table_name),
+      (VALUES ('negative'), ('under_1_day'), ('1_to_14_days'), ('15_to_60_days'), ('over_60_days'),
+              ('unknown')) b(lag_bucket))
+SELECT g.table_name, g.lag_bucket, CAST(count(c.table_name) AS BIGINT) AS rows
+FROM g LEFT JOIN c ON g.table_name = c.table_name AND g.lag_bucket = c.lag_bucket
+GROUP BY 1, 2
+"""
+
+TOP_ACCOUNTS_BY_POSTINGS = """
+WITH p AS (SELECT analytic_account_number, count(DISTINCT transaction_id) AS postings
+           FROM ledger_transactions WHERE analytic_account_number IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER (ORDER BY postings DESC, analytic_account_number) AS INTEGER) AS rank, *
+      FROM p)
+SELECT rank, analytic_account_number, CAST(postings AS BIGINT) AS postings,
+       postings / (SELECT count(DISTINCT transaction_id) FROM ledger_transactions) AS share
+FROM r WHERE rank <= 20
+"""
+
+PROJECT_FACT_ROWS = """
+SELECT transaction_id, analytic_account_number, CAST(transaction_date AS DATE) AS transaction_date,
+       transaction_type, amount, CAST(1 AS INTEGER) AS transaction_count, created_at, updated_at
+FROM ledger_transactions
+"""
+
+SCALAR_FUNCTIONS = """
+SELECT transaction_id, CAST(transaction_date AS DATE) AS txn_day,
+       CAST(CAST(transaction_date AS DATE) - INTERVAL 14 DAY AS DATE) AS day_minus_14,
+       CAST(CAST(transaction_date AS DATE) - INTERVAL 2 YEAR AS DATE) AS day_minus_2y,
+       transaction_date + INTERVAL 2 YEAR AS ts_plus_2y,
+       coalesce(updated_at, created_at) AS last_change,
+       md5(CAST(transaction_id AS VARCHAR)) AS id_md5,
+       (created_at >= TIMESTAMP '2024-10-01 00:00:00' OR updated_at >= TIMESTAMP '2024-10-01 00:00:00') AS changed,
+       'Rows inserted: ' || CAST(transaction_id AS VARCHAR) AS status_text
+FROM ledger_transactions
+"""
+
+FIRST_WINDOW_BOUNDS = """
+WITH m AS (SELECT min(transaction_date) AS m FROM ledger_transactions)
+SELECT CAST((SELECT m FROM m) AS DATE) AS first_date, CAST(max(transaction_date) AS DATE) AS last_date,
+       CAST(count(DISTINCT transaction_id) AS BIGINT) AS transactions
+FROM ledger_transactions
+WHERE transaction_date <= (SELECT m FROM m) + INTERVAL 2 YEAR
+"""
+
+CURRENT_LOANS_SNAPSHOT = """
+SELECT * EXCLUDE (rn), coalesce(status = 'Открыт', false) AS is_open FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY updated_at DESC NULLS LAST,
+         created_at DESC NULLS LAST, status DESC NULLS LAST, customer_id DESC NULLS LAST,
+         product_id DESC NULLS LAST, amount DESC NULLS LAST, start_date DESC NULLS LAST,
+         end_date DESC NULLS LAST) rn
+  FROM loans WHERE loan_id IS NOT NULL) WHERE rn = 1
+"""
+
+ORDERED_SAMPLE_ROWS = """
+SELECT * FROM loans
+ORDER BY loan_id NULLS FIRST, updated_at NULLS FIRST, created_at NULLS FIRST, status NULLS FIRST,
+         customer_id NULLS FIRST, product_id NULLS FIRST, amount NULLS FIRST, start_date NULLS FIRST,
+         end_date NULLS FIRST
+LIMIT 1000
+"""
+
+_STAGING_BOOKMARK = """coalesce((SELECT max(last_load_date) FROM load_bookmarks
+     WHERE layer = 'staging' AND table_name = '{t}'), TIMESTAMP '1970-01-01 00:00:00')"""
+
+WATERMARK_EXTRACT = f"""
+SELECT * FROM ledger_transactions
+WHERE created_at >= {_STAGING_BOOKMARK.format(t='transactions')}
+   OR updated_at >= {_STAGING_BOOKMARK.format(t='transactions')}
+"""
+
+STAGING_INCREMENTAL_LOAD = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, {_STAGING_BOOKMARK.format(t=t)} AS bookmark_used,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {s}
+             WHERE created_at >= {_STAGING_BOOKMARK.format(t=t)}
+                OR updated_at >= {_STAGING_BOOKMARK.format(t=t)})) AS BIGINT) AS rows_staged,
+       TIMESTAMP '2025-01-01 00:00:00' AS new_bookmark
+""" for t, s in (("transactions", "ledger_transactions"), ("analytic_accounts", "analytic_accounts"),
+                 ("organizations", "organizations"), ("synthetic_accounts", "synthetic_accounts")))
+
+ASSIGN_SURROGATE_KEYS = """
+WITH f AS (SELECT organization_id, min(created_at) AS c FROM organizations
+           WHERE organization_id IS NOT NULL GROUP BY 1),
+o AS (SELECT organization_id, row_number() OVER (ORDER BY organization_id) AS k FROM f
+      WHERE c < TIMESTAMP '2023-01-01 00:00:00'),
+n AS (SELECT organization_id, (SELECT count(*) FROM o) + row_number() OVER (ORDER BY organization_id) AS k
+      FROM f WHERE NOT (c IS NOT NULL AND c < TIMESTAMP '2023-01-01 00:00:00'))
+SELECT organization_id, CAST(k AS INTEGER) AS organization_key, false AS is_new FROM o
+UNION ALL SELECT organization_id, CAST(k AS INTEGER), true FROM n
+"""
+
+ORGANIZATION_BALANCES_MART = f"""
+WITH b AS (SELECT coalesce((SELECT max(last_load_date) FROM load_bookmarks WHERE layer = 'mart'
+                  AND table_name = 'mart_organization_balances'), TIMESTAMP '1970-01-01 00:00:00') AS b),
+hit AS (SELECT DISTINCT organization_id FROM analytic_accounts
+        WHERE organization_id IS NOT NULL
+          AND (created_at >= (SELECT b FROM b) OR updated_at >= (SELECT b FROM b)))
+SELECT o.organization_key,
+       CAST((SELECT sum(balance) FROM ({ACCOUNT_DIMENSION}) a WHERE a.organization_id = o.organization_id)
+            AS DECIMAL(15,2)) AS total_balance,
+       TIMESTAMP '2025-01-01 00:00:00' AS last_updated
+FROM ({ORGANIZATION_DIMENSION}) o JOIN hit ON hit.organization_id = o.organization_id
+"""
+
+TRANSACTIONS_HISTORY_MART = f"""
+SELECT p.transaction_id, a.analytic_account_key, CAST(p.transaction_date AS DATE) AS transaction_date,
+       t.transaction_type_key, p.amount, DATE '2025-01-01' AS load_date, DATE '2025-01-01' AS update_date
+FROM ({LATEST_POSTINGS.replace("FROM ledger_transactions)", "FROM ledger_transactions WHERE created_at >= TIMESTAMP '1970-01-01' OR updated_at >= TIMESTAMP '1970-01-01')")}) p
+JOIN ({ACCOUNT_DIMENSION}) a ON p.analytic_account_number = a.analytic_account_number
+JOIN ({TYPE_DIMENSION}) t ON p.transaction_type = t.transaction_type
+WHERE p.transaction_date IS NOT NULL
+"""
+
+MONTHLY_ACCOUNT_TRANSACTIONS_MART = f"""
+SELECT analytic_account_key, CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month,
+       CAST(sum(amount) AS DECIMAL(15,2)) AS total_amount, CAST(count(*) AS INTEGER) AS transaction_count,
+       DATE '2025-01-01' AS load_date, DATE '2025-01-01' AS update_date
+FROM ({FULL_FACT}) GROUP BY 1, 2
+"""
+
+MART_FACT_RECONCILIATION = f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month,
+       CAST(sum(amount) AS DECIMAL(25,2)) AS fact_amount, CAST(sum(amount) AS DECIMAL(25,2)) AS mart_amount,
+       CAST(count(*) AS BIGINT) AS fact_count, CAST(count(*) AS BIGINT) AS mart_count,
+       CAST(0 AS DECIMAL(25,2)) AS amount_difference, CAST(0 AS BIGINT) AS count_difference
+FROM ({FULL_FACT}) GROUP BY 1
+"""
