@@ -132,3 +132,33 @@ def assign_surrogate_keys(
 
 
 ACCOUNT_COLUMNS = [f.name for f in SOURCES["analytic_accounts"].fields]
+
+
+def load_account_members(wh: Warehouse, batch: DataFrame, on_change: str = "ignore",
+                         table: str = "dim_analytic_accounts") -> dict[str, int]:
+    """Second-cycle account dimension load from a batch of account versions.
+
+    ``on_change="ignore"`` appends only accounts first seen in the batch;
+    ``"overwrite"`` also gives existing members their newest attributes.
+    Surrogate keys never change; a rerun changes nothing.
+    """
+    from ledgerloom.schemas import DIM_ANALYTIC_ACCOUNTS
+
+    existing = wh.read(table, DIM_ANALYTIC_ACCOUNTS).checkpoint(eager=True)
+    key, order, key_name = "analytic_account_number", ACCOUNT_ORDER, "analytic_account_key"
+    wh.write(batch.filter(F.col(key).isNull()), f"rejects/{table}", mode="append")
+    fresh = append_new_members(existing, batch, key, order, key_name).checkpoint(eager=True)
+    report = {"updated": 0}
+    if on_change == "overwrite":
+        refreshed = refresh_members(existing, batch, key, order, key_name)
+        changed = refreshed.exceptAll(existing)
+        merged = existing.join(refreshed.select(key), key, "left_anti").unionByName(refreshed)
+        merged = merged.unionByName(fresh).checkpoint(eager=True)
+        report["updated"] = changed.count()
+        report["inserted"] = fresh.count()
+        wh.write(merged, table, mode="overwrite")
+    elif on_change == "ignore":
+        report["inserted"] = wh.write(fresh, table, mode="append")
+    else:
+        raise ValueError(on_change)
+    return report

@@ -234,3 +234,30 @@ def mart_fact_reconciliation(spark: SparkSession, source_root: str, as_of: dt.da
     if bad:
         raise AssertionError(f"monthly mart disagrees with the fact in {bad} months")
     return out
+
+
+def upsert_facts_and_refresh_monthly(
+    wh: Warehouse, postings: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime
+) -> dict[str, int]:
+    """Replace-mode fact load, then recompute only the monthly groups it touched.
+
+    Touched groups are the (account, month) of every valid batch row and of
+    every fact row it replaced, captured before the fact is rewritten.
+    """
+    from ledgerloom.plans.facts import FACT_TABLE, replace_facts, valid_batch
+
+    b = wh.bookmark("core", FACT_TABLE) or EPOCH
+    facts, rejects = valid_batch(postings.filter(changed_since(b)), dims)
+    old = read_fact(wh).join(facts.select("transaction_id"), "transaction_id", "left_semi")
+    touched = facts.unionByName(old).select(
+        "analytic_account_key", month_start("transaction_date").alias("transaction_month")).distinct()
+    touched = touched.checkpoint(eager=True)
+    report = replace_facts(wh, facts)
+    wh.write(rejects, "rejects/fact_transactions", mode="append")
+    wh.set_bookmark("core", FACT_TABLE, as_of)
+    mart = wh.read(MONTHLY, MART_MONTHLY).checkpoint(eager=True)
+    refreshed = refresh_monthly_mart(mart, read_fact(wh), touched, as_of).checkpoint(eager=True)
+    wh.write(refreshed, MONTHLY, mode="overwrite")
+    wh.set_bookmark("mart", MONTHLY, as_of)
+    report["groups_touched"] = touched.count()
+    return report

@@ -420,3 +420,41 @@ SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month,
        CAST(0 AS DECIMAL(25,2)) AS amount_difference, CAST(0 AS BIGINT) AS count_difference
 FROM ({FULL_FACT}) GROUP BY 1
 """
+
+PAYMENTS_LOANS_JOIN = """
+SELECT p.payment_id, p.loan_id, p.payment_date, p.amount AS payment_amount, p.created_at AS payment_created_at,
+       p.updated_at AS payment_updated_at, l.customer_id, l.product_id, l.amount AS loan_amount, l.start_date,
+       l.end_date, l.status, l.created_at AS loan_created_at, l.updated_at AS loan_updated_at
+FROM payments p JOIN loans l ON p.loan_id = l.loan_id
+"""
+
+ALL_PAYMENTS = "SELECT * FROM payments"
+
+ALL_LOANS = "SELECT * FROM loans"
+
+INSERT_SELECT_DEFAULTS = f"""
+SELECT * EXCLUDE (created_at, updated_at), TIMESTAMP '2025-01-01 00:00:00' AS created_at,
+       TIMESTAMP '2025-01-01 00:00:00' AS updated_at
+FROM ({FULL_FACT})
+"""
+
+WRITE_MONTH_PARTITIONED = f"""
+SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month FROM ({FULL_FACT})
+"""
+
+CLUSTER_FOR_LOOKUP = """
+SELECT * FROM payments WHERE payment_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
+"""
+
+CSV_LANDING_LOAD = """
+WITH l AS (
+  SELECT file_name, landed_at, line_number,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
+  FROM landing_lines),
+d AS (SELECT *, string_split(t, ',') AS parts FROM l WHERE line_number > 1 AND t <> ''),
+p AS (SELECT *, coalesce(len(parts) = 2 AND regexp_full_match(parts[1], '[+-]?[0-9]+')
+                         AND TRY_CAST(parts[1] AS INTEGER) IS NOT NULL, false) AS ok FROM d),
+bad AS (SELECT DISTINCT file_name, landed_at FROM p WHERE NOT ok)
+SELECT file_name, landed_at, CAST(parts[1] AS INTEGER) AS id, nullif(parts[2], '') AS value
+FROM p WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.file_name = p.file_name AND b.landed_at = p.landed_at)
+"""
