@@ -134,27 +134,25 @@ def assign_surrogate_keys(
 ACCOUNT_COLUMNS = [f.name for f in SOURCES["analytic_accounts"].fields]
 
 
-def load_account_members(wh: Warehouse, batch: DataFrame, on_change: str = "ignore",
-                         table: str = "dim_analytic_accounts") -> dict[str, int]:
-    """Second-cycle account dimension load from a batch of account versions.
+def load_members(
+    wh: Warehouse, table: str, schema, batch: DataFrame, natural_key: str, order: Sequence[str],
+    key_name: str, on_change: str = "ignore",
+) -> dict[str, int]:
+    """Load a batch of versions into a dimension table.
 
-    ``on_change="ignore"`` appends only accounts first seen in the batch;
+    ``on_change="ignore"`` appends only members first seen in the batch;
     ``"overwrite"`` also gives existing members their newest attributes.
-    Surrogate keys never change; a rerun changes nothing.
+    Surrogate keys never change; NULL keys are rejected; a rerun changes nothing.
     """
-    from ledgerloom.schemas import DIM_ANALYTIC_ACCOUNTS
-
-    existing = wh.read(table, DIM_ANALYTIC_ACCOUNTS).checkpoint(eager=True)
-    key, order, key_name = "analytic_account_number", ACCOUNT_ORDER, "analytic_account_key"
-    wh.write(batch.filter(F.col(key).isNull()), f"rejects/{table}", mode="append")
-    fresh = append_new_members(existing, batch, key, order, key_name).checkpoint(eager=True)
+    existing = wh.read(table, schema).checkpoint(eager=True)
+    wh.write(batch.filter(F.col(natural_key).isNull()), f"rejects/{table}", mode="append")
+    fresh = append_new_members(existing, batch, natural_key, order, key_name).checkpoint(eager=True)
     report = {"updated": 0}
     if on_change == "overwrite":
-        refreshed = refresh_members(existing, batch, key, order, key_name)
-        changed = refreshed.exceptAll(existing)
-        merged = existing.join(refreshed.select(key), key, "left_anti").unionByName(refreshed)
+        refreshed = refresh_members(existing, batch, natural_key, order, key_name)
+        merged = existing.join(refreshed.select(natural_key), natural_key, "left_anti").unionByName(refreshed)
         merged = merged.unionByName(fresh).checkpoint(eager=True)
-        report["updated"] = changed.count()
+        report["updated"] = refreshed.exceptAll(existing).count()
         report["inserted"] = fresh.count()
         wh.write(merged, table, mode="overwrite")
     elif on_change == "ignore":
@@ -162,3 +160,45 @@ def load_account_members(wh: Warehouse, batch: DataFrame, on_change: str = "igno
     else:
         raise ValueError(on_change)
     return report
+
+
+def load_account_members(wh: Warehouse, batch: DataFrame, on_change: str = "ignore",
+                         table: str = "dim_analytic_accounts") -> dict[str, int]:
+    """Second-cycle account dimension load from a batch of account versions."""
+    from ledgerloom.schemas import DIM_ANALYTIC_ACCOUNTS
+
+    return load_members(wh, table, DIM_ANALYTIC_ACCOUNTS, batch, "analytic_account_number", ACCOUNT_ORDER,
+                        "analytic_account_key", on_change)
+
+
+def keys_in_batches(
+    wh: Warehouse, members: DataFrame, batch_col: str, natural_key: str, key_name: str, table: str
+) -> DataFrame:
+    """Key members batch by batch in ascending batch order (NULL batch last).
+
+    Each batch keys the members not keyed yet, continuing from the largest
+    key so far, and the key map is saved before the next batch starts.
+    """
+    batches = sorted((r[0] for r in members.select(batch_col).distinct().collect()),
+                     key=lambda v: (v is None, v))
+    for value in batches:
+        cond = F.col(batch_col).isNull() if value is None else F.col(batch_col) == F.lit(value)
+        batch = members.filter(cond)
+        existing = wh.read(table, None) if wh.exists(table) else batch.limit(0).withColumn(
+            key_name, F.lit(None).cast("int"))
+        fresh = continue_keys(batch, existing.select(natural_key, key_name), natural_key, key_name)
+        wh.write(fresh.select(natural_key, key_name, batch_col), table, mode="append")
+    return wh.read(table)
+
+
+def surrogate_keys_by_batches(spark: SparkSession, source_root: str) -> DataFrame:
+    """Account keys assigned over monthly arrival batches (month of each
+    account's first creation; accounts never stamped come last)."""
+    accounts = Sources(spark, source_root).analytic_accounts.filter(F.col("analytic_account_number").isNotNull())
+    members = accounts.groupBy("analytic_account_number").agg(
+        F.trunc(F.min("created_at").cast("date"), "month").alias("batch_month"))
+    wh = Warehouse(spark, label="keys_by_batches")
+    out = keys_in_batches(wh, members.checkpoint(eager=True), "batch_month", "analytic_account_number",
+                          "analytic_account_key", "key_map_analytic_accounts")
+    return out.select("analytic_account_number", F.col("analytic_account_key").cast("int"),
+                      F.col("batch_month").cast("date"))

@@ -22,11 +22,12 @@ from ledgerloom.plans.dimensions import (
     ledger_dimension,
     organization_dimension,
 )
-from ledgerloom.schemas import FACT
+from ledgerloom.schemas import FACT, extended
 from ledgerloom.sources.tables import Sources
 from ledgerloom.storage import Warehouse
 
 FACT_COLUMNS = [f.name for f in FACT.fields]
+FACT_STORED = extended(FACT, ("transaction_month", FACT["transaction_date"].dataType))
 FACT_TABLE = "fact_transactions"
 REJECTS_TABLE = "rejects/fact_transactions"
 
@@ -99,7 +100,7 @@ def build_dimensions(spark: SparkSession, sources: Sources, wh: Warehouse) -> di
 def read_fact(wh: Warehouse, table: str = FACT_TABLE) -> DataFrame:
     if not wh.exists(table):
         return wh.spark.createDataFrame([], FACT)
-    return wh.spark.read.parquet(wh.path(table)).select(*[F.col(f.name).cast(f.dataType) for f in FACT.fields])
+    return wh.spark.read.schema(FACT_STORED).parquet(wh.path(table)).select(*FACT_COLUMNS)
 
 
 def append_new_facts(wh: Warehouse, rows: DataFrame, table: str = FACT_TABLE) -> int:

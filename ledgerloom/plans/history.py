@@ -55,3 +55,22 @@ def transactions_with_account_state(spark: SparkSession, source_root: str) -> Da
     out = out.select("transaction_id", ACCOUNT_KEY, "transaction_date", "organization_id", "balance", "valid_from")
     wh.write(out, "reports/transactions_with_account_state", mode="overwrite")
     return wh.read("reports/transactions_with_account_state")
+
+
+def history_in_batches(wh: Warehouse, accounts: DataFrame) -> DataFrame:
+    """Merge monthly batches of account versions one after another (month of
+    updated_at, else created_at); after every merge the stored history equals
+    a full rebuild over the rows merged so far."""
+    from ledgerloom.streaming.history import merge_account_versions, read_history
+
+    month = F.trunc(F.coalesce("updated_at", "created_at").cast("date"), "month")
+    tagged = accounts.withColumn("_batch", month).filter(F.col("_batch").isNotNull()).checkpoint(eager=True)
+    for (value,) in sorted(tagged.select("_batch").distinct().collect()):
+        merge_account_versions(wh, tagged.filter(F.col("_batch") == F.lit(value)).drop("_batch"))
+    return read_history(wh)
+
+
+def scd2_incremental_batches(spark: SparkSession, source_root: str) -> DataFrame:
+    """Account history built by merging monthly batches in order."""
+    wh = Warehouse(spark, label="scd2_batches")
+    return history_in_batches(wh, Sources(spark, source_root).analytic_accounts)

@@ -18,13 +18,14 @@ from ledgerloom.plans.facts import (
     latest_postings,
     read_fact,
 )
-from ledgerloom.schemas import MART_HISTORY, MART_MONTHLY, MART_ORG_BALANCES, MONEY
+from ledgerloom.schemas import MART_HISTORY, MART_MONTHLY, MART_ORG_BALANCES, MONEY, extended
 from ledgerloom.sources.tables import Sources
 from ledgerloom.storage import Warehouse, bookmark_from
 
 ORG_BALANCES = "mart_organization_balances"
 HISTORY = "mart_transactions_history"
 MONTHLY = "mart_monthly_transactions"
+HISTORY_STORED = extended(MART_HISTORY, ("load_month", MART_HISTORY["load_date"].dataType))
 
 
 # ----------------------------------------------------------- organization totals
@@ -123,8 +124,8 @@ def refresh_transactions_history(
     ).withColumn("load_month", month_start("load_date")).checkpoint(eager=True)
     month = dt.date(today.year, today.month, 1)
     if wh.exists(HISTORY):
-        in_month = wh.spark.read.parquet(wh.path(HISTORY)).filter(F.col("load_month") == date_lit(month))
-        in_month = in_month.select(*[F.col(f.name).cast(f.dataType) for f in MART_HISTORY.fields], "load_month")
+        in_month = wh.spark.read.schema(HISTORY_STORED).parquet(wh.path(HISTORY)).filter(
+            F.col("load_month") == date_lit(month))
     else:
         in_month = wh.spark.createDataFrame([], MART_HISTORY).withColumn("load_month", month_start("load_date"))
     keys = ["transaction_id", "load_date"]
@@ -139,8 +140,8 @@ def refresh_transactions_history(
 def read_history(wh: Warehouse) -> DataFrame:
     if not wh.exists(HISTORY):
         return wh.spark.createDataFrame([], MART_HISTORY)
-    df = wh.spark.read.parquet(wh.path(HISTORY))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in MART_HISTORY.fields])
+    df = wh.spark.read.schema(HISTORY_STORED).parquet(wh.path(HISTORY))
+    return df.select(*MART_HISTORY.names)
 
 
 def transactions_history_mart(

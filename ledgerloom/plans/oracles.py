@@ -458,3 +458,13 @@ bad AS (SELECT DISTINCT file_name, landed_at FROM p WHERE NOT ok)
 SELECT file_name, landed_at, CAST(parts[1] AS INTEGER) AS id, nullif(parts[2], '') AS value
 FROM p WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.file_name = p.file_name AND b.landed_at = p.landed_at)
 """
+
+SURROGATE_KEYS_BY_BATCHES = """
+WITH m AS (SELECT analytic_account_number, CAST(date_trunc('month', min(created_at)) AS DATE) AS batch_month
+           FROM analytic_accounts WHERE analytic_account_number IS NOT NULL GROUP BY 1)
+SELECT analytic_account_number,
+       CAST(row_number() OVER (ORDER BY batch_month NULLS LAST, analytic_account_number) AS INTEGER)
+           AS analytic_account_key,
+       batch_month
+FROM m
+"""

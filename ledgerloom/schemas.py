@@ -86,6 +86,11 @@ SCD2_ACCOUNTS = _schema(
 BOOKMARKS = SOURCES["load_bookmarks"]
 
 
+def extended(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """``schema`` plus extra columns, such as a partition column."""
+    return T.StructType([*schema.fields, *[T.StructField(n, t, True) for n, t in fields]])
+
+
 def ddl(schema: T.StructType) -> str:
     """Schema as a DDL string, for readers that take one."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

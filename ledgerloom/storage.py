@@ -118,20 +118,19 @@ class Warehouse:
         """
         scratch = self.scratch(f"{name}-merge")
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(scratch)
-        staged = self.spark.read.parquet(scratch)
+        staged = self.spark.read.schema(merged.schema).parquet(scratch)
         staged = staged.select(*[F.col(c) for c in merged.columns])
         written = (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
         )
-        n_rows = staged.count()
+        counts = staged.groupBy(partition_col).count().collect()
+        n_rows = sum(r["count"] for r in counts)
         if n_rows:
             written.parquet(self.path(name))
         self._written.add(self.path(name))
-        present = {
-            r[0] for r in staged.select(partition_col).distinct().collect()
-        }
+        present = {r[0] for r in counts}
         for value in set(touched) - present:
             folder = PARTITION_DEFAULT if value is None else _partition_text(value)
             part_path = f"{self.path(name)}/{partition_col}={folder}"

@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.history import ACCOUNT_KEY, account_history
-from ledgerloom.schemas import SCD2_ACCOUNTS, SOURCES
+from pyspark.sql import types as T
+
+from ledgerloom.schemas import SCD2_ACCOUNTS, SOURCES, extended
 from ledgerloom.storage import Warehouse
 from ledgerloom.streaming.common import arrivals, run_available
 
 VERSIONS = "stg_account_versions"
 HISTORY = "dim_analytic_accounts_history"
 BUCKETS = 16
+VERSIONS_STORED = extended(SOURCES["analytic_accounts"], ("_bucket", T.IntegerType()))
+HISTORY_STORED = extended(SCD2_ACCOUNTS, ("_bucket", T.IntegerType()))
 
 
 def _bucket(col: str = ACCOUNT_KEY) -> F.Column:
@@ -29,18 +33,17 @@ def _bucket(col: str = ACCOUNT_KEY) -> F.Column:
 def merge_account_versions(wh: Warehouse, batch: DataFrame, buckets: int = BUCKETS) -> int:
     """Add a batch of account versions and rebuild the touched accounts."""
     rows = batch.filter(F.col(ACCOUNT_KEY).isNotNull()).withColumn("_bucket", _bucket())
-    rows = rows.checkpoint(eager=True)
     wh.write(rows, VERSIONS, mode="append", partition_by=["_bucket"])
     touched_keys = rows.select(ACCOUNT_KEY).distinct()
     touched_buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
     if not touched_buckets:
         return 0
-    store = wh.spark.read.parquet(wh.path(VERSIONS)).filter(F.col("_bucket").isin(touched_buckets))
+    store = wh.spark.read.schema(VERSIONS_STORED).parquet(wh.path(VERSIONS)).filter(F.col("_bucket").isin(touched_buckets))
     fresh = account_history(store.join(touched_keys, ACCOUNT_KEY, "left_semi").select(
         *[f.name for f in SOURCES["analytic_accounts"].fields])).withColumn("_bucket", _bucket())
     if wh.exists(HISTORY):
-        current = wh.spark.read.parquet(wh.path(HISTORY)).filter(F.col("_bucket").isin(touched_buckets))
-        current = current.select(*[f.name for f in SCD2_ACCOUNTS.fields], "_bucket")
+        current = wh.spark.read.schema(HISTORY_STORED).parquet(wh.path(HISTORY)).filter(
+            F.col("_bucket").isin(touched_buckets))
         kept = current.join(touched_keys, ACCOUNT_KEY, "left_anti")
         merged = kept.unionByName(fresh)
     else:
@@ -61,5 +64,4 @@ def stream_account_history(spark: SparkSession, arrivals_dir: str, wh: Warehouse
 def read_history(wh: Warehouse) -> DataFrame:
     if not wh.exists(HISTORY):
         return wh.spark.createDataFrame([], SCD2_ACCOUNTS)
-    df = wh.spark.read.parquet(wh.path(HISTORY))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in SCD2_ACCOUNTS.fields])
+    return wh.spark.read.schema(HISTORY_STORED).parquet(wh.path(HISTORY)).select(*SCD2_ACCOUNTS.names)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.transforms import OPEN_STATUS
-from ledgerloom.schemas import SOURCES
+from pyspark.sql import types as T
+
+from ledgerloom.schemas import SOURCES, extended
 from ledgerloom.storage import Warehouse
 from ledgerloom.streaming.common import arrivals, run_available
 
@@ -21,6 +23,7 @@ CURRENT = "loans_current"
 BUCKETS = 16
 _ORDER = ["updated_at", "created_at", "status"]
 _COLS = [f.name for f in SOURCES["loans"].fields]
+CURRENT_STORED = extended(SOURCES["loans"], ("is_open", T.BooleanType()), ("_bucket", T.IntegerType()))
 
 
 def latest_loan_versions(loans: DataFrame) -> DataFrame:
@@ -39,8 +42,8 @@ def upsert_current(wh: Warehouse, updated: DataFrame) -> int:
     if not touched:
         return 0
     if wh.exists(CURRENT):
-        current = wh.spark.read.parquet(wh.path(CURRENT)).filter(F.col("_bucket").isin(touched))
-        current = current.select(*rows.columns)
+        current = wh.spark.read.schema(CURRENT_STORED).parquet(wh.path(CURRENT)).filter(
+            F.col("_bucket").isin(touched)).select(*rows.columns)
         merged = current.join(rows.select("loan_id"), "loan_id", "left_anti").unionByName(rows)
     else:
         merged = rows
@@ -59,6 +62,4 @@ def stream_current_loans(spark: SparkSession, arrivals_dir: str, wh: Warehouse,
 
 
 def read_current(wh: Warehouse) -> DataFrame:
-    df = wh.spark.read.parquet(wh.path(CURRENT))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in SOURCES["loans"].fields],
-                     F.col("is_open").cast("boolean"))
+    return wh.spark.read.schema(CURRENT_STORED).parquet(wh.path(CURRENT)).select(*_COLS, "is_open")
