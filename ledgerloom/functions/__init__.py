@@ -3,6 +3,7 @@
 from ledgerloom.functions.expressions import (
     EPOCH,
     changed_since,
+    unchanged_since,
     date_lit,
     latest_order,
     month_start,
@@ -13,6 +14,6 @@ from ledgerloom.functions.expressions import (
 )
 
 __all__ = [
-    "EPOCH", "changed_since", "date_lit", "latest_order", "month_start",
+    "EPOCH", "changed_since", "unchanged_since", "date_lit", "latest_order", "month_start",
     "null_safe_differs", "ntz_lit", "window_start_days", "window_start_years",
 ]

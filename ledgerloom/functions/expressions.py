@@ -34,16 +34,23 @@ def date_lit(value: dt.datetime | dt.date | str) -> Column:
 
 
 def changed_since(bookmark: dt.datetime | str, cols: Sequence[str] = ("created_at", "updated_at")) -> Column:
-    """True when any audit column is at or after the bookmark (inclusive).
+    """At or after the bookmark on any audit column (inclusive), as a filter.
 
-    A NULL stamp never qualifies, so rows whose stamps are all NULL drop out.
+    Three-valued: NULL when no stamp qualifies and one is NULL, so a filter
+    drops rows whose stamps are all NULL. Kept as a bare OR of comparisons
+    with a literal, so the scan receives it as a pushed filter.
     """
     b = ntz_lit(bookmark)
     cond = None
     for c in cols:
         term = F.col(c) >= b
         cond = term if cond is None else (cond | term)
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def unchanged_since(bookmark: dt.datetime | str, cols: Sequence[str] = ("created_at", "updated_at")) -> Column:
+    """Rows that ``changed_since`` does not keep (NULL stamps count as unchanged)."""
+    return ~F.coalesce(changed_since(bookmark, cols), F.lit(False))
 
 
 def window_start_days(as_of: dt.datetime | str, days: int) -> dt.datetime:
