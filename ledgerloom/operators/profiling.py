@@ -21,30 +21,38 @@ def render(col: Column, dtype: T.DataType) -> Column:
 def column_profile(df: DataFrame, approx_rsd: float | None = None) -> DataFrame:
     """One row per column: rows, NULLs, distinct (exact or estimated), min, max.
 
-    One aggregation pass computes every column's figures; the result is
-    then unpivoted into one row per column.
+    Counts, NULLs, minima and maxima come from one aggregation pass. Exact
+    distinct counts are one single-column ``distinct`` per column, so each
+    reads only its own column and pre-aggregates map-side, instead of
+    expanding every row once per column; estimated counts are HyperLogLog++
+    sketches in the same pass.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        distinct = (F.approx_count_distinct(c, approx_rsd).cast("double") if approx_rsd
-                    else F.count_distinct(c))
         aggs += [
             F.count_if(c.isNull()).alias(f"_n{i}"),
-            distinct.alias(f"_d{i}"),
             render(F.min(c), f.dataType).alias(f"_lo{i}"),
             render(F.max(c), f.dataType).alias(f"_hi{i}"),
         ]
+        if approx_rsd:
+            aggs.append(F.approx_count_distinct(c, approx_rsd).cast("double").alias(f"_d{i}"))
     wide = df.agg(*aggs)
     per_col = F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
-                 F.col(f"_d{i}").alias("distinct"), F.col(f"_lo{i}").alias("min_value"),
-                 F.col(f"_hi{i}").alias("max_value"))
+                 F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value"),
+                 *([F.col(f"_d{i}").alias("distinct")] if approx_rsd else []))
         for i, f in enumerate(df.schema.fields)
     ])
-    long = wide.select("_rows", F.inline(per_col))
-    return long.select("column_name", F.col("_rows").alias("row_count"), "null_count", "distinct",
-                       "min_value", "max_value")
+    long = wide.select(F.col("_rows").alias("row_count"), F.inline(per_col))
+    if not approx_rsd:
+        counts = None
+        for f in df.schema.fields:
+            one = df.select(f.name).filter(F.col(f.name).isNotNull()).distinct().agg(
+                F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("distinct"))
+            counts = one if counts is None else counts.unionByName(one)
+        long = long.join(counts, "column_name")
+    return long.select("column_name", "row_count", "null_count", "distinct", "min_value", "max_value")
 
 
 def hash_bucket_counts(df: DataFrame, key: str, n: int) -> DataFrame:

@@ -86,8 +86,8 @@ def column_statistics(spark: SparkSession, source_root: str) -> DataFrame:
     return wh.read("stats/ledger_transactions")
 
 
-def approx_column_statistics(spark: SparkSession, source_root: str, rsd: float = 0.01) -> DataFrame:
-    """Column profile with estimated distinct counts (HyperLogLog++)."""
+def approx_column_statistics(spark: SparkSession, source_root: str, rsd: float = 0.02) -> DataFrame:
+    """Column profile with estimated distinct counts (HyperLogLog++, standard error ``rsd``)."""
     return _statistics(spark, source_root, rsd)
 
 
