@@ -51,6 +51,16 @@ def changed_rows(df: DataFrame, bookmark, cols: Sequence[str] = ("created_at", "
     return df.filter(changed_since(bookmark, cols))
 
 
+def trailing_window(df: DataFrame, col: str, as_of, days: int | None = None, years: int | None = None) -> DataFrame:
+    """Rows at or after midnight of ``as_of`` minus ``days`` days or ``years``
+    calendar years; inclusive, with no upper bound."""
+    from ledgerloom.functions.expressions import date_lit, ntz_lit, window_start_days, window_start_years
+
+    start = window_start_days(as_of, days) if days is not None else window_start_years(as_of, years or 0)
+    bound = date_lit(start) if dict(df.dtypes)[col] == "date" else ntz_lit(start)
+    return df.filter(F.col(col) >= bound)
+
+
 def filter_status(df: DataFrame, col: str, value: str) -> DataFrame:
     """Case- and space-sensitive equality filter."""
     return df.filter(F.col(col) == F.lit(value))

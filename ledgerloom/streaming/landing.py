@@ -65,3 +65,21 @@ def ingest_landing(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpo
 
 def loaded_rows(wh: Warehouse) -> DataFrame:
     return wh.read(TARGET).select("file_name", F.col("id").cast("int"), F.col("value").cast("string"))
+
+
+def ingest_landing_files(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,
+                         files_per_batch: int | None = None) -> None:
+    """The same ingest over landing CSV files themselves: each new file is
+    read whole, split into numbered lines and handled like a delivery."""
+    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch or 1000).text(
+        landing_dir, wholetext=True)
+    stream = stream.select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
+    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line", "landed_at")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        handle_deliveries(wh, df)
+
+    run_available(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))

@@ -252,3 +252,33 @@ def test_changed_since_three_valued(spark):
     df = spark.createDataFrame([(None, None), (T(2024, 1, 1), None)], "created_at timestamp_ntz, updated_at timestamp_ntz")
     assert [r[0] for r in df.select(changed_since(T(2023, 1, 1))).collect()] == [None, True]
     assert [r[0] for r in df.select(unchanged_since(T(2023, 1, 1))).collect()] == [True, False]
+
+
+def test_generated_rows_are_repeatable_digests(spark):
+    from ledgerloom.sources.generate import generate_rows
+
+    a = rows_of(generate_rows(spark, 100, 1000, "p", seed=7), "id", "value")
+    b = rows_of(generate_rows(spark, 100, 1000, "p", seed=7), "id", "value")
+    assert a == b and [r[0] for r in a] == list(range(1, 101))
+    assert all(len(v) == 32 for _, v in a)
+
+
+def test_csv_round_trip_and_landing_files(spark, tmp_path):
+    from ledgerloom.sources.files import csv_export, csv_load, landing_lines_from_files
+    from ledgerloom.sources.generate import generate_rows
+
+    rows = generate_rows(spark, 100, 1000, "x", seed=1)
+    csv_export(rows, str(tmp_path / "batch"))
+    back = csv_load(spark, str(tmp_path / "batch"), landing.TARGET_SCHEMA)
+    assert rows_of(back, "id", "value") == rows_of(rows, "id", "value")
+    loaded, verdicts = landing.load_deliveries(landing_lines_from_files(spark, str(tmp_path / "batch")))
+    assert rows_of(loaded, "id", "value") == rows_of(rows, "id", "value")
+
+
+def test_trailing_window_is_inclusive(spark):
+    from ledgerloom.operators.relational import trailing_window
+
+    df = spark.createDataFrame([(T(2022, 2, 27, 23, 59, 59),), (T(2022, 2, 28),), (T(2025, 1, 1),)], "ts timestamp_ntz")
+    assert trailing_window(df, "ts", T(2024, 2, 29), years=2).count() == 2
+    d = spark.createDataFrame([(dt.date(2024, 12, 18),), (dt.date(2024, 12, 17),)], "d date")
+    assert trailing_window(d, "d", T(2025, 1, 1, 10), days=14).count() == 1
