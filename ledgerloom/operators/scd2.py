@@ -28,16 +28,81 @@ def timed_rows(
     return latest_per_key(timed.select(key, "_t", *tracked), [key, "_t"], list(prefer or tracked))
 
 
-def versions(timed: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Collapse consecutive equal rows into versions and chain their intervals."""
-    w = Window.partitionBy(key).orderBy("_t")
-    prev = timed.select("*", *[F.lag(c).over(w).alias(c + "_prev") for c in tracked],
-                        F.row_number().over(w).alias("_i"))
-    opened = prev.filter((F.col("_i") == 1) | null_safe_differs(tracked)).select(key, "_t", *tracked)
-    valid_to = F.lead("_t").over(w)
-    return opened.select(
-        key, *tracked, F.col("_t").alias("valid_from"), valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+def _chunked(df: DataFrame, key: str, order: str, partitions: int | None = None) -> tuple[DataFrame, bool]:
+    """Tag rows with a chunk: a range partition of (key, order).
+
+    A hot key spreads over many chunks, so no later window sorts more than
+    one chunk. The tagged frame is checkpointed, fixing the chunks. An input
+    whose row count is within the single-pass bound stays one chunk; the
+    second value tells whether the input was split.
+    """
+    from ledgerloom.operators.keys import SINGLE_PASS_MAX_ROWS
+
+    if partitions is None and df.count() <= SINGLE_PASS_MAX_ROWS:
+        return df, False
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(max(1, n), F.col(key), F.col(order))
+    return ranged.withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True), True
+
+
+def _with_previous(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
+    """Each row with the previous row's ``cols`` (by ``order`` within ``key``)
+    and whether it is the key's first row.
+
+    Inside a chunk this is a plain ``lag``; a chunk's first row takes the
+    last row of the key's nearest earlier chunk, found over one summary row
+    per (key, chunk).
+    """
+    w = Window.partitionBy(key, "_chunk").orderBy(order)
+    inner = df.select("*", F.row_number().over(w).alias("_pos"),
+                      *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols])
+    last = df.groupBy(key, "_chunk").agg(F.max(F.struct(order, *cols)).alias("_last"))
+    bridge = last.select(key, "_chunk", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_bridge"))
+    j = inner.join(bridge, [key, "_chunk"], "left")
+    first_in_chunk = F.col("_pos") == 1
+    out = j.select(
+        *df.columns,
+        *[F.when(first_in_chunk, F.col(f"_bridge.{c}")).otherwise(F.col(f"_lag_{c}")).alias(c + "_prev")
+          for c in cols],
+        (first_in_chunk & F.col("_bridge").isNull()).alias("_first"),
+    )
+    return out
+
+
+def _next_order(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Each row with the next row's ``order`` value within its key (NULL for the last)."""
+    w = Window.partitionBy(key, "_chunk").orderBy(order)
+    inner = df.select("*", F.lead(order).over(w).alias("_lead"))
+    first = df.groupBy(key, "_chunk").agg(F.min(order).alias("_chunk_first"))
+    bridge = first.select(key, "_chunk", F.lead("_chunk_first").over(
+        Window.partitionBy(key).orderBy("_chunk")).alias("_bridge"))
+    j = inner.join(bridge, [key, "_chunk"], "left")
+    return j.select(*df.columns, F.coalesce(F.col("_lead"), F.col("_bridge")).alias("_next"))
+
+
+def versions(timed: DataFrame, key: str, tracked: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Collapse consecutive equal rows into versions and chain their intervals.
+
+    Skew-safe: unless the input is proven small, ordering work is done per
+    (key, chunk) of a range partitioning on (key, time), with chunk
+    boundaries bridged through per-chunk summaries, so even a key holding a
+    large share of all rows is split across tasks.
+    """
+    chunked, split = _chunked(timed, key, "_t", partitions)
+    if split:
+        prev = _with_previous(chunked, key, "_t", tracked)
+        opened = prev.filter(F.col("_first") | null_safe_differs(tracked)).select(
+            key, "_t", "_chunk", *tracked).checkpoint(eager=True)
+        nxt = _next_order(opened, key, "_t")
+    else:
+        w = Window.partitionBy(key).orderBy("_t")
+        prev = chunked.select("*", *[F.lag(c).over(w).alias(c + "_prev") for c in tracked],
+                              (F.row_number().over(w) == 1).alias("_first"))
+        opened = prev.filter(F.col("_first") | null_safe_differs(tracked))
+        nxt = opened.withColumn("_next", F.lead("_t").over(w))
+    return nxt.select(
+        key, *tracked, F.col("_t").alias("valid_from"), F.col("_next").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import profiling
-from ledgerloom.operators.relational import broadcast_if_small
+from ledgerloom.operators.relational import broadcast_if_small, latest_per_key
 from ledgerloom.plans import DEFAULT_AS_OF
 from ledgerloom.plans.dimensions import POSTING_ORDER
 from ledgerloom.sources.tables import Sources
@@ -166,22 +166,56 @@ def _trim_ws(c) -> F.Column:
     return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
 
 
+# Copies of one row are re-emitted in chunks of at most this many rows per task.
+COPY_CHUNK_ROWS = 100_000
+
+
+def expand_copies(df: DataFrame, count_col: str, chunk_rows: int = COPY_CHUNK_ROWS,
+                  ordinal_col: str | None = None) -> DataFrame:
+    """Emit each row ``count_col`` times, spreading a large count over chunks
+    that are shuffled apart before they are expanded.
+
+    With ``ordinal_col`` each copy carries its number, 1 to ``count_col``.
+    """
+    chunks = F.sequence(F.lit(0), ((F.col(count_col) - 1) / F.lit(chunk_rows)).cast("long"))
+    spread = df.withColumn("_chunk", F.explode(chunks))
+    size = F.least(F.lit(chunk_rows).cast("long"), F.col(count_col) - F.col("_chunk") * F.lit(chunk_rows))
+    spread = spread.withColumn("_size", size).repartition(F.xxhash64(*df.columns, "_chunk"))
+    out = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+    if ordinal_col:
+        out = out.withColumn(ordinal_col, F.col("_chunk") * F.lit(chunk_rows) + F.col("_copy"))
+    return out.drop("_chunk", "_size", "_copy")
+
+
 def cleanse(postings: DataFrame) -> DataFrame:
     """Every input row once: the latest row per transaction cleaned, the rest
-    rejected with the first failing reason, raw values kept on rejects."""
-    extra = [c for c in postings.columns if c not in ("transaction_id", *POSTING_ORDER)]
-    w = Window.partitionBy("transaction_id").orderBy(
-        *[F.col(c).desc_nulls_last() for c in [*POSTING_ORDER, *extra]])
-    ranked = postings.withColumn("_rn", F.row_number().over(w))
+    rejected with the first failing reason, raw values kept on rejects.
+
+    Exact copies are first collapsed with their count (partial aggregation),
+    the latest distinct row per transaction is picked with a map-side group
+    limit and joined back on (id, row hash), and copies are re-emitted in
+    bounded chunks, so neither a busy transaction nor a large group of copies
+    lands whole in one task. The postings are scanned once.
+    """
+    cols = postings.columns
+    copies = postings.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_h", F.xxhash64(*cols))
+    best = latest_per_key(copies.drop("_copies"), ["transaction_id"], POSTING_ORDER)
+    chosen = best.select(*[F.col(c).alias(f"_b_{c}") for c in [*cols, "_h"]])
+    # Equi-join on (id, row hash); the residual equality makes it exact.
+    same = [F.col("transaction_id").eqNullSafe(F.col("_b_transaction_id")), F.col("_h") == F.col("_b__h")]
+    same += [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in cols if c != "transaction_id"]
+    marked = copies.join(chosen, same, "left").select(
+        *cols, "_copies", F.col("_b__h").isNotNull().alias("_chosen"))
+    rows = expand_copies(marked, "_copies", ordinal_col="_copy_no")
     num = F.col("analytic_account_number")
     reason = (
-        F.when(F.col("_rn") > 1, "superseded")
+        F.when(~F.col("_chosen") | (F.col("_copy_no") > 1), "superseded")
         .when(num.isNull(), "null_account")
         .when(~_trim_ws(num).rlike("^[0-9]{20}$"), "bad_account")
         .when(F.col("transaction_type").isNull(), "null_type")
         .when(F.col("transaction_date").isNull(), "null_date")
     )
-    r = ranked.withColumn("reject_reason", reason)
+    r = rows.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     desc = F.regexp_replace(_trim_ws(F.col("description")), "\u00A0", " ")
     return r.select(

@@ -282,3 +282,42 @@ def test_trailing_window_is_inclusive(spark):
     assert trailing_window(df, "ts", T(2024, 2, 29), years=2).count() == 2
     d = spark.createDataFrame([(dt.date(2024, 12, 18),), (dt.date(2024, 12, 17),)], "d date")
     assert trailing_window(d, "d", T(2025, 1, 1, 10), days=14).count() == 1
+
+
+@pytest.mark.parametrize("parts", [1, 4, 16])
+def test_scd2_chunk_boundaries_do_not_change_versions(spark, parts):
+    import random
+
+    rnd = random.Random(parts)
+    # Made-up version stream: one hot account with many versions, a few small ones.
+    data = []
+    for k, n in (("HOT", 400), ("B", 5), ("C", 1)):
+        for i in range(n):
+            data.append((k, rnd.choice([1, 2]), rnd.choice(["x", None]), None, T(2024, 1, 1) + dt.timedelta(hours=i)))
+    df = spark.createDataFrame(data, "k string, o int, s string, b decimal(15,2), _t timestamp_ntz")
+    got = rows_of(scd2.versions(df, "k", ["o", "s", "b"], partitions=parts), "k", "valid_from", "valid_to", "o", "s")
+    expect = []
+    by_key = {}
+    for row in sorted(data, key=lambda r: (r[0], r[4])):
+        by_key.setdefault(row[0], []).append(row)
+    for k, rows in by_key.items():
+        opened = [r for i, r in enumerate(rows) if i == 0 or r[1:4] != rows[i - 1][1:4]]
+        for i, r in enumerate(opened):
+            expect.append((k, r[4], opened[i + 1][4] if i + 1 < len(opened) else None, r[1], r[2]))
+    assert got == sorted(expect)
+
+
+def test_cleanse_keeps_every_copy_and_splits_large_copy_groups(spark):
+    from ledgerloom.plans.quality import cleanse, expand_copies
+
+    df = spark.createDataFrame([("a", 5), ("b", 1)], "k string, n long")
+    out = expand_copies(df, "n", chunk_rows=2)
+    assert sorted(r[0] for r in out.collect()) == ["a"] * 5 + ["b"]
+    # Made-up postings: three copies of the latest version, an older version and a bad number.
+    p = _posting(1, "40211810000010000001 ", "1.00", updated=T(2024, 1, 2))
+    rows = [p, p, p, _posting(1, "40211810000010000001", "9.00", updated=T(2024, 1, 1)),
+            _posting(2, "12", "2.00")]
+    res = cleanse(spark.createDataFrame(rows, SOURCES["ledger_transactions"]))
+    got = sorted((r["transaction_id"], r["reject_reason"] or "", str(r["amount"])) for r in res.collect())
+    assert got == [(1, "", "1.00"), (1, "superseded", "1.00"), (1, "superseded", "1.00"),
+                   (1, "superseded", "9.00"), (2, "bad_account", "2.00")]
