@@ -27,6 +27,17 @@ from ledgerloom.session import new_run_dir
 PARTITION_DEFAULT = "__HIVE_DEFAULT_PARTITION__"
 
 
+def grouped_for_partitioned_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output partition together before a partitioned write.
+
+    Without it every write task emits one file per partition value it holds.
+    The rebalance shuffles on the partition columns; adaptive execution then
+    coalesces small partitions and splits a large one to the advisory size, so
+    a hot partition value is written by several tasks, not one.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 class Warehouse:
     """A folder of named Parquet tables plus per-layer bookmark tables."""
 
@@ -90,7 +101,7 @@ class Warehouse:
     ) -> int:
         """Write and return the number of rows written, counted during the write."""
         obs = Observation(f"write_{name}_{uuid.uuid4().hex[:6]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed = grouped_for_partitioned_write(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -117,7 +128,8 @@ class Warehouse:
         partition overwrite; touched partitions left without rows are removed.
         """
         scratch = self.scratch(f"{name}-merge")
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(scratch)
+        grouped_for_partitioned_write(merged, [partition_col]).write.mode("overwrite").partitionBy(
+            partition_col).parquet(scratch)
         staged = self.spark.read.schema(merged.schema).parquet(scratch)
         staged = staged.select(*[F.col(c) for c in merged.columns])
         written = (

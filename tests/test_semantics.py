@@ -321,3 +321,22 @@ def test_cleanse_keeps_every_copy_and_splits_large_copy_groups(spark):
     got = sorted((r["transaction_id"], r["reject_reason"] or "", str(r["amount"])) for r in res.collect())
     assert got == [(1, "", "1.00"), (1, "superseded", "1.00"), (1, "superseded", "1.00"),
                    (1, "superseded", "9.00"), (2, "bad_account", "2.00")]
+
+
+def test_partitioned_write_counts_rows_and_groups_files(spark):
+    import os
+
+    wh = Warehouse(spark, label="t_partitioned")
+    schema = "id long, m date"
+    empty = spark.createDataFrame([], schema)
+    assert wh.write(empty.filter(F.col("id") > 0), "t", partition_by=["m"]) == 0
+    rows = [(i, dt.date(2024, 1 + i % 3, 1)) for i in range(300)]
+    df = spark.createDataFrame(rows, schema).repartition(8)
+    assert wh.write(df, "t", partition_by=["m"]) == 300
+    assert sorted(tuple(r) for r in wh.read("t").select("id", "m").collect()) == sorted(rows)
+    local = wh.path("t").replace("file:", "")
+    if os.path.isdir(local):
+        for month in os.listdir(local):
+            if month.startswith("m="):
+                files = [f for f in os.listdir(os.path.join(local, month)) if f.endswith(".parquet")]
+                assert len(files) == 1, (month, files)
