@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import null_safe_differs, ntz_lit
-from ledgerloom.operators.relational import broadcast_if_small, latest_per_key
+from ledgerloom.operators.relational import latest_per_key
 
 
 def timed_rows(
@@ -119,20 +119,47 @@ def valid_at(history: DataFrame, at) -> DataFrame:
     return history.filter((F.col("valid_from") <= a) & (F.col("valid_to").isNull() | (a < F.col("valid_to"))))
 
 
-def interval_match(probe_time: Column, history: DataFrame) -> Column:
-    return (history["valid_from"] <= probe_time) & (
-        history["valid_to"].isNull() | (probe_time < history["valid_to"]))
-
-
 def attach_versions(
-    probes: DataFrame, history: DataFrame, key: str, time_col: str, cols: Sequence[str]
+    probes: DataFrame, history: DataFrame, key: str, time_col: str, cols: Sequence[str],
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Left-join each probe row to the version valid at its own time.
-
-    An equi-join on the key with the interval as a residual condition; the
-    history side is broadcast when its size is proven small, otherwise the
-    adaptive planner splits a hot key on the probe side.
+    """Each probe row with ``cols`` and ``valid_from`` of the version of its
+    key valid at its own time (NULL before the key's first version).
+
+    A history's intervals are chained (each ``valid_to`` is the next
+    ``valid_from``), so the valid version is the latest one starting at or
+    before the probe time. Probes and versions are merged into one stream
+    ordered by (key, time), versions first on equal times, and the last
+    version seen is carried forward: an as-of merge that never pairs a probe
+    with more than one version. Unless the input is proven small, the stream
+    is range-chunked like ``versions`` and the version carried into a chunk
+    comes from one summary row per earlier (key, chunk), so a key with many
+    probes or versions is split across tasks.
     """
-    h = broadcast_if_small(history.select(F.col(key).alias("_hk"), "valid_from", "valid_to", *cols))
-    cond = (probes[key] == h["_hk"]) & interval_match(probes[time_col], h)
-    return probes.join(h, cond, "left").drop("_hk", "valid_to")
+    version = F.struct(F.col("valid_from"), *[F.col(c) for c in cols])
+    probe = F.struct(*[F.col(c) for c in probes.columns])
+    vs = history.filter(F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"), F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"), version.alias("_v"))
+    ps = probes.select(
+        F.col(key).alias("_k"), F.col(time_col).cast("timestamp_ntz").alias("_t"), F.lit(1).alias("_kind"),
+        probe.alias("_p"))
+    vs = vs.withColumn("_p", F.lit(None).cast(ps.schema["_p"].dataType))
+    ps = ps.withColumn("_v", F.lit(None).cast(vs.schema["_v"].dataType))
+    stream = vs.unionByName(ps)
+    order = [F.col("_t").asc_nulls_first(), F.col("_kind")]
+    chunked, split = _chunked(stream, "_k", "_t", partitions)
+    if split:
+        w = Window.partitionBy("_k", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        last = chunked.groupBy("_k", "_chunk").agg(F.max("_v").alias("_last"))
+        earlier = Window.partitionBy("_k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        bridge = last.select("_k", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_bridge"))
+        walked = (chunked.select("*", F.last("_v", ignorenulls=True).over(w).alias("_cur"))
+                  .filter(F.col("_kind") == 1)
+                  .join(bridge, ["_k", "_chunk"], "left")
+                  .withColumn("_cur", F.coalesce("_cur", "_bridge")))
+    else:
+        w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        walked = chunked.select("*", F.last("_v", ignorenulls=True).over(w).alias("_cur")).filter(
+            F.col("_kind") == 1)
+    return walked.select(*[F.col(f"_p.{c}").alias(c) for c in probes.columns],
+                         *[F.col(f"_cur.{c}").alias(c) for c in [*cols, "valid_from"]])

@@ -340,3 +340,31 @@ def test_partitioned_write_counts_rows_and_groups_files(spark):
             if month.startswith("m="):
                 files = [f for f in os.listdir(os.path.join(local, month)) if f.endswith(".parquet")]
                 assert len(files) == 1, (month, files)
+
+
+@pytest.mark.parametrize("parts", [1, 4, 16])
+def test_attach_versions_equals_interval_lookup(spark, parts):
+    import random
+
+    rnd = random.Random(7 + parts)
+    # Made-up histories: one hot account with many versions and probes, a small one, and probes
+    # before the first version, exactly on a boundary, with NULL time and with an unknown account.
+    hist, probes = [], []
+    for k, n in (("HOT", 60), ("B", 2)):
+        starts = sorted(rnd.sample(range(1, 1000), n))
+        for i, st in enumerate(starts):
+            nxt = starts[i + 1] if i + 1 < n else None
+            hist.append((k, i, T(2024, 1, 1) + dt.timedelta(hours=st),
+                         T(2024, 1, 1) + dt.timedelta(hours=nxt) if nxt else None))
+        probes.append((len(probes), k, T(2024, 1, 1) + dt.timedelta(hours=starts[-1])))
+    for _ in range(300):
+        probes.append((len(probes), rnd.choice(["HOT", "HOT", "B", "X"]), T(2024, 1, 1) + dt.timedelta(hours=rnd.randrange(1100))))
+    probes += [(len(probes), "HOT", None), (len(probes) + 1, None, T(2024, 1, 5))]
+    h = spark.createDataFrame(hist, "k string, v int, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    p = spark.createDataFrame(probes, "id int, k string, t timestamp_ntz")
+    got = sorted(tuple(r) for r in scd2.attach_versions(p, h, "k", "t", ["v"], partitions=parts).collect())
+    expect = []
+    for pid, k, t in probes:
+        hit = [(v, vf) for hk, v, vf, vt in hist if hk == k and t is not None and vf <= t and (vt is None or t < vt)]
+        expect.append((pid, k, t, *(hit[0] if hit else (None, None))))
+    assert got == sorted(expect)
