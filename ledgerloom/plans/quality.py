@@ -199,7 +199,10 @@ def cleanse(postings: DataFrame) -> DataFrame:
     """
     cols = postings.columns
     copies = postings.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_h", F.xxhash64(*cols))
-    best = latest_per_key(copies.drop("_copies"), ["transaction_id"], POSTING_ORDER)
+    # Both join sides keep every column of ``copies`` so the aggregation is
+    # computed once and its exchange reused; rows are distinct, so the count
+    # never decides a tie.
+    best = latest_per_key(copies, ["transaction_id"], POSTING_ORDER)
     chosen = best.select(*[F.col(c).alias(f"_b_{c}") for c in [*cols, "_h"]])
     # Equi-join on (id, row hash); the residual equality makes it exact.
     same = [F.col("transaction_id").eqNullSafe(F.col("_b_transaction_id")), F.col("_h") == F.col("_b__h")]
