@@ -172,16 +172,21 @@ COPY_CHUNK_ROWS = 100_000
 
 def expand_copies(df: DataFrame, count_col: str, chunk_rows: int = COPY_CHUNK_ROWS,
                   ordinal_col: str | None = None) -> DataFrame:
-    """Emit each row ``count_col`` times, spreading a large count over chunks
-    that are shuffled apart before they are expanded.
+    """Emit each row ``count_col`` times.
 
+    Rows with at most ``chunk_rows`` copies expand where they are; a larger
+    count is cut into chunks that are shuffled apart before they expand, so
+    only oversized copy groups move and none is emitted by a single task.
     With ``ordinal_col`` each copy carries its number, 1 to ``count_col``.
     """
-    chunks = F.sequence(F.lit(0), ((F.col(count_col) - 1) / F.lit(chunk_rows)).cast("long"))
-    spread = df.withColumn("_chunk", F.explode(chunks))
-    size = F.least(F.lit(chunk_rows).cast("long"), F.col(count_col) - F.col("_chunk") * F.lit(chunk_rows))
-    spread = spread.withColumn("_size", size).repartition(F.xxhash64(*df.columns, "_chunk"))
-    out = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+    n = F.col(count_col)
+    small = df.filter(n <= F.lit(chunk_rows)).withColumn("_chunk", F.lit(0).cast("long")).withColumn("_size", n)
+    large = df.filter(n > F.lit(chunk_rows)).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / F.lit(chunk_rows)).cast("long"))))
+    large = large.withColumn("_size", F.least(F.lit(chunk_rows).cast("long"), n - F.col("_chunk") * F.lit(chunk_rows)))
+    large = large.repartition(F.xxhash64(*df.columns, "_chunk"))
+    out = small.unionByName(large)
+    out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size").cast("long"))))
     if ordinal_col:
         out = out.withColumn(ordinal_col, F.col("_chunk") * F.lit(chunk_rows) + F.col("_copy"))
     return out.drop("_chunk", "_size", "_copy")

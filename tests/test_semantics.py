@@ -313,6 +313,8 @@ def test_cleanse_keeps_every_copy_and_splits_large_copy_groups(spark):
     df = spark.createDataFrame([("a", 5), ("b", 1)], "k string, n long")
     out = expand_copies(df, "n", chunk_rows=2)
     assert sorted(r[0] for r in out.collect()) == ["a"] * 5 + ["b"]
+    numbered = expand_copies(df, "n", chunk_rows=2, ordinal_col="i").collect()
+    assert sorted((r["k"], r["i"]) for r in numbered) == [("a", i) for i in range(1, 6)] + [("b", 1)]
     # Made-up postings: three copies of the latest version, an older version and a bad number.
     p = _posting(1, "40211810000010000001 ", "1.00", updated=T(2024, 1, 2))
     rows = [p, p, p, _posting(1, "40211810000010000001", "9.00", updated=T(2024, 1, 1)),
