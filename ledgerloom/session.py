@@ -42,6 +42,8 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Partitioned writes rebalance on their partition columns; a hot value is split.
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
