@@ -20,7 +20,7 @@ INVERSE = pow(BASE, -1, 2**64)
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
+LOWER[65:91] += 32  # A to Z
 VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 VALUES_FOLDED = VALUES[LOWER]
 # Bytes of text handled at once: the temporary arrays take about forty times as much.
@@ -113,9 +113,10 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def find_words(texts: Texts, fold_case: bool, hashes: RangeHashes | None = None) -> Words:
+def find_words(texts: Texts, fold_case: bool, hashes: RangeHashes | None = None, separators: np.ndarray = SPACE) -> Words:
+    """The words of a block; ``separators`` marks the bytes that lie between words."""
     data, bounds = texts.data, texts.bounds
-    inside = ~SPACE[data]
+    inside = ~separators[data]
     filled = bounds[:-1][np.diff(bounds) > 0]
     begin = inside.copy()
     begin[1:] &= ~inside[:-1]
