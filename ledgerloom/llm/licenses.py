@@ -91,10 +91,12 @@ class Templates:
                 held = 100 * int(np.isin(self.shingles[k], near).sum()) // len(self.shingles[k])
                 if held < CONTAINED:
                     continue
-                own = np.flatnonzero(np.isin(near, self.shingles[k]))
-                match = (before + int(own[0]), held, int(own[-1] - own[0]) + 1)
+                hits = np.append(0, np.cumsum(np.isin(near, self.shingles[k])))
+                fullest = int((hits[size:] - hits[:-size]).argmax()) if len(near) > size else 0
+                own = np.flatnonzero(np.diff(hits[fullest : fullest + size + 1]))
+                match = (before + fullest + int(own[0]), held, int(own[-1] - own[0]) + 1)
                 if best and match[0] < best[-1][0] + best[-1][2]:  # windows over one place give one match
-                    if held > best[-1][1]:
+                    if match[1:] > best[-1][1:]:
                         best[-1] = match
                 else:
                     best.append(match)
