@@ -2,11 +2,14 @@
 
 On a cluster the only safe place for intermediate and warehouse files is the
 shared folder named by ``spark.checkpoint.dir``. Jobs read it from the
-session and never fall back to a machine-local temporary folder.
+session. Only where all of Spark runs in one process (a ``local`` master) may it
+be unset; jobs then use a temporary folder of this machine.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not configured and re.match(r"local(\[|$)", sc.master):
+        configured = tempfile.mkdtemp(prefix="ledgerloom-")
     if not configured:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; configure a shared folder visible to all executors"
