@@ -10,13 +10,14 @@ packs the documents it reads.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,44 +27,32 @@ END_ID = 1
 WINDOW_TOKENS = 2_000_000
 # Cost of a token, and of a pair of tokens in one document.
 LINEAR, QUADRATIC = 1.0, 1.0 / 1024
-CACHED_PARTS = 300_000
+# The split of byte-level tokenizers.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_loaded: dict[str, tiktoken.Encoding] = {}
 
-# A byte-level tokenizer joins a space to the text that follows, and nothing across it.
-_PARTS = re.compile(r" (?=\S)")
-_loaded: dict[str, tuple] = {}
 
+def load(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a byte-level ``tokenizers`` file, as an encoder that is several times as fast.
 
-def encode(path: str, texts: list[str]) -> list[bytes]:
-    """The ids of each text as little-endian 32-bit numbers, without special tokens added.
-
-    Equal parts of texts are encoded once while they are remembered, which is several times
-    as fast as encoding whole texts.
+    Its vocabulary is listed in the order of merges, so that ids serve as ranks. It writes
+    bytes as characters: printable ones as they are, the others from 256 on.
     """
     if path not in _loaded:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _loaded[path] = tokenizer, {}
-    tokenizer, known = _loaded[path]
-    out = []
-    for at in range(0, len(texts), 200):
-        parts = []
-        for text in texts[at : at + 200]:
-            first, *rest = _PARTS.split(text)
-            parts.append([first, *[" " + p for p in rest]])
-        new = [p for p in set().union(*parts) if p not in known]
-        ids = (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        if len(known) + len(new) <= CACHED_PARTS:
-            known.update(zip(new, ids, strict=True))
-            find = known.__getitem__
-        else:
-            own = dict(zip(new, ids, strict=True))
-            find = lambda p, own=own: own[p] if p in own else known[p]
-        out += [b"".join(map(find, p)) for p in parts]
-    return out
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - printable))}
+        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in stored["model"]["vocab"].items() if token not in special}
+        _loaded[path] = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return _loaded[path]
+
+
+def encode(path: str, texts: list[str]) -> list[bytes]:
+    """The ids of each text as little-endian 32-bit numbers; special strings in it count as such."""
+    encoder = load(path)
+    return [encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() for text in texts]
 
 
 def pack_window(lengths: list[int], length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:

@@ -19,12 +19,10 @@ def odd_texts(n):
     return ["".join(r.choices(bits, k=r.randint(0, 60))) for _ in range(n)]
 
 
-def test_ids_match_whole_texts(monkeypatch):
+def test_ids_match_the_tokenizers_library():
     texts = odd_texts(3000)
     want = [e.ids for e in Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(x, "<u4").tolist() for x in encode(PATH, texts)] == want
-    monkeypatch.setattr(packing, "CACHED_PARTS", 10)
-    assert [np.frombuffer(x, "<u4").tolist() for x in encode(PATH, texts)] == want
 
 
 def test_windows_are_full_and_even():
