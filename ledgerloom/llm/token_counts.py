@@ -23,7 +23,9 @@ from ledgerloom.llm.columns import pack, runs, stops, unpack, unpack_all
 from ledgerloom.llm.words import blocks, find_words
 
 # A word in this many documents of a batch is counted in place.
-COMMON_DOCS = 48
+COMMON_DOCS = 32
+# Texts whose words are listed together; the lists take about twenty times as much memory.
+SLICE_BYTES = 12_000_000
 CACHED_WORDS = 200_000
 
 _loaded: dict[str, tuple] = {}
@@ -64,6 +66,12 @@ def _each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[
         yield now, held
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``SLICE_BYTES`` each."""
+    rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
 def _rows(names: list[str], rows: list[tuple]) -> pa.RecordBatch:
     columns = zip(*rows, strict=True) if rows else [[] for _ in names]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "bucket" else pa.binary()) for n, c in zip(names, columns, strict=True)], names)
@@ -74,7 +82,7 @@ def _list_words(path: str, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             column, sizes = batch.column("text"), np.zeros(len(batch), np.int64)
             hashes, owners, names_at, texts_of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int64)], []
             for texts in blocks(column):
