@@ -15,7 +15,7 @@ def pack(*columns: np.ndarray) -> bytes:
         unsigned = c.dtype == np.uint64
         low = int(c.min()) if n else 0
         spread = (int(c.max()) - low) if n else 0
-        width = max(1, (spread.bit_length() + 7) // 8)
+        width = (spread.bit_length() + 7) // 8
         moved = c - np.uint64(low) if unsigned else (c.astype(np.int64) - np.int64(low)).view(np.uint64)
         parts.append(struct.pack("<?BQ", unsigned, width, low & (2**64 - 1)))
         parts.append(np.ascontiguousarray(moved).astype("<u8").view(np.uint8).reshape(n, 8)[:, :width].tobytes())
@@ -30,7 +30,8 @@ def unpack(data: bytes) -> list[np.ndarray]:
         unsigned, width, low = struct.unpack_from("<?BQ", data, at)
         at += 10
         full = np.zeros((n, 8), np.uint8)
-        full[:, :width] = np.frombuffer(data, np.uint8, n * width, at).reshape(n, width)
+        if width:
+            full[:, :width] = np.frombuffer(data, np.uint8, n * width, at).reshape(n, width)
         at += n * width
         column = full.reshape(-1).view("<u8") + np.uint64(low)
         out.append(column if unsigned else column.view(np.int64))

@@ -38,11 +38,14 @@ GRAM = 16
 SHALLOW = 24
 # Blocks held in a task before they are merged and sent on.
 FLUSH_BLOCKS = 2_000_000
-BUCKETS_PER_PARTITION = 16
+BUCKETS_PER_PARTITION = 2
+# Each task cuts bytes for all of these, so they are fewer.
+COMPARED_PER_PARTITION = 4
 NO_ID = 2**63 - 1
 BYTE_LIMITS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
 
-SPANS = "doc long, variant int, spans binary"
+PLACES = "bucket int, settled boolean, data binary"
+FOUND = "doc long, variant int, spans binary, compare binary"
 
 
 def _words(data: np.ndarray, order: str) -> np.ndarray:
@@ -81,20 +84,79 @@ def text_blocks(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     return low[starts], RangeHashes(data)(starts, ends + length - 1), text, starts - texts.bounds[text], ends - starts
 
 
-def _span_rows(doc, variant, start, end, *more) -> Iterator[pa.RecordBatch]:
-    """One row per document with its packed columns."""
-    if not len(doc):
-        return
+def _bucket_rows(bucket: np.ndarray, settled: bool, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket with the packed columns of its places."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, columns = bucket[order], [c[order] for c in columns]
+    at = runs(bucket)
+    rows = [pack(*(c[a:b] for c in columns)) for a, b in zip(at.tolist(), stops(at, len(bucket)).tolist(), strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[at].astype(np.int32)), pa.array(np.full(len(at), settled)), pa.array(rows, pa.binary())], ["bucket", "settled", "data"])
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[list, list]]]:
+    """Of rows sorted by bucket, the values that are open and those that are settled."""
+    held, now = ([], []), None
+    for batch in batches:
+        for bucket, settled, data in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+            if now is not None and bucket != now:
+                yield now, held
+                held = ([], [])
+            now = bucket
+            held[settled].append(data)
+    if now is not None:
+        yield now, held
+
+
+class Places:
+    """Gathers places of many buckets, so that they leave in few rows, by bucket of their document."""
+
+    def __init__(self, buckets: int):
+        self.buckets, self.held, self.size = buckets, ([], []), 0
+
+    def add(self, settled: bool, *columns: np.ndarray) -> None:
+        self.held[settled].append(columns)
+        self.size += len(columns[0])
+
+    def send(self, least: int = 0) -> Iterator[pa.RecordBatch]:
+        """All places, if there are at least so many."""
+        if self.size >= least:
+            for settled, parts in enumerate(self.held):
+                if parts:
+                    columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+                    yield _bucket_rows(columns[0] % self.buckets, bool(settled), columns)
+            self.held, self.size = ([], []), 0
+
+
+def merge_spans(doc, variant, start, end) -> tuple[np.ndarray, ...]:
+    """Join spans of a text that overlap or touch; sorted by document."""
     order = np.lexsort((start, variant, doc))
-    doc, variant, columns = doc[order], variant[order], [c[order] for c in (start, end, *more)]
-    at = runs(doc, variant)
-    last = stops(at, len(doc))
-    for k in range(0, len(at), 10_000):
-        packed = [pack(*(c[a:b] for c in columns)) for a, b in zip(at[k : k + 10_000].tolist(), last[k : k + 10_000].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[at[k : k + 10_000]]), pa.array(variant[at[k : k + 10_000]].astype(np.int32)), pa.array(packed, pa.binary())], ["doc", "variant", "spans"])
+    doc, variant, start, end = (c[order] for c in (doc, variant, start, end))
+    new = np.zeros(len(doc), bool)
+    new[runs(doc, variant)] = True
+    far = np.cumsum(new) << 40  # texts one after the other, so that one pass does them all
+    new[1:] |= (far + start)[1:] > np.maximum.accumulate(far + end)[:-1]
+    first = np.flatnonzero(new)
+    reach = np.maximum.reduceat(end, first) if len(first) else end
+    return doc[first], variant[first], start[first], reach
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document: its repeated spans, and its blocks that are still to compare."""
+    for _, (open_, settled) in _buckets(batches):
+        rows: dict[tuple[int, int], list] = {}
+        for k, columns in enumerate((merge_spans(*unpack_all(settled)) if settled else None, unpack_all(open_) if open_ else None)):
+            if columns is None:
+                continue
+            order = np.lexsort(columns[1::-1])
+            doc, variant, *rest = (c[order] for c in columns)
+            at = runs(doc, variant)
+            for a, b in zip(at.tolist(), stops(at, len(doc)).tolist(), strict=True):
+                rows.setdefault((int(doc[a]), int(variant[a])), [None, None])[k] = pack(*(c[a:b] for c in rest))
+        ids = list(rows)
+        yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in ids], pa.int64()), pa.array([v for _, v in ids], pa.int32()), *(pa.array([r[k] for r in rows.values()], pa.binary()) for k in (0, 1))], ["doc", "variant", "spans", "compare"])
 
 
-def _merge_equal(low, content, doc, variant, start, count) -> tuple[np.ndarray, np.ndarray]:
+def _merge_equal(low, content, doc) -> tuple[np.ndarray, np.ndarray]:
     """Sort blocks; True where another, equal block lies in a document with a smaller id."""
     order = np.lexsort((doc, content, low))
     at = runs(low[order], content[order])
@@ -105,22 +167,13 @@ def _merge_equal(low, content, doc, variant, start, count) -> tuple[np.ndarray,
 def _find_blocks(length: int, buckets: int):
     def send(parts) -> Iterator[pa.RecordBatch]:
         low, content, doc, variant, start, count = map(np.concatenate, zip(*parts, strict=True))
-        order, repeated = _merge_equal(low, content, doc, variant, start, count)
+        order, repeated = _merge_equal(low, content, doc)
         low, content, doc, variant, start, count = (c[order] for c in (low, content, doc, variant, start, count))
-        # Repeated blocks are settled: they go on to any bucket as spans, spread by document.
-        bucket = (low >> np.uint64(40)) % np.uint64(buckets)
-        for settled in (False, True):
-            mine = np.flatnonzero(repeated == settled)
-            where = (doc[mine] % buckets if settled else bucket[mine]).astype(np.int64)
-            mine = mine[np.argsort(where, kind="stable")]
-            where = np.sort(where)
-            at = runs(where)
-            rows = []
-            for a, b in zip(at.tolist(), stops(at, len(where)).tolist(), strict=True):
-                i = mine[a:b]
-                place = (doc[i], variant[i], start[i], count[i])
-                rows.append(pack(*place) if settled else pack(low[i] & np.uint64(2**40 - 1), content[i] >> np.uint64(24), *place))
-            yield pa.RecordBatch.from_arrays([pa.array(where[at].astype(np.int32)), pa.array(np.full(len(at), settled)), pa.array(rows, pa.binary())], ["bucket", "settled", "data"])
+        # Repeated blocks are settled: they go on to any bucket, spread by document.
+        bucket = ((low >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+        yield _bucket_rows((doc % buckets)[repeated], True, [c[repeated] for c in (doc, variant, start, start + count + length - 1)])
+        mine = ~repeated
+        yield _bucket_rows(bucket[mine], False, [c[mine] for c in (low & np.uint64(2**40 - 1), content >> np.uint64(24), doc, variant, start, count)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -140,73 +193,54 @@ def _find_blocks(length: int, buckets: int):
     return run
 
 
-def _match_blocks(length: int):
+def _match_blocks(length: int, buckets: int):
     """From blocks of whole buckets: repeated spans, and blocks that must be compared byte by byte."""
 
-    def bucket_rows(batches):
-        held, now = ([], []), None
-        for batch in batches:
-            for bucket, settled, data in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                if now is not None and bucket != now:
-                    yield now, held
-                    held = ([], [])
-                now = bucket
-                held[settled].append(data)
-        if now is not None:
-            yield now, held
+    def match(bucket: int, rows: list[bytes], found: Places) -> None:
+        low, content, doc, variant, start, count = unpack_all(rows)
+        order = np.argsort(low)
+        at = runs(low[order])
+        sizes = stops(at, len(order)) - at
+        order = order[np.repeat(sizes > 1, sizes)]  # a hash met once is settled
+        if not len(order):
+            return
+        low, content, doc, variant, start, count = (c[order] for c in (low, content, doc, variant, start, count))
+        order, repeated = _merge_equal(low, content, doc)
+        low, content, doc, variant, start, count = (c[order] for c in (low, content, doc, variant, start, count))
+        at = runs(low)
+        kinds = np.zeros(len(low), np.int64)
+        kinds[runs(low, content)] = 1
+        several = (np.add.reduceat(kinds, at) > 1) & (np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at))
+        several = np.repeat(several, stops(at, len(low)) - at) & ~repeated
+        end = start + count + length - 1
+        found.add(True, *(c[repeated] for c in (doc, variant, start, end)))
+        group = ((low * np.uint64(31) + np.uint64(bucket)) % np.uint64(buckets // BUCKETS_PER_PARTITION * COMPARED_PER_PARTITION)).astype(np.int64)
+        found.add(False, *(c[several] for c in (doc, variant, start, end, group)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple] = []
-        for bucket, (open_, settled) in bucket_rows(batches):
+        found = Places(buckets)
+        for bucket, (open_, settled) in _buckets(batches):
             if settled:
-                doc, variant, start, count = unpack_all(settled)
-                found.append((doc, variant, start, start + count + length - 1, np.zeros(len(doc), np.int64)))
-            if not open_:
-                continue
-            low, content, doc, variant, start, count = unpack_all(open_)
-            order = np.argsort(low)
-            at = runs(low[order])
-            sizes = stops(at, len(order)) - at
-            order = order[np.repeat(sizes > 1, sizes)]  # a hash met once is settled
-            low, content, doc, variant, start, count = (c[order] for c in (low, content, doc, variant, start, count))
-            order, repeated = _merge_equal(low, content, doc, variant, start, count)
-            low, content, doc, variant, start, count = (c[order] for c in (low, content, doc, variant, start, count))
-            at = runs(low)
-            sizes = stops(at, len(low)) - at
-            kinds = np.zeros(len(low), np.int64)
-            kinds[runs(low, content)] = 1
-            several = np.repeat((np.add.reduceat(kinds, at) > 1) & (np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at)), sizes) if len(at) else np.zeros(0, bool)
-            group = (low.astype(np.int64) * 4096 + bucket % 4096) | 1 if len(low) else low.astype(np.int64)
-            take = repeated | several
-            found.append((doc[take], variant[take], start[take], (start + count + length - 1)[take], np.where(repeated, 0, group)[take]))
-            if sum(len(x[0]) for x in found) > 4 * FLUSH_BLOCKS:
-                yield from _span_rows(*map(np.concatenate, zip(*found, strict=True)))
-                found = []
-        if found:
-            yield from _span_rows(*map(np.concatenate, zip(*found, strict=True)))
+                found.add(True, *merge_spans(*unpack_all(settled)))
+            if open_:
+                match(bucket, open_, found)
+            yield from found.send(FLUSH_BLOCKS)
+        yield from found.send()
 
     return run
 
 
-def _cut_blocks(buckets: int):
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the bytes of the blocks to compare from their texts, packed by bucket."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: dict[int, list] = {}
-            for doc, variant, text, spans in zip(*(batch.column(k) for k in range(4)), strict=True):
-                doc, variant, data = doc.as_py(), variant.as_py(), text.as_buffer()
-                data = memoryview(data)
-                for packed in spans.as_py():
-                    start, end, group = unpack(packed)
-                    keep = group != 0
-                    for a, b, g in zip(start[keep].tolist(), end[keep].tolist(), group[keep].tolist(), strict=True):
-                        rows.setdefault(g % 1_000_003 % buckets, []).append((doc, variant, a, b, data[a:b]))
-            if rows:
-                places = [pack(*np.array([r[:4] for r in x], np.int64).T) for x in rows.values()]
-                yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int32()), pa.array(places, pa.binary()), pa.array([b"".join(r[4] for r in x) for x in rows.values()], pa.binary())], ["bucket", "places", "data"])
-
-    return run
+    for batch in batches:
+        rows: dict[int, list] = {}
+        for doc, variant, text, blocks_ in zip(batch.column("doc").to_pylist(), batch.column("variant").to_pylist(), batch.column("row").field("text"), batch.column("compare").to_pylist(), strict=True):
+            data = memoryview(text.as_buffer())
+            for a, b, group in zip(*(c.tolist() for c in unpack(blocks_)), strict=True):
+                rows.setdefault(group, []).append((doc, variant, a, b, data[a:b]))
+        if rows:
+            places = [pack(*np.array([r[:4] for r in x], np.int64).T) for x in rows.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int32()), pa.array(places, pa.binary()), pa.array([b"".join(r[4] for r in x) for x in rows.values()], pa.binary())], ["bucket", "places", "data"])
 
 
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -263,10 +297,10 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
     return order, np.flatnonzero(new[:-1])
 
 
-def _sort_suffixes(length: int):
+def _sort_suffixes(length: int, buckets: int):
     """Sort the suffixes of each bucket's blocks and return the repeated spans."""
 
-    def solve(places: list[bytes], data: list[bytes]) -> tuple[np.ndarray, ...]:
+    def solve(places: list[bytes], data: list[bytes], found: Places) -> None:
         doc, variant, start, end = unpack_all(places)
         text = np.frombuffer(b"".join(data) + bytes(length + 8), np.uint8)
         sizes = end - start
@@ -283,39 +317,36 @@ def _sort_suffixes(length: int):
         new[1:] = (b[1:] != b[:-1]) | (o[1:] != o[:-1] + 1)
         first = np.flatnonzero(new)
         last = stops(first, len(hit)) - 1
-        return doc[b[first]], variant[b[first]], start[b[first]] + o[first], start[b[first]] + o[last] + length
+        b, o, until = b[first], o[first], o[last] + length
+        found.add(True, doc[b], variant[b], start[b] + o, start[b] + until)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, places, data = None, [], []
+        now, places, data, found = None, [], [], Places(buckets)
         for batch in batches:
             for bucket, place, piece in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
                 if now is not None and bucket != now:
-                    yield from _span_rows(*solve(places, data))
+                    solve(places, data, found)
+                    yield from found.send(FLUSH_BLOCKS)
                     places, data = [], []
                 now = bucket
                 places.append(place)
                 data.append(piece)
         if now is not None:
-            yield from _span_rows(*solve(places, data))
+            solve(places, data, found)
+        yield from found.send()
 
     return run
 
 
-def _joined(spans: list[bytes], size: int) -> list[tuple[int, int]]:
-    """Spans of one text, overlapping and touching ones merged."""
-    edges = np.zeros(size + 1, np.int32)
-    for packed in spans:
-        start, end, *group = unpack(packed)
-        keep = group[0] == 0 if group else slice(None)
-        np.add.at(edges, start[keep], 1)
-        np.add.at(edges, end[keep], -1)
-    gone = np.concatenate(([0], np.cumsum(edges[:-1]) > 0, [0])).astype(np.int8)
-    turns = np.flatnonzero(np.diff(gone))
-    return list(zip(turns[::2].tolist(), turns[1::2].tolist(), strict=True))
+def _joined(spans: list[bytes]) -> list[tuple[int, int]]:
+    """Spans of one text from several packed values, merged."""
+    start, end = unpack_all(spans)
+    same = np.zeros(len(start), np.int64)
+    return list(zip(*(c.tolist() for c in merge_spans(same, same, start, end)[2:]), strict=True))
 
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``docs`` with the columns ``doc``, ``variant`` and ``spans``: what to remove, packed.
+    """Each row of ``docs`` as a struct ``row``, with ``spans`` to remove: packed, or null.
 
     Repeated doc_ids: their rows never remove bytes from each other. A null doc_id counts
     as larger than all others; a null or short text has no spans.
@@ -324,46 +355,44 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = parts * BUCKETS_PER_PARTITION
-    keys = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "variant": F.pmod(F.xxhash64("text"), F.lit(65536)).cast("int")}
-    texts = docs.select(*(c.alias(k) for k, c in keys.items()), "text")
-    sent = texts.where(F.octet_length("text") >= length).mapInArrow(_find_blocks(length, buckets), "bucket int, settled boolean, data binary")
-    met = (
-        sent.repartition(parts, "bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_match_blocks(length), SPANS)
-        .groupBy("doc", "variant").agg(F.collect_list("spans").alias("spans"))
-        .checkpoint()
-    )
-    rows = docs.withColumns({"_" + k: c for k, c in keys.items()})
-    cut = (
-        texts.join(met, ["doc", "variant"])
-        .select("doc", "variant", F.col("text").cast("binary"), "spans")
-        .mapInArrow(_cut_blocks(buckets), "bucket int, places binary, data binary")
-    )
-    compared = cut.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_sort_suffixes(length), SPANS)
-    every = met.unionByName(compared.groupBy("doc", "variant").agg(F.collect_list("spans").alias("spans")))
-    every = every.groupBy("doc", "variant").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
-    return rows.join(every.withColumnsRenamed({"doc": "_doc", "variant": "_variant"}), ["_doc", "_variant"], "left").drop("_doc", "_variant")
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    # Places in a text are told apart by doc_id, and where ids repeat, by a hash of the text too.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
+    variant = (F.xxhash64("text").bitwiseAND(F.lit(0x7FFFFFFF)) if repeated else F.lit(0)).cast("int")
+    texts = docs.where(F.octet_length("text") >= length).select(doc.alias("doc"), variant.alias("variant"), "text")
+    together = lambda rows, step, out: rows.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(step, out)
+
+    sent = texts.mapInArrow(_find_blocks(length, buckets), PLACES)
+    met = together(together(sent, _match_blocks(length, buckets), PLACES), _by_document, FOUND).checkpoint()
+    # Both joins below take whole rows, so that Spark shuffles the texts only once.
+    rows = docs.select(doc.alias("doc"), variant.alias("variant"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    cut = rows.join(met.where("compare is not null").drop("spans"), ["doc", "variant"]).mapInArrow(_cut_blocks, "bucket int, places binary, data binary")
+    compared = together(together(cut, _sort_suffixes(length, buckets), PLACES), _by_document, FOUND)
+    every = met.where("spans is not null").unionByName(compared).groupBy("doc", "variant").agg(F.collect_list("spans").alias("spans"))
+    return rows.join(every, ["doc", "variant"], "left")
 
 
 def removal_digest(docs: DataFrame, length: int = 50) -> DataFrame:
     """Per document: its bytes, the bytes and runs removed, and the SHA-256 of what is kept."""
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, texts = batch.column("row").flatten()
             out = []
-            for text, spans in zip(batch.column("text"), batch.column("_spans").to_pylist(), strict=True):
-                data = text.as_buffer() if text.is_valid else b""
-                gone = _joined(spans, len(data)) if spans else []
+            for text, spans in zip(texts, batch.column("spans").to_pylist(), strict=True):
+                data = memoryview(text.as_buffer() if text.is_valid else b"")
+                gone = _joined(spans) if spans else []
                 digest, at = hashlib.sha256(), 0
                 for a, b in [*gone, (len(data), len(data))]:
-                    digest.update(memoryview(data)[at:a])
+                    digest.update(data[at:a])
                     at = b
                 out.append((len(data), sum(b - a for a, b in gone), len(gone), digest.hexdigest()))
-            columns = [pa.array(c) for c in zip(*out, strict=True)] if out else [pa.array([], pa.int64())] * 3 + [pa.array([], pa.string())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            types = [pa.int64()] * 3 + [pa.string()]
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array([r[k] for r in out], t) for k, t in enumerate(types))], names)
 
     found = repeated_spans(docs.select(F.col("doc_id").cast("long"), "text"), length)
-    return found.select("doc_id", "text", "_spans").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return found.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def _whole_characters(data: bytes, spans: list[tuple[int, int]]) -> str:
@@ -381,17 +410,15 @@ def _whole_characters(data: bytes, spans: list[tuple[int, int]]) -> str:
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` with the repeated bytes cut from ``text``, its other columns as they were."""
-    found = repeated_spans(docs, length)
+    place = docs.columns.index("text")
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
-                if text is not None and spans:
-                    data = text.encode()
-                    text = _whole_characters(data, _joined(spans, len(data)))
-                texts.append(text)
-            kept = batch.drop_columns(["_spans"])
-            yield kept.set_column(kept.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-
-    return found.mapInArrow(run, docs.schema)
+            columns, texts = batch.column("row").flatten(), []
+            for text, spans in zip(columns[place].to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                texts.append(_whole_characters(text.encode(), _joined(spans)) if spans else text)
+            columns[place] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, docs_columns)
+
+    docs_columns = docs.columns
+    return repeated_spans(docs, length).mapInArrow(run, docs.schema)
