@@ -14,10 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Member sets up to this many rows are numbered in one ordered pass; the
-# count is checked first, so no unbounded set is ever ordered in one task.
-SINGLE_PASS_MAX_ROWS = 1_000_000
-
 
 def dense_keys(
     members: DataFrame,
@@ -29,14 +25,10 @@ def dense_keys(
     """Number distinct ``members`` 1..n (plus ``offset``) in ascending ``order``.
 
     ``members`` must already be unique on ``order``, so the numbering is
-    repeatable. A member set proven small by its count is numbered in one
-    ordered pass; a larger one is range-partitioned and the numbered frame
-    checkpointed, so range boundaries and numbers are fixed once computed.
+    repeatable. The numbered ranges are checkpointed, so that their bounds and
+    numbers are fixed once computed.
     """
     spark = members.sparkSession
-    if partitions is None and members.count() <= SINGLE_PASS_MAX_ROWS:
-        numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(offset)
-        return members.withColumn(key_name, numbered.cast("int"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = members.repartitionByRange(max(1, n), *[F.col(c).asc() for c in order])
     ranged = ranged.withColumn("_range", F.spark_partition_id())

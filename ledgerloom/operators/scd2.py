@@ -28,21 +28,15 @@ def timed_rows(
     return latest_per_key(timed.select(key, "_t", *tracked), [key, "_t"], list(prefer or tracked))
 
 
-def _chunked(df: DataFrame, key: str, order: str, partitions: int | None = None) -> tuple[DataFrame, bool]:
+def _chunked(df: DataFrame, key: str, order: str, partitions: int | None = None) -> DataFrame:
     """Tag rows with a chunk: a range partition of (key, order).
 
     A hot key spreads over many chunks, so no later window sorts more than
-    one chunk. The tagged frame is checkpointed, fixing the chunks. An input
-    whose row count is within the single-pass bound stays one chunk; the
-    second value tells whether the input was split.
+    one chunk. The tagged frame is checkpointed, fixing the chunks.
     """
-    from ledgerloom.operators.keys import SINGLE_PASS_MAX_ROWS
-
-    if partitions is None and df.count() <= SINGLE_PASS_MAX_ROWS:
-        return df, False
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(1, n), F.col(key), F.col(order))
-    return ranged.withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True), True
+    return ranged.withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _with_previous(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
@@ -83,23 +77,15 @@ def _next_order(df: DataFrame, key: str, order: str) -> DataFrame:
 def versions(timed: DataFrame, key: str, tracked: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Collapse consecutive equal rows into versions and chain their intervals.
 
-    Skew-safe: unless the input is proven small, ordering work is done per
+    Skew-safe: ordering work is done per
     (key, chunk) of a range partitioning on (key, time), with chunk
     boundaries bridged through per-chunk summaries, so even a key holding a
     large share of all rows is split across tasks.
     """
-    chunked, split = _chunked(timed, key, "_t", partitions)
-    if split:
-        prev = _with_previous(chunked, key, "_t", tracked)
-        opened = prev.filter(F.col("_first") | null_safe_differs(tracked)).select(
-            key, "_t", "_chunk", *tracked).checkpoint(eager=True)
-        nxt = _next_order(opened, key, "_t")
-    else:
-        w = Window.partitionBy(key).orderBy("_t")
-        prev = chunked.select("*", *[F.lag(c).over(w).alias(c + "_prev") for c in tracked],
-                              (F.row_number().over(w) == 1).alias("_first"))
-        opened = prev.filter(F.col("_first") | null_safe_differs(tracked))
-        nxt = opened.withColumn("_next", F.lead("_t").over(w))
+    prev = _with_previous(_chunked(timed, key, "_t", partitions), key, "_t", tracked)
+    opened = prev.filter(F.col("_first") | null_safe_differs(tracked)).select(
+        key, "_t", "_chunk", *tracked).checkpoint(eager=True)
+    nxt = _next_order(opened, key, "_t")
     return nxt.select(
         key, *tracked, F.col("_t").alias("valid_from"), F.col("_next").alias("valid_to"),
         F.col("_next").isNull().alias("is_current"),
@@ -131,7 +117,7 @@ def attach_versions(
     before the probe time. Probes and versions are merged into one stream
     ordered by (key, time), versions first on equal times, and the last
     version seen is carried forward: an as-of merge that never pairs a probe
-    with more than one version. Unless the input is proven small, the stream
+    with more than one version. The stream
     is range-chunked like ``versions`` and the version carried into a chunk
     comes from one summary row per earlier (key, chunk), so a key with many
     probes or versions is split across tasks.
@@ -147,19 +133,14 @@ def attach_versions(
     ps = ps.withColumn("_v", F.lit(None).cast(vs.schema["_v"].dataType))
     stream = vs.unionByName(ps)
     order = [F.col("_t").asc_nulls_first(), F.col("_kind")]
-    chunked, split = _chunked(stream, "_k", "_t", partitions)
-    if split:
-        w = Window.partitionBy("_k", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        last = chunked.groupBy("_k", "_chunk").agg(F.max("_v").alias("_last"))
-        earlier = Window.partitionBy("_k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        bridge = last.select("_k", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_bridge"))
-        walked = (chunked.select("*", F.last("_v", ignorenulls=True).over(w).alias("_cur"))
-                  .filter(F.col("_kind") == 1)
-                  .join(bridge, ["_k", "_chunk"], "left")
-                  .withColumn("_cur", F.coalesce("_cur", "_bridge")))
-    else:
-        w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        walked = chunked.select("*", F.last("_v", ignorenulls=True).over(w).alias("_cur")).filter(
-            F.col("_kind") == 1)
+    chunked = _chunked(stream, "_k", "_t", partitions)
+    w = Window.partitionBy("_k", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = chunked.groupBy("_k", "_chunk").agg(F.max("_v").alias("_last"))
+    earlier = Window.partitionBy("_k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    bridge = last.select("_k", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_bridge"))
+    walked = (chunked.select("*", F.last("_v", ignorenulls=True).over(w).alias("_cur"))
+              .filter(F.col("_kind") == 1)
+              .join(bridge, ["_k", "_chunk"], "left")
+              .withColumn("_cur", F.coalesce("_cur", "_bridge")))
     return walked.select(*[F.col(f"_p.{c}").alias(c) for c in probes.columns],
                          *[F.col(f"_cur.{c}").alias(c) for c in [*cols, "valid_from"]])

@@ -40,8 +40,12 @@ REPORT_SCHEMA = "cycle_as_of timestamp_ntz, step string, table_name string, rows
 
 
 def run_cycle(wh: Warehouse, sources: dict[str, DataFrame], bookmarks: DataFrame | None, as_of: dt.datetime) -> list[tuple]:
-    """Run one cycle at ``as_of`` over source extracts keyed by source name."""
-    if not wh.exists("_control/load_bookmarks") and bookmarks is not None:
+    """Run one cycle at ``as_of`` over source extracts keyed by source name.
+
+    Delivered bookmarks tell what an earlier warehouse had loaded. They count only where
+    ``wh`` holds staged postings already; an empty warehouse loads the whole history.
+    """
+    if not wh.exists("_control/load_bookmarks") and bookmarks is not None and wh.exists("stg_transactions"):
         wh.seed_bookmarks(bookmarks)
     report = []
     for table, source in STAGING_SOURCES.items():

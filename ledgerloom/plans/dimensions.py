@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import continue_keys, dense_keys
 from ledgerloom.operators.relational import latest_per_key
-from ledgerloom.schemas import SOURCES
+from ledgerloom.schemas import (
+    DIM_ANALYTIC_ACCOUNTS,
+    DIM_ORGANIZATIONS,
+    DIM_SYNTHETIC_ACCOUNTS,
+    DIM_TRANSACTION_TYPES,
+    SOURCES,
+)
 from ledgerloom.sources.tables import Sources
 from ledgerloom.storage import Warehouse
 
@@ -81,39 +87,61 @@ def refresh_members(
     return newest.join(keys, natural_key).select(*existing.columns)
 
 
-# --------------------------------------------------------------------------- jobs
-def _dimension_job(spark, source_root, source, builder, table, warehouse) -> DataFrame:
-    wh = warehouse or Warehouse(spark, label=table)
-    dim, rejects = builder(Sources(spark, source_root).table(source))
-    wh.write(dim, table, mode="overwrite")
-    wh.write(rejects, f"rejects/{table}", mode="overwrite")
+# Schema, natural key, version order and surrogate key of each dimension.
+DIMENSIONS = {
+    "dim_analytic_accounts": (DIM_ANALYTIC_ACCOUNTS, "analytic_account_number", ACCOUNT_ORDER, "analytic_account_key"),
+    "dim_organizations": (DIM_ORGANIZATIONS, "organization_id", ORGANIZATION_ORDER, "organization_key"),
+    "dim_synthetic_accounts": (DIM_SYNTHETIC_ACCOUNTS, "synthetic_account_number", LEDGER_ORDER, "synthetic_account_key"),
+}
+
+
+def save_dimension(wh: Warehouse, table: str, versions: DataFrame) -> DataFrame:
+    """Bring a dimension up to date with all versions; keys once given stay for good."""
+    schema, natural_key, order, key_name = DIMENSIONS[table]
+    if wh.exists(table):
+        load_members(wh, table, schema, versions, natural_key, order, key_name, "overwrite")
+    else:
+        dim, rejects = build_dimension(versions, natural_key, order, key_name)
+        wh.write(dim, table, mode="overwrite")
+        wh.write(rejects, f"rejects/{table}", mode="overwrite")
     return wh.read(table)
 
 
+def save_type_dimension(wh: Warehouse, postings: DataFrame) -> DataFrame:
+    """Add the transaction types that the dimension does not hold yet."""
+    table = "dim_transaction_types"
+    existing = wh.read(table, DIM_TRANSACTION_TYPES).checkpoint(eager=True) if wh.exists(table) else None
+    wh.write(infer_type_dimension(postings, existing), table, mode="append")
+    return wh.read(table)
+
+
+# --------------------------------------------------------------------------- jobs
+def _dimension_job(spark, source_root, source, table, warehouse) -> DataFrame:
+    return save_dimension(warehouse or Warehouse(spark, label=table), table, Sources(spark, source_root).table(source))
+
+
 def load_synthetic_account_dim(spark: SparkSession, source_root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ledger-account dimension from the chart extract."""
-    return _dimension_job(spark, source_root, "synthetic_accounts", ledger_dimension,
+    return _dimension_job(spark, source_root, "synthetic_accounts",
                           "dim_synthetic_accounts", warehouse)
 
 
 def load_organization_dim(spark: SparkSession, source_root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Organization dimension from all organization versions."""
-    return _dimension_job(spark, source_root, "organizations", organization_dimension,
+    return _dimension_job(spark, source_root, "organizations",
                           "dim_organizations", warehouse)
 
 
 def load_analytic_account_dim(spark: SparkSession, source_root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Analytic-account dimension from all account versions."""
-    return _dimension_job(spark, source_root, "analytic_accounts", account_dimension,
+    return _dimension_job(spark, source_root, "analytic_accounts",
                           "dim_analytic_accounts", warehouse)
 
 
 def infer_transaction_type_dim(spark: SparkSession, source_root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type dimension inferred from the posting extract."""
     wh = warehouse or Warehouse(spark, label="dim_transaction_types")
-    dim = infer_type_dimension(Sources(spark, source_root).ledger_transactions)
-    wh.write(dim, "dim_transaction_types", mode="append")
-    return wh.read("dim_transaction_types")
+    return save_type_dimension(wh, Sources(spark, source_root).ledger_transactions)
 
 
 def assign_surrogate_keys(
@@ -165,8 +193,6 @@ def load_members(
 def load_account_members(wh: Warehouse, batch: DataFrame, on_change: str = "ignore",
                          table: str = "dim_analytic_accounts") -> dict[str, int]:
     """Second-cycle account dimension load from a batch of account versions."""
-    from ledgerloom.schemas import DIM_ANALYTIC_ACCOUNTS
-
     return load_members(wh, table, DIM_ANALYTIC_ACCOUNTS, batch, "analytic_account_number", ACCOUNT_ORDER,
                         "analytic_account_key", on_change)
 

@@ -17,10 +17,8 @@ from ledgerloom.operators.relational import broadcast_if_small, latest_per_key
 from ledgerloom.plans import DEFAULT_AS_OF
 from ledgerloom.plans.dimensions import (
     POSTING_ORDER,
-    account_dimension,
-    infer_type_dimension,
-    ledger_dimension,
-    organization_dimension,
+    save_dimension,
+    save_type_dimension,
 )
 from ledgerloom.schemas import FACT, extended
 from ledgerloom.sources.tables import Sources
@@ -79,21 +77,11 @@ def with_fact_month(fact: DataFrame) -> DataFrame:
 def build_dimensions(spark: SparkSession, sources: Sources, wh: Warehouse) -> dict[str, DataFrame]:
     """Build and save the four dimensions from all source rows; keys are saved
     before any fact uses them."""
-    acc, acc_rej = account_dimension(sources.analytic_accounts)
-    org, org_rej = organization_dimension(sources.organizations)
-    led, led_rej = ledger_dimension(sources.synthetic_accounts)
-    typ = infer_type_dimension(sources.ledger_transactions)
-    for name, df in (("dim_analytic_accounts", acc), ("dim_organizations", org),
-                     ("dim_synthetic_accounts", led), ("dim_transaction_types", typ)):
-        wh.write(df, name, mode="overwrite")
-    for name, df in (("dim_analytic_accounts", acc_rej), ("dim_organizations", org_rej),
-                     ("dim_synthetic_accounts", led_rej)):
-        wh.write(df, f"rejects/{name}", mode="overwrite")
     return {
-        "accounts": wh.read("dim_analytic_accounts"),
-        "organizations": wh.read("dim_organizations"),
-        "ledger": wh.read("dim_synthetic_accounts"),
-        "types": wh.read("dim_transaction_types"),
+        "accounts": save_dimension(wh, "dim_analytic_accounts", sources.analytic_accounts),
+        "organizations": save_dimension(wh, "dim_organizations", sources.organizations),
+        "ledger": save_dimension(wh, "dim_synthetic_accounts", sources.synthetic_accounts),
+        "types": save_type_dimension(wh, sources.ledger_transactions),
     }
 
 

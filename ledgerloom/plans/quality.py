@@ -163,7 +163,7 @@ _WS = "[ \\t\\u00A0]"
 
 
 def _trim_ws(c) -> F.Column:
-    return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(c, f"^{_WS}+|{_WS}+\\z", "")
 
 
 # Copies of one row are re-emitted in chunks of at most this many rows per task.
@@ -219,7 +219,7 @@ def cleanse(postings: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("_chosen") | (F.col("_copy_no") > 1), "superseded")
         .when(num.isNull(), "null_account")
-        .when(~_trim_ws(num).rlike("^[0-9]{20}$"), "bad_account")
+        .when(~_trim_ws(num).rlike(r"^[0-9]{20}\z"), "bad_account")
         .when(F.col("transaction_type").isNull(), "null_type")
         .when(F.col("transaction_date").isNull(), "null_date")
     )
