@@ -468,3 +468,54 @@ SELECT analytic_account_number,
        batch_month
 FROM m
 """
+
+DISTRIBUTION_BY_LEDGER_ACCOUNT = f"""
+WITH g AS (SELECT o.organization_key, l.synthetic_account_key, sum(f.amount) AS total_amount,
+                  count(*) AS transaction_count, sum(abs(f.amount)) AS a
+           FROM ({FULL_FACT}) f JOIN ({ACCOUNT_DIMENSION}) c USING (analytic_account_key)
+           JOIN ({ORGANIZATION_DIMENSION}) o ON c.organization_id = o.organization_id
+           LEFT JOIN ({LEDGER_DIMENSION}) l ON c.synthetic_account_number = l.synthetic_account_number GROUP BY 1, 2)
+SELECT organization_key, synthetic_account_key, CAST(total_amount AS DECIMAL(25,2)) AS total_amount, transaction_count,
+       transaction_count / sum(transaction_count) OVER (PARTITION BY organization_key) AS count_share,
+       CAST(a AS DOUBLE) / nullif(CAST(sum(a) OVER (PARTITION BY organization_key) AS DOUBLE), 0) AS amount_share
+FROM g
+"""
+
+DELETED_POSTINGS_AUDIT = f"""
+SELECT transaction_id, analytic_account_key, transaction_date, amount, min(deleted_at) AS deleted_at
+FROM ({FULL_FACT}) JOIN ledger_deletions USING (transaction_id) GROUP BY ALL
+"""
+
+ORGANIZATION_DAILY_BALANCES = f"""
+SELECT o.organization_key, CAST(d.day AS DATE) AS balance_date, count(*) AS accounts,
+       CAST(sum(h.balance) AS DECIMAL(25,2)) AS total_balance
+FROM ({ACCOUNT_SCD2_HISTORY}) h JOIN ({ORGANIZATION_DIMENSION}) o USING (organization_id)
+JOIN generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) d(day)
+  ON h.valid_from < d.day + INTERVAL 1 DAY AND (h.valid_to IS NULL OR h.valid_to >= d.day + INTERVAL 1 DAY)
+GROUP BY 1, 2
+"""
+
+LOAN_REPAYMENT_SUMMARY = f"""
+SELECT l.loan_id, l.is_open, l.amount AS principal, count(p.payment_id) AS payments,
+       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,18)) AS paid_amount, max(p.payment_date) AS last_payment_date,
+       CAST(coalesce(sum(p.amount), 0) AS DOUBLE) / nullif(CAST(l.amount AS DOUBLE), 0) AS paid_share
+FROM ({CURRENT_LOANS_SNAPSHOT}) l LEFT JOIN payments p USING (loan_id) GROUP BY l.loan_id, l.is_open, l.amount
+"""
+
+LOAN_PAYMENTS_LOOKUP = """
+SELECT * FROM payments WHERE loan_id IN (
+  SELECT loan_id FROM payments WHERE loan_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, loan_id LIMIT 20)
+"""
+
+STORAGE_PROFILE_HISTORY = """
+WITH s AS (SELECT DISTINCT * FROM storage_snapshots),
+a AS (SELECT layer, table_name, sum(files) f, sum(rows) r, sum(bytes) b FROM s
+      WHERE snapshot_at = (SELECT max(snapshot_at) FROM s WHERE snapshot_at <= '2024-12-01') GROUP BY 1, 2),
+z AS (SELECT layer, table_name, sum(files) f, sum(rows) r, sum(bytes) b,
+             sum(greatest(files - greatest(ceil(bytes / 134217728), 1), 0)) x FROM s
+      WHERE snapshot_at = (SELECT max(snapshot_at) FROM s WHERE snapshot_at <= '2025-01-01') GROUP BY 1, 2)
+SELECT layer, table_name, coalesce(z.f, 0) AS files, coalesce(z.r, 0) AS rows, coalesce(z.b, 0) AS bytes,
+       coalesce(z.f, 0) - coalesce(a.f, 0) AS files_growth, coalesce(z.r, 0) - coalesce(a.r, 0) AS rows_growth,
+       coalesce(z.b, 0) - coalesce(a.b, 0) AS bytes_growth, CAST(coalesce(z.x, 0) AS BIGINT) AS excess_files
+FROM a FULL JOIN z USING (layer, table_name)
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.expressions import ntz_lit
 from ledgerloom.operators import profiling
 from ledgerloom.operators.relational import broadcast_if_small, latest_per_key
 from ledgerloom.plans import DEFAULT_AS_OF
@@ -251,7 +252,6 @@ def cleanse_transactions(spark: SparkSession, source_root: str) -> DataFrame:
 def storage_profile(spark: SparkSession, source_root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                     warehouse: Warehouse | None = None) -> DataFrame:
     """Files, rows and bytes per source table and in total, appended to a history."""
-    from ledgerloom.functions.expressions import ntz_lit
     from ledgerloom.schemas import SOURCES
 
     src = Sources(spark, source_root)
@@ -272,3 +272,23 @@ def storage_profile(spark: SparkSession, source_root: str, as_of: dt.datetime =
     wh = warehouse or Warehouse(spark, label="storage_profile")
     wh.write(snap, "ops/storage_history", mode="append")
     return wh.read("ops/storage_history").filter(F.col("snapshot_at") == ntz_lit(as_of))
+
+
+def storage_growth(snapshots: DataFrame, start: dt.datetime, end: dt.datetime, file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Size of every table in the last snapshot up to ``end``, its growth since the last
+    one up to ``start``, and the files that compaction to ``file_bytes`` would save."""
+    at = F.col("snapshot_at")
+    first, second = snapshots.agg(F.max(F.when(at <= ntz_lit(start), at)), F.max(F.when(at <= ntz_lit(end), at))).first()
+    in_first, in_second = (F.lit(False) if t is None else at == ntz_lit(t) for t in (first, second))
+    needed = F.greatest(F.expr(f"(bytes + {file_bytes - 1}) div {file_bytes}"), F.lit(1))
+    sums = [F.sum(F.when(in_second, F.col(c)).otherwise(0)).alias(c) for c in ("files", "rows", "bytes")]
+    sums += [F.sum(F.when(in_second, F.col(c)).otherwise(0) - F.when(in_first, F.col(c)).otherwise(0)).alias(f"{c}_growth")
+             for c in ("files", "rows", "bytes")]
+    excess = F.when(in_second, F.greatest(F.col("files") - needed, F.lit(0))).otherwise(0)
+    return snapshots.filter(in_first | in_second).distinct().groupBy("layer", "table_name").agg(
+        *sums, F.sum(excess).alias("excess_files"))
+
+
+def storage_profile_history(spark: SparkSession, source_root: str, start: dt.datetime = dt.datetime(2024, 12, 1),
+                            end: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return storage_growth(Sources(spark, source_root).storage_snapshots, start, end)

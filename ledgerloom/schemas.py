@@ -47,6 +47,14 @@ SOURCES: dict[str, T.StructType] = {
     "load_bookmarks": _schema(("layer", _str), ("table_name", _str), ("last_load_date", _ts)),
 }
 
+# Logs that operations keep beside the sources.
+LOGS: dict[str, T.StructType] = {
+    "ledger_deletions": _schema(("transaction_id", _long), ("deleted_at", _ts)),
+    "storage_snapshots": _schema(
+        ("layer", _str), ("table_name", _str), ("partition_name", _str), ("snapshot_at", _ts),
+        ("files", _long), ("rows", _long), ("bytes", _long)),
+}
+
 # The staging layer names a source by its business name; postings arrive as
 # ``ledger_transactions``.
 STAGING_SOURCES: dict[str, str] = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.schemas import SOURCES
+from ledgerloom.schemas import LOGS, SOURCES
 
 
 def source_path(root: str, name: str) -> str:
@@ -13,7 +13,7 @@ def source_path(root: str, name: str) -> str:
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source extract from ``root`` with its declared schema."""
-    return spark.read.schema(SOURCES[name]).parquet(source_path(root, name))
+    return spark.read.schema(SOURCES.get(name) or LOGS[name]).parquet(source_path(root, name))
 
 
 class Sources:
@@ -24,7 +24,7 @@ class Sources:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCES:
+        if name in SOURCES or name in LOGS:
             return read_source(self.spark, self.root, name)
         raise AttributeError(name)
 

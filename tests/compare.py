@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "ledger_transactions", "analytic_accounts", "organizations", "synthetic_accounts",
-    "loans", "payments", "landing_lines", "load_bookmarks",
+    "loans", "payments", "landing_lines", "load_bookmarks", "ledger_deletions", "storage_snapshots",
 ]
 
 

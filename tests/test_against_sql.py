@@ -65,6 +65,13 @@ CASES = [
     (layout.insert_select_defaults, oracles.INSERT_SELECT_DEFAULTS),
     (payments.broadcast_join_payments_loans, oracles.PAYMENTS_LOANS_JOIN),
     (payments.colocated_join_payments_loans, oracles.PAYMENTS_LOANS_JOIN),
+    (reports.distribution_by_ledger_account, oracles.DISTRIBUTION_BY_LEDGER_ACCOUNT),
+    (reports.postings_csv_export, oracles.ENRICHED_FACT_TRANSACTIONS),
+    (reports.deleted_postings_audit, oracles.DELETED_POSTINGS_AUDIT),
+    (reports.organization_daily_balances, oracles.ORGANIZATION_DAILY_BALANCES),
+    (payments.loan_repayment_summary, oracles.LOAN_REPAYMENT_SUMMARY),
+    (layout.loan_payments_lookup, oracles.LOAN_PAYMENTS_LOOKUP),
+    (quality.storage_profile_history, oracles.STORAGE_PROFILE_HISTORY),
     (landing.csv_landing_load, oracles.CSV_LANDING_LOAD),
 ]
 
