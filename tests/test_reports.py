@@ -5,9 +5,11 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import layout, payments, quality, reports
+from ledgerloom.plans import layout, loads, payments, quality, reports
 from ledgerloom.schemas import LOGS, SCD2_ACCOUNTS, SOURCES
 from ledgerloom.sources.files import csv_export, csv_load
+from ledgerloom.sources.tables import Sources
+from ledgerloom.storage import Warehouse
 
 T, DAY = dt.datetime, dt.date
 
@@ -68,3 +70,36 @@ def test_lookup_by_loan_gets_equality_tests_in_the_scan(spark, tmp_path):
     assert hit.select(F.input_file_name()).filter(F.col("loan_id") == 0).distinct().count() < 8
     assert "PushedFilters: [Or(In(loan_id" in hit._jdf.queryExecution().toString()
     assert layout.lookup_loans(spark, path, []).count() == 0
+
+
+def test_rejects_are_loaded_once_their_account_arrives(spark):
+    early, late = T(2024, 1, 1), T(2024, 8, 1)
+    postings = [
+        (1, "A", D("1.00"), early, "x", None, early, None),  # loaded at once
+        (2, "B", D("2.00"), early, "x", None, early, None),  # its account comes later
+        (3, "C", D("3.00"), early, "x", None, early, None),  # its account never comes
+        (4, "A", D("4.00"), None, "x", None, early, None),
+        (4, "A", D("5.00"), late, "x", None, early, late),  # dated by a later version
+        (5, "B", D("6.00"), late, "x", None, late, None),  # only seen in the second cycle
+    ]
+    accounts = [("A", 1, "x", D(0), early, None), ("B", 1, "x", D(0), late, None)]
+    wh = Warehouse(spark, label="test")
+    out = loads.recover_rejects(wh, spark.createDataFrame(postings, SOURCES["ledger_transactions"]),
+                                spark.createDataFrame(accounts, SOURCES["analytic_accounts"]), T(2024, 7, 1))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (2, "unknown_account", "B", "x", DAY(2024, 1, 1), D("2.00")), (4, "missing_date", "A", "x", DAY(2024, 8, 1), D("5.00"))]
+
+
+def test_log_and_stored_size_agree(spark, odd):
+    wh = Warehouse(spark, label="test")
+    log = loads.LoadLog(wh)
+    loads.load_warehouse(wh, Sources(spark, odd), T(2025, 1, 1), log)
+    logged = {r["load_name"]: r["rows_inserted"] for r in log.save().collect()}
+    size = loads.stored_size(wh).collect()
+    assert {r["table_name"]: r["rows"] for r in size if r["level"] == "table"} == logged
+    assert all(r["elapsed_ms"] >= 0 for r in wh.read(loads.LOG_TABLE).collect())
+    for c in ("files", "rows", "bytes"):
+        by = {level: sum(r[c] for r in size if r["level"] == level) for level in ("table", "layer", "total")}
+        assert by["table"] == by["layer"] == by["total"] > 0
+        months = sum(r[c] for r in size if r["level"] == "partition")
+        assert months == sum(r[c] for r in size if r["level"] == "table" and r["table_name"] in loads.MONTH_COLUMNS)
