@@ -5,7 +5,6 @@ from ledgerloom.functions.expressions import (
     changed_since,
     unchanged_since,
     date_lit,
-    latest_order,
     month_start,
     null_safe_differs,
     ntz_lit,
@@ -14,6 +13,6 @@ from ledgerloom.functions.expressions import (
 )
 
 __all__ = [
-    "EPOCH", "changed_since", "unchanged_since", "date_lit", "latest_order", "month_start",
+    "EPOCH", "changed_since", "unchanged_since", "date_lit", "month_start",
     "null_safe_differs", "ntz_lit", "window_start_days", "window_start_years",
 ]

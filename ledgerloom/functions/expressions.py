@@ -78,11 +78,6 @@ def month_start(col: str | Column) -> Column:
     return F.trunc(c.cast("date"), "month")
 
 
-def latest_order(cols: Iterable[str]) -> list[Column]:
-    """Ordering for "latest row": each column descending, NULL lowest."""
-    return [F.col(c).desc_nulls_last() for c in cols]
-
-
 def null_safe_differs(cols: Iterable[str], prev_suffix: str = "_prev") -> Column:
     """True when any column differs from its previous value, NULL equal to NULL."""
     cond = F.lit(False)

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import changed_since, month_start
-
 # Largest row count a side may have to be sent whole to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -41,16 +39,6 @@ def latest_per_key(
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row duplicate removal over the select list (NULLs compare equal)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def changed_rows(df: DataFrame, bookmark, cols: Sequence[str] = ("created_at", "updated_at")) -> DataFrame:
-    """Rows where any audit column is at or after ``bookmark``."""
-    return df.filter(changed_since(bookmark, cols))
-
-
 def trailing_window(df: DataFrame, col: str, as_of, days: int | None = None, years: int | None = None) -> DataFrame:
     """Rows at or after midnight of ``as_of`` minus ``days`` days or ``years``
     calendar years; inclusive, with no upper bound."""
@@ -61,11 +49,6 @@ def trailing_window(df: DataFrame, col: str, as_of, days: int | None = None, yea
     return df.filter(F.col(col) >= bound)
 
 
-def filter_status(df: DataFrame, col: str, value: str) -> DataFrame:
-    """Case- and space-sensitive equality filter."""
-    return df.filter(F.col(col) == F.lit(value))
-
-
 def not_in(src: DataFrame, target: DataFrame, key: str | Sequence[str], null_aware: bool = False) -> DataFrame:
     """Rows of ``src`` whose key is absent from ``target``.
 
@@ -127,11 +110,6 @@ def sum_by_key(df: DataFrame, keys: Sequence[str], measure: str, alias: str) ->
     return df.groupBy(*keys).agg(F.sum(measure).alias(alias))
 
 
-def high_watermark(df: DataFrame, col: str, default) -> DataFrame:
-    """``max(col)``, or ``default`` for an empty table, as a one-row frame."""
-    return df.agg(F.coalesce(F.max(col), default).alias(col))
-
-
 def project_fact(df: DataFrame) -> DataFrame:
     """Raw posting rows in the fact's shape: posting time truncated to a date."""
     return df.select(
@@ -149,11 +127,3 @@ def project_fact(df: DataFrame) -> DataFrame:
 def limit_rows(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
     """A sample of ``n`` rows; with an order it is repeatable (top-k)."""
     return (df.orderBy(*order) if order else df).limit(n)
-
-
-def with_month(df: DataFrame, date_col: str, name: str) -> DataFrame:
-    return df.withColumn(name, month_start(date_col))
-
-
-def prefixed(df: DataFrame, prefix: str, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) if c in cols else F.col(c) for c in df.columns])

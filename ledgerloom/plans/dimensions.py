@@ -179,7 +179,7 @@ def load_members(
     if on_change == "overwrite":
         refreshed = refresh_members(existing, batch, natural_key, order, key_name)
         merged = existing.join(refreshed.select(natural_key), natural_key, "left_anti").unionByName(refreshed)
-        merged = merged.unionByName(fresh).checkpoint(eager=True)
+        merged = merged.unionByName(fresh)
         report["updated"] = refreshed.exceptAll(existing).count()
         report["inserted"] = fresh.count()
         wh.write(merged, table, mode="overwrite")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import changed_since, month_start, ntz_lit, window_start_years
+from ledgerloom.functions.expressions import changed_since, month_start, window_start_years
 from ledgerloom.operators.relational import broadcast_if_small, latest_per_key
 from ledgerloom.plans import DEFAULT_AS_OF
 from ledgerloom.plans.dimensions import (
@@ -85,16 +85,26 @@ def build_dimensions(spark: SparkSession, sources: Sources, wh: Warehouse) -> di
     }
 
 
-def read_fact(wh: Warehouse, table: str = FACT_TABLE) -> DataFrame:
-    if not wh.exists(table):
-        return wh.spark.createDataFrame([], FACT)
-    return wh.spark.read.schema(FACT_STORED).parquet(wh.path(table)).select(*FACT_COLUMNS)
+def read_fact(wh: Warehouse, table: str = FACT_TABLE, months: list[dt.date] | None = None) -> DataFrame:
+    """The fact, or only the partitions of the given months."""
+    stored = wh.read(table, FACT_STORED)
+    if months is not None:
+        stored = stored.filter(F.col("transaction_month").isin(months))
+    return stored.select(*FACT_COLUMNS)
+
+
+def facts_with_ids(fact: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fact rows whose transaction id is among ``rows``.
+
+    The ids of a batch of checked size go to the fact, which is then scanned where it lies.
+    """
+    return fact.join(broadcast_if_small(rows.select("transaction_id")), "transaction_id", "left_semi")
 
 
 def append_new_facts(wh: Warehouse, rows: DataFrame, table: str = FACT_TABLE) -> int:
     """Append fact rows whose transaction id the fact does not hold yet."""
-    existing = read_fact(wh, table).select("transaction_id")
-    new = rows.join(existing, "transaction_id", "left_anti")
+    held = facts_with_ids(read_fact(wh, table).select("transaction_id"), rows)
+    new = rows.join(held, "transaction_id", "left_anti")
     return wh.write(with_fact_month(new), table, mode="append", partition_by=["transaction_month"])
 
 
@@ -207,7 +217,7 @@ def replace_facts(wh: Warehouse, facts: DataFrame, table: str = FACT_TABLE) -> d
     """Upsert fact rows by transaction id, rewriting only touched months."""
     current = with_fact_month(read_fact(wh, table))
     batch = with_fact_month(facts).checkpoint(eager=True)
-    replaced = current.join(batch.select("transaction_id"), "transaction_id", "left_semi")
+    replaced = facts_with_ids(current, batch).select("transaction_id", "transaction_month").checkpoint(eager=True)
     touched_rows = batch.select("transaction_month").unionByName(replaced.select("transaction_month"))
     touched = [r[0] for r in touched_rows.distinct().collect()]
     in_touched = current.filter(F.col("transaction_month").isin(touched)) if touched else current.limit(0)
@@ -216,7 +226,3 @@ def replace_facts(wh: Warehouse, facts: DataFrame, table: str = FACT_TABLE) -> d
     n_batch = batch.count()
     wh.replace_partitions(merged, table, "transaction_month", touched)
     return {"inserted": n_batch - n_replaced, "updated": n_replaced}
-
-
-def rows_dated_before(df: DataFrame, col: str, as_of: dt.datetime) -> DataFrame:
-    return df.filter(F.col(col) < ntz_lit(as_of))

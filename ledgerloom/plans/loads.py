@@ -17,7 +17,7 @@ from ledgerloom.plans.marts import (
     HISTORY,
     MONTHLY,
     ORG_BALANCES,
-    build_monthly_mart,
+    load_monthly_mart,
     refresh_organization_balances,
     refresh_transactions_history,
 )
@@ -38,7 +38,7 @@ TABLES = {
     **{t: "core" for t in [*DIMENSION_SOURCES, "dim_transaction_types", FACT_TABLE]},
     **{t: "mart" for t in (ORG_BALANCES, HISTORY, MONTHLY)},
 }
-MONTH_COLUMNS = {FACT_TABLE: "transaction_month", HISTORY: "load_month"}
+MONTH_COLUMNS = {FACT_TABLE: "transaction_month", HISTORY: "load_month", MONTHLY: "transaction_month"}
 
 
 def arrived_at() -> Column:
@@ -86,7 +86,7 @@ def load_warehouse(wh: Warehouse, src: Sources, as_of: dt.datetime, log: LoadLog
     log.run(ORG_BALANCES, "mart", lambda: counts(refresh_organization_balances(
         wh, src.analytic_accounts, named["accounts"], dims["dim_organizations"], as_of)))
     log.run(HISTORY, "mart", lambda: counts(refresh_transactions_history(wh, src.ledger_transactions, named, as_of)))
-    log.run(MONTHLY, "mart", lambda: (wh.write(build_monthly_mart(read_fact(wh), as_of), MONTHLY, mode="overwrite"), 0))
+    log.run(MONTHLY, "mart", lambda: (load_monthly_mart(wh, as_of), 0))
 
 
 def load_payments(wh: Warehouse, table: str, src: Sources, as_of: dt.datetime, log: LoadLog) -> None:

@@ -11,12 +11,17 @@ from ledgerloom.functions.expressions import EPOCH, changed_since, date_lit, mon
 from ledgerloom.operators.relational import broadcast_if_small, sum_by_key
 from ledgerloom.plans import DEFAULT_AS_OF
 from ledgerloom.plans.facts import (
+    FACT_TABLE,
+    REJECTS_TABLE,
     _core,
     classify_postings,
     fact_rows,
+    facts_with_ids,
     full_fact,
     latest_postings,
     read_fact,
+    replace_facts,
+    valid_batch,
 )
 from ledgerloom.schemas import MART_HISTORY, MART_MONTHLY, MART_ORG_BALANCES, MONEY, extended
 from ledgerloom.sources.tables import Sources
@@ -25,6 +30,7 @@ from ledgerloom.storage import Warehouse, bookmark_from
 ORG_BALANCES = "mart_organization_balances"
 HISTORY = "mart_transactions_history"
 MONTHLY = "mart_monthly_transactions"
+TOUCHED_GROUPS = "_control/monthly_groups"
 HISTORY_STORED = extended(MART_HISTORY, ("load_month", MART_HISTORY["load_date"].dataType))
 
 
@@ -85,7 +91,6 @@ def refresh_organization_balances(
     current = wh.read(ORG_BALANCES, MART_ORG_BALANCES)
     updated = current.join(fresh.select("organization_key"), "organization_key", "left_semi").count()
     merged = current.join(fresh.select("organization_key"), "organization_key", "left_anti").unionByName(fresh)
-    merged = merged.checkpoint(eager=True)
     total = wh.write(merged, ORG_BALANCES, mode="overwrite")
     wh.set_bookmark("mart", ORG_BALANCES, as_of)
     return {"updated": updated, "inserted": fresh.count() - updated, "rows": total}
@@ -123,11 +128,7 @@ def refresh_transactions_history(
         date_lit(today).alias("load_date"), date_lit(today).alias("update_date"),
     ).withColumn("load_month", month_start("load_date")).checkpoint(eager=True)
     month = dt.date(today.year, today.month, 1)
-    if wh.exists(HISTORY):
-        in_month = wh.spark.read.schema(HISTORY_STORED).parquet(wh.path(HISTORY)).filter(
-            F.col("load_month") == date_lit(month))
-    else:
-        in_month = wh.spark.createDataFrame([], MART_HISTORY).withColumn("load_month", month_start("load_date"))
+    in_month = wh.read(HISTORY, HISTORY_STORED).filter(F.col("load_month") == date_lit(month))
     keys = ["transaction_id", "load_date"]
     updated = in_month.join(rows.select(*keys), keys, "left_semi").count()
     merged = in_month.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
@@ -138,10 +139,7 @@ def refresh_transactions_history(
 
 
 def read_history(wh: Warehouse) -> DataFrame:
-    if not wh.exists(HISTORY):
-        return wh.spark.createDataFrame([], MART_HISTORY)
-    df = wh.spark.read.schema(HISTORY_STORED).parquet(wh.path(HISTORY))
-    return df.select(*MART_HISTORY.names)
+    return wh.read(HISTORY, HISTORY_STORED).select(*MART_HISTORY.names)
 
 
 def transactions_history_mart(
@@ -165,32 +163,37 @@ def monthly_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def build_monthly_mart(fact: DataFrame, as_of: dt.datetime) -> DataFrame:
-    d = date_lit(as_of.date())
-    return monthly_totals(fact).select("*", d.alias("load_date"), d.alias("update_date"))
+def merge_monthly_mart(mart: DataFrame, fresh: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """New totals with the dates of the mart: a group keeps its first ``load_date``, and
+    its ``update_date`` as long as its totals stay the same."""
+    keys, d = ["analytic_account_key", "transaction_month"], date_lit(as_of.date())
+    before = mart.select(*keys, *[F.col(c).alias(f"_{c}") for c in ("total_amount", "transaction_count", "load_date", "update_date")])
+    same = F.col("total_amount").eqNullSafe(F.col("_total_amount")) & F.col("transaction_count").eqNullSafe(F.col("_transaction_count"))
+    return fresh.join(before, keys, "left").select(
+        *keys, "total_amount", "transaction_count", F.coalesce("_load_date", d).alias("load_date"),
+        F.when(same, F.col("_update_date")).otherwise(d).alias("update_date"),
+    ).select(*MART_MONTHLY.names)
 
 
-def refresh_monthly_mart(
-    mart: DataFrame, fact_after: DataFrame, touched: DataFrame, as_of: dt.datetime
-) -> DataFrame:
+def load_monthly_mart(wh: Warehouse, as_of: dt.datetime) -> int:
+    """Bring the whole monthly mart in line with the fact; stored by month."""
+    merged = merge_monthly_mart(wh.read(MONTHLY, MART_MONTHLY), monthly_totals(read_fact(wh)), as_of)
+    return wh.write(merged, MONTHLY, mode="overwrite", partition_by=["transaction_month"])
+
+
+def refresh_monthly_mart(wh: Warehouse, touched: DataFrame, as_of: dt.datetime) -> None:
     """Recompute only touched (account, month) groups from the fact.
 
-    Touched groups keep their first ``load_date``; new groups take today's;
-    groups left without facts disappear; untouched groups are unchanged.
+    Touched groups keep their first ``load_date`` and take today's ``update_date``; groups
+    left without facts disappear. Only the months of touched groups are read and rewritten.
     """
-    keys = ["analytic_account_key", "transaction_month"]
-    touched = touched.select(*keys).distinct()
-    fact_touched = fact_after.withColumn("transaction_month", month_start("transaction_date")).join(
-        touched, keys, "left_semi").drop("transaction_month")
-    fresh = monthly_totals(fact_touched)
-    before = mart.select(*keys, F.col("load_date").alias("_first_load"))
-    d = date_lit(as_of.date())
-    recomputed = fresh.join(before, keys, "left").select(
-        *keys, "total_amount", "transaction_count",
-        F.coalesce(F.col("_first_load"), d).alias("load_date"), d.alias("update_date"),
-    )
-    kept = mart.join(touched, keys, "left_anti")
-    return kept.unionByName(recomputed).select(*[f.name for f in MART_MONTHLY.fields])
+    keys, d = ["analytic_account_key", "transaction_month"], date_lit(as_of.date())
+    months = [r[0] for r in touched.select("transaction_month").distinct().collect()]
+    mart = wh.read(MONTHLY, MART_MONTHLY).filter(F.col("transaction_month").isin(months))
+    fresh = monthly_totals(read_fact(wh, months=months)).join(touched, keys, "left_semi")
+    recomputed = merge_monthly_mart(mart, fresh, as_of).withColumn("update_date", d)
+    merged = mart.join(touched, keys, "left_anti").unionByName(recomputed)
+    wh.replace_partitions(merged, MONTHLY, "transaction_month", months)
 
 
 def monthly_account_transactions_mart(
@@ -199,8 +202,7 @@ def monthly_account_transactions_mart(
 ) -> DataFrame:
     """Monthly account mart built from the full fact."""
     wh = full_fact(spark, source_root, warehouse)
-    mart = build_monthly_mart(read_fact(wh), as_of)
-    wh.write(mart, MONTHLY, mode="overwrite")
+    load_monthly_mart(wh, as_of)
     return wh.read(MONTHLY, MART_MONTHLY)
 
 
@@ -226,9 +228,8 @@ def reconcile_mart(fact: DataFrame, mart: DataFrame) -> DataFrame:
 def mart_fact_reconciliation(spark: SparkSession, source_root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Reconcile the monthly mart with the fact; fails when they disagree."""
     wh = full_fact(spark, source_root)
-    fact = read_fact(wh)
-    wh.write(build_monthly_mart(fact, as_of), MONTHLY, mode="overwrite")
-    recon = reconcile_mart(fact, wh.read(MONTHLY, MART_MONTHLY))
+    load_monthly_mart(wh, as_of)
+    recon = reconcile_mart(read_fact(wh), wh.read(MONTHLY, MART_MONTHLY))
     wh.write(recon, "checks/mart_fact_reconciliation", mode="overwrite")
     out = wh.read("checks/mart_fact_reconciliation")
     bad = out.filter((F.col("amount_difference") != 0) | (F.col("count_difference") != 0)).count()
@@ -242,23 +243,21 @@ def upsert_facts_and_refresh_monthly(
 ) -> dict[str, int]:
     """Replace-mode fact load, then recompute only the monthly groups it touched.
 
-    Touched groups are the (account, month) of every valid batch row and of
-    every fact row it replaced, captured before the fact is rewritten.
+    Touched groups are the (account, month) of every valid batch row and of every fact
+    row it replaces. They are stored before the fact is rewritten and cleared after the
+    mart is, so the next run also refreshes what a stopped one left undone.
     """
-    from ledgerloom.plans.facts import FACT_TABLE, replace_facts, valid_batch
-
     b = wh.bookmark("core", FACT_TABLE) or EPOCH
     facts, rejects = valid_batch(postings.filter(changed_since(b)), dims)
-    old = read_fact(wh).join(facts.select("transaction_id"), "transaction_id", "left_semi")
-    touched = facts.unionByName(old).select(
-        "analytic_account_key", month_start("transaction_date").alias("transaction_month")).distinct()
-    touched = touched.checkpoint(eager=True)
+    groups = facts.unionByName(facts_with_ids(read_fact(wh), facts)).select(
+        "analytic_account_key", month_start("transaction_date").alias("transaction_month"))
+    left = wh.read(TOUCHED_GROUPS, groups.schema)
+    n_groups = wh.write(groups.unionByName(left).distinct(), TOUCHED_GROUPS, mode="overwrite")
     report = replace_facts(wh, facts)
-    wh.write(rejects, "rejects/fact_transactions", mode="append")
+    wh.write(rejects, REJECTS_TABLE, mode="append")
     wh.set_bookmark("core", FACT_TABLE, as_of)
-    mart = wh.read(MONTHLY, MART_MONTHLY).checkpoint(eager=True)
-    refreshed = refresh_monthly_mart(mart, read_fact(wh), touched, as_of).checkpoint(eager=True)
-    wh.write(refreshed, MONTHLY, mode="overwrite")
+    refresh_monthly_mart(wh, wh.read(TOUCHED_GROUPS), as_of)
     wh.set_bookmark("mart", MONTHLY, as_of)
-    report["groups_touched"] = touched.count()
+    wh.write(groups.limit(0), TOUCHED_GROUPS, mode="overwrite")
+    report["groups_touched"] = n_groups
     return report

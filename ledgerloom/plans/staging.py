@@ -26,11 +26,15 @@ def watermarked_extract(src: DataFrame, bookmark: dt.datetime | None) -> DataFra
 
 
 def stage_incremental(wh: Warehouse, table: str, src: DataFrame, as_of: dt.datetime) -> dict:
-    """Append the table's changed rows not yet staged, then advance its bookmark."""
+    """Append the table's changed rows not yet staged, then advance its bookmark.
+
+    A staged row that equals a changed one passes the same bookmark test, so older
+    staged rows are neither read nor shuffled.
+    """
     b = wh.bookmark("staging", table) or EPOCH
     stg_name = f"stg_{table}"
     staged = wh.read(stg_name, SOURCES[STAGING_SOURCES[table]])
-    new = watermarked_extract(src, b).subtract(staged)
+    new = watermarked_extract(src, b).subtract(watermarked_extract(staged, b))
     n = wh.write(new, stg_name, mode="append")
     wh.set_bookmark("staging", table, as_of)
     return {"table_name": table, "bookmark_used": b, "rows_staged": n, "new_bookmark": as_of}

@@ -26,13 +26,17 @@ VERSIONS_STORED = extended(SOURCES["analytic_accounts"], ("_bucket", T.IntegerTy
 HISTORY_STORED = extended(SCD2_ACCOUNTS, ("_bucket", T.IntegerType()))
 
 
-def _bucket(col: str = ACCOUNT_KEY) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(ACCOUNT_KEY)), F.lit(buckets)).cast("int")
 
 
 def merge_account_versions(wh: Warehouse, batch: DataFrame, buckets: int = BUCKETS) -> int:
-    """Add a batch of account versions and rebuild the touched accounts."""
-    rows = batch.filter(F.col(ACCOUNT_KEY).isNotNull()).withColumn("_bucket", _bucket())
+    """Add a batch of account versions and rebuild the touched accounts.
+
+    A batch rewrites the buckets it touches. A large table needs more of them; their
+    number stays the same for the life of the table.
+    """
+    rows = batch.filter(F.col(ACCOUNT_KEY).isNotNull()).withColumn("_bucket", _bucket(buckets))
     wh.write(rows, VERSIONS, mode="append", partition_by=["_bucket"])
     touched_keys = rows.select(ACCOUNT_KEY).distinct()
     touched_buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
@@ -40,7 +44,7 @@ def merge_account_versions(wh: Warehouse, batch: DataFrame, buckets: int = BUCKE
         return 0
     store = wh.spark.read.schema(VERSIONS_STORED).parquet(wh.path(VERSIONS)).filter(F.col("_bucket").isin(touched_buckets))
     fresh = account_history(store.join(touched_keys, ACCOUNT_KEY, "left_semi").select(
-        *[f.name for f in SOURCES["analytic_accounts"].fields])).withColumn("_bucket", _bucket())
+        *[f.name for f in SOURCES["analytic_accounts"].fields])).withColumn("_bucket", _bucket(buckets))
     if wh.exists(HISTORY):
         current = wh.spark.read.schema(HISTORY_STORED).parquet(wh.path(HISTORY)).filter(
             F.col("_bucket").isin(touched_buckets))
@@ -52,11 +56,11 @@ def merge_account_versions(wh: Warehouse, batch: DataFrame, buckets: int = BUCKE
 
 
 def stream_account_history(spark: SparkSession, arrivals_dir: str, wh: Warehouse, checkpoint: str,
-                           files_per_batch: int | None = None) -> None:
+                           files_per_batch: int | None = None, buckets: int = BUCKETS) -> None:
     stream = arrivals(spark, arrivals_dir, SOURCES["analytic_accounts"], files_per_batch)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        merge_account_versions(wh, df)
+        merge_account_versions(wh, df, buckets)
 
     run_available(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
 

@@ -35,9 +35,9 @@ def latest_loan_versions(loans: DataFrame) -> DataFrame:
     return agg.select("loan_id", *[F.col(f"_v.{c}").alias(c) for c in _COLS if c != "loan_id"]).select(*_COLS)
 
 
-def upsert_current(wh: Warehouse, updated: DataFrame) -> int:
+def upsert_current(wh: Warehouse, updated: DataFrame, buckets: int = BUCKETS) -> int:
     rows = updated.withColumn("is_open", F.coalesce(F.col("status") == F.lit(OPEN_STATUS), F.lit(False)))
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("loan_id"), F.lit(BUCKETS)).cast("int")).checkpoint(eager=True)
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")).checkpoint(eager=True)
     touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
     if not touched:
         return 0
@@ -51,11 +51,11 @@ def upsert_current(wh: Warehouse, updated: DataFrame) -> int:
 
 
 def stream_current_loans(spark: SparkSession, arrivals_dir: str, wh: Warehouse, checkpoint: str,
-                         files_per_batch: int | None = None) -> None:
+                         files_per_batch: int | None = None, buckets: int = BUCKETS) -> None:
     stream = latest_loan_versions(arrivals(spark, arrivals_dir, SOURCES["loans"], files_per_batch))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert_current(wh, df)
+        upsert_current(wh, df, buckets)
 
     run_available(stream.writeStream.outputMode("update").foreachBatch(batch)
                   .option("checkpointLocation", checkpoint))
