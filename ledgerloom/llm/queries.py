@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, jaccard_join, licenses, packing, quality, resharding, suffix_dedup, token_counts
+from ledgerloom.session import new_run_dir
 from ledgerloom.sources.tables import source_path
 
 SHARDS = 16
@@ -34,13 +35,25 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Even out the bytes of 16 shards that documents were dealt to by the hash of their id."""
-    docs = read_table(spark, root, "documents").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = docs.select(
-        "doc_id", (F.octet_length("text") + 1).cast("long").alias("size"), F.crc32("text").alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("old_shard"),
-    )
-    out = resharding.reshard(rows, SHARDS)
+    """Even out the bytes of 16 shards that documents were dealt to by the hash of their id.
+
+    Shards that change are written below the shared folder, with all columns of their
+    documents, and described as their files hold them.
+    """
+    old_shard = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(SHARDS)).cast("int")
+    text = F.coalesce("text", F.lit(""))
+    described = [F.col("doc_id").cast("long"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), old_shard.alias("old_shard")]
+    # Ids may repeat or be null; the place in the source tells rows apart.
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    docs = read_table(spark, root, "documents")
+    layout = resharding.reshard(docs.select(*described, *place).drop("text_crc32"), SHARDS).drop("doc_id", "size")
+    placed = docs.select("*", *place).join(layout, ["_file", "_row"]).drop("_file", "_row")
+    folder = new_run_dir(spark, "shards")
+    changed = resharding.write_changed_shards(placed, folder)
+    out = placed.where(~F.col("shard").isin(changed)).select(*described, "shard", "slot")
+    if changed:
+        stored = spark.read.parquet(folder).select(*described, "shard", "slot")
+        out = stored if len(changed) == SHARDS else stored.unionByName(out)
     return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 

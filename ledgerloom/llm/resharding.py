@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.session import shared_dir
+from ledgerloom.storage import grouped_for_partitioned_write
 
 
 def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], costs: dict[tuple[int, int], int] | None = None) -> dict[tuple[int, int], int]:
@@ -101,11 +102,13 @@ def reshard(rows: DataFrame, capacities: Sequence[int] | int) -> DataFrame:
 def write_changed_shards(docs: DataFrame, folder: str) -> list[int]:
     """Write anew the shards that gain or lose documents, each as ``folder/shard=N``.
 
-    ``docs`` has ``old_shard`` and ``shard`` beside its own columns. Returns the shards
-    written; the files of all others stay valid as they are.
+    ``docs`` has ``old_shard`` and ``shard`` beside its own columns. Several tasks share a
+    large shard and write a file each. Returns the shards written; the files of all others
+    stay valid as they are.
     """
     moved = docs.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("s")).distinct()
     changed = sorted(r[0] for r in moved.collect())
     if changed:
-        docs.where(F.col("shard").isin(changed)).drop("old_shard").repartition("shard").write.partitionBy("shard").parquet(folder)
+        rows = docs.where(F.col("shard").isin(changed)).drop("old_shard")
+        grouped_for_partitioned_write(rows, ["shard"]).write.partitionBy("shard").option("compression", "zstd").parquet(folder)
     return changed

@@ -1,9 +1,13 @@
 """Transfers against trying all splits, and the layout that follows from them."""
 
 import itertools
+import random
+import zlib
+from collections import Counter
 
 import pytest
 
+from ledgerloom.llm.queries import document_shards
 from ledgerloom.llm.resharding import cheapest_transfers, reshard, write_changed_shards
 
 
@@ -45,3 +49,30 @@ def test_layout_is_even_gapless_and_mostly_in_place(spark, tmp_path):
     assert written == [0, 1, 2, 3]
     assert spark.read.parquet(str(tmp_path / "new")).count() == len(rows)
     assert reshard(frame.limit(0), 4).collect() == []
+
+
+def test_changed_shards_are_stored_with_all_columns(spark, tmp_path):
+    r = random.Random(2)
+    rows = [(i, r.randbytes(10 * (i % 50)).hex(), "en") for i in range(800)] + [(5, "again", None), (5, "again", None), (None, "no id", "fr"), (None, None, "de")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    out = document_shards(spark, str(tmp_path))
+    files = out.inputFiles()
+    assert {f.split("/")[-2] for f in files} == {f"shard={k}" for k in range(16)}
+    stored = spark.read.option("basePath", files[0].rsplit("/", 2)[0]).parquet(*files).collect()
+    assert Counter((r["doc_id"], r["text"], r["lang"]) for r in stored) == Counter(rows)
+    size = lambda text: len((text or "").encode()) + 1
+    assert Counter((r["doc_id"], size(r["text"]), zlib.crc32((r["text"] or "").encode()), r["shard"], r["slot"]) for r in stored) == Counter((r["doc_id"], r["size"], r["text_crc32"], r["shard"], r["slot"]) for r in out.collect())
+    for shard in range(16):
+        slots = sorted(r["slot"] for r in stored if r["shard"] == shard)
+        assert slots == list(range(len(slots)))
+
+
+def test_several_tasks_write_a_large_shard(spark, tmp_path):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text", "0 AS old_shard", "1 AS shard").repartition(4)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        write_changed_shards(docs, f"{tmp_path}/new")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list(tmp_path.glob("new/shard=1/*.parquet"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/new").count() == 20_000
