@@ -172,8 +172,9 @@ def _find_blocks(length: int, buckets: int):
         # Repeated blocks are settled: they go on to any bucket, spread by document.
         bucket = ((low >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
         yield _bucket_rows((doc % buckets)[repeated], True, [c[repeated] for c in (doc, variant, start, start + count + length - 1)])
+        # The hash of the bytes goes whole: blocks that agree in it count as equal.
         mine = ~repeated
-        yield _bucket_rows(bucket[mine], False, [c[mine] for c in (low & np.uint64(2**40 - 1), content >> np.uint64(24), doc, variant, start, count)])
+        yield _bucket_rows(bucket[mine], False, [c[mine] for c in (low & np.uint64(2**40 - 1), content, doc, variant, start, count)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

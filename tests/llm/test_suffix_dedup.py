@@ -4,7 +4,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from ledgerloom.llm import suffix_dedup
+from ledgerloom.llm.columns import unpack_all
 from ledgerloom.llm.suffix_dedup import equal_suffixes, removal_digest, remove_repeats
 
 
@@ -79,3 +82,15 @@ def test_suffixes_with_equal_prefixes_are_neighbours():
     assert groups == {frozenset(v) for v in want.values()}
     keys = [text[s : s + 50].tobytes() for s in order]
     assert keys == sorted(keys)
+
+
+def test_blocks_are_equal_only_if_their_whole_hashes_are(monkeypatch):
+    """Two blocks with a common smallest hash, whose other hashes differ in the lowest bit alone."""
+    column = lambda *x: np.array(x, np.int64)
+    found = (np.array([9, 9], np.uint64), np.array([2**63, 2**63 + 1], np.uint64), column(0, 1), column(0, 0), column(1, 1))
+    monkeypatch.setattr(suffix_dedup, "text_blocks", lambda texts, length: found)
+    docs = pa.RecordBatch.from_pydict({"doc": pa.array([1, 2], pa.int64()), "variant": pa.array([0, 0], pa.int32()), "text": ["a" * 50, "b" * 50]})
+    sent = [b for b in suffix_dedup._find_blocks(50, 2)([docs]) if b.num_rows]
+    met = [r for b in suffix_dedup._match_blocks(50, 2)(sent) for r in b.to_pylist()]
+    assert [r for r in met if r["settled"] and len(unpack_all([r["data"]])[0])] == []
+    assert sorted(d for r in met if not r["settled"] for d in unpack_all([r["data"]])[0]) == [1, 2]  # compared byte by byte
