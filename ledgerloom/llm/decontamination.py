@@ -92,28 +92,35 @@ def tiles(in_text: np.ndarray, in_item: np.ndarray) -> list[tuple[int, int, int]
     return out
 
 
+def _leaks(seeds: Seeds, column: pa.Array) -> Iterator[tuple[int, int, int, int, list[tuple[int, int, int]]]]:
+    """Items that texts hold: (text, item, words of the item, words covered, tiles)."""
+    for texts in blocks(column):
+        words = find_words(texts, fold_case=True)
+        at, item, place = seeds.find(window_hashes(words.hashes, TILE))
+        text = np.searchsorted(words.bounds, at, "right") - 1
+        whole = at + TILE <= words.bounds[text + 1]
+        order = np.lexsort((at, item, text))
+        order = order[whole[order]]
+        text, item, at, place = text[order], item[order], at[order], place[order]
+        first = runs(text, item)
+        for a, b in zip(first.tolist(), stops(first, len(text)).tolist(), strict=True):
+            size = len(seeds.words[item[a]])
+            if 100 * covered_words(place[a:b]) < COVERED * size:
+                continue
+            found = tiles(at[a:b] - words.bounds[text[a]], place[a:b])
+            covered = sum(n for *_, n in found)
+            if 100 * covered >= COVERED * size:
+                yield texts.first + int(text[a]), int(item[a]), size, covered, sorted(found)
+
+
 def _tile_documents(seeds: Seeds, ids: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
             docs = batch.column("doc_id")
-            for texts in blocks(batch.column("text")):
-                words = find_words(texts, fold_case=True)
-                at, item, place = seeds.find(window_hashes(words.hashes, TILE))
-                text = np.searchsorted(words.bounds, at, "right") - 1
-                whole = at + TILE <= words.bounds[text + 1]
-                order = np.lexsort((at, item, text))
-                order = order[whole[order]]
-                text, item, at, place = text[order], item[order], at[order], place[order]
-                first = runs(text, item)
-                for a, b in zip(first.tolist(), stops(first, len(text)).tolist(), strict=True):
-                    size = len(seeds.words[item[a]])
-                    if 100 * covered_words(place[a:b]) < COVERED * size:
-                        continue
-                    found = tiles(at[a:b] - words.bounds[text[a]], place[a:b])
-                    covered = sum(n for *_, n in found)
-                    if 100 * covered >= COVERED * size:
-                        out.append((docs[texts.first + int(text[a])].as_py(), ids[item[a]], size, covered, [dict(zip(("text_word", "item_word", "words"), t, strict=True)) for t in sorted(found)]))
+            out = [
+                (docs[text].as_py(), ids[item], size, covered, [dict(zip(("text_word", "item_word", "words"), t, strict=True)) for t in found])
+                for text, item, size, covered, found in _leaks(seeds, batch.column("text"))
+            ]
             if out:
                 types = [pa.int64()] * 4 + [pa.list_(pa.struct([("text_word", pa.int64()), ("item_word", pa.int64()), ("words", pa.int64())]))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], ["doc_id", "item_id", "item_words", "covered_words", "tiles"])
@@ -121,6 +128,26 @@ def _tile_documents(seeds: Seeds, ids: list[int]):
     return run
 
 
+def _without_leaks(seeds: Seeds):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, bool)
+            clean[[text for text, *_ in _leaks(seeds, batch.column("text"))]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run
+
+
+def _seed_blocks(benchmark: DataFrame) -> Iterator[tuple[Seeds, list[int]]]:
+    """The seeds of the benchmark's items and their ids, block by block."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-2 * size // BLOCK_BYTES))
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        yield Seeds([r[1] for r in rows]), [r[0] for r in rows]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs ``doc_id, item_id`` where the document covers the item, with the tiles that show it.
 
@@ -128,19 +155,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``TILE`` words, empty ones and nulls match nothing. Rows that are repeated on either
     side are repeated in the result.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-2 * size // BLOCK_BYTES))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    schema = "doc_id long, item_id long, item_words long, covered_words long, tiles array<struct<text_word:long,item_word:long,words:long>>"
     found = None
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        schema = "doc_id long, item_id long, item_words long, covered_words long, tiles array<struct<text_word:long,item_word:long,words:long>>"
-        leaks = texts.mapInArrow(_tile_documents(Seeds([r[1] for r in rows]), [r[0] for r in rows]), schema)
+    for seeds, ids in _seed_blocks(benchmark):
+        leaks = texts.mapInArrow(_tile_documents(seeds, ids), schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark item, whatever their doc_id."""
+    for seeds, _ in _seed_blocks(benchmark):
+        docs = docs.mapInArrow(_without_leaks(seeds), docs.schema)
+    return docs

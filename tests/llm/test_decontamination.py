@@ -57,5 +57,7 @@ def test_reordered_passages_are_found(spark):
     got = find_leaks(frame, bench).collect()
     assert {(g["doc_id"], g["item_id"]) for g in got} == {(1, 10), (2, 10), (None, 10)}
     assert next([tuple(t) for t in g["tiles"]] for g in got if g["doc_id"] == 2) == [(0, 20, 20), (30, 0, 20)]
-    assert {d["doc_id"] for d in drop_leaks(frame, bench).collect()} == {3, 4, 5, 6, 7, None}
+    again = frame.union(spark.createDataFrame([(1, noise(6), 9), (None, noise(7), 9)], frame.schema))  # ids of leaks, without leaks
+    kept = sorted(((d["doc_id"], d["text"]) for d in drop_leaks(again, bench).collect()), key=str)
+    assert kept == sorted([*docs[2:7], (1, noise(6)), (None, noise(7))], key=str)
     assert find_leaks(frame, bench.limit(0)).collect() == find_leaks(frame.limit(0), bench).collect() == []
