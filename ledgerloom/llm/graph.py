@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.skew import HOT_PART
 from ledgerloom.session import shared_dir
 
 
+def _with_least(links: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """Add ``low`` of their node ``a`` to links; nodes with a thousandth of all links stay in place."""
+    hot = F.broadcast(least.where(F.col("n") * HOT_PART >= total).select("a", "low"))
+    marked = links.join(hot, "a", "left")
+    return marked.where("low is not null").unionByName(marked.where("low is null").drop("low").join(least.where(F.col("n") * HOT_PART < total).drop("n"), "a"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: ``node long, component long``.
 
@@ -18,17 +26,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     shared_dir(links.sparkSession)
     now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    state = None
-    while True:
+    total, state = 2 * now.count(), None
+    while total:
         both = now.union(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"), F.count("*").alias("n"))
+        large = _with_least(both.where("b > a"), least, total).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        # Here every node is tied to smaller ones only, a few for each.
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
         now = small.select("x.a", "x.b").where("a <> b").distinct().checkpoint()
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
+        n, digest = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if (n, digest) == state:
             break
-        state = seen
+        total, state = 2 * n, (n, digest)
     nodes = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(now.select("b", "b").distinct())

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, jaccard_join, licenses, packing, quality, resharding, suffix_dedup, token_counts
+from ledgerloom.llm import decontamination, hyperminhash, jaccard_join, licenses, packing, quality, resharding, suffix_dedup, token_counts
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources.tables import source_path
 
@@ -81,3 +81,8 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License notices in documents."""
     return licenses.find_licenses(read_table(spark, root, "documents"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of each document by word pairs, and the one to keep."""
+    return hyperminhash.near_copies(read_table(spark, root, "documents"))
