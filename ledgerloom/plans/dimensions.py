@@ -23,7 +23,7 @@ from ledgerloom.storage import Warehouse
 ACCOUNT_ORDER = ["updated_at", "balance", "organization_id", "synthetic_account_number"]
 ORGANIZATION_ORDER = ["updated_at", "created_at", "name", "registration_number", "address", "contact_info"]
 LEDGER_ORDER = ["updated_at", "created_at", "description", "account_type"]
-POSTING_ORDER = ["updated_at", "created_at", "amount"]
+POSTING_ORDER = ["updated_at", "created_at", "amount", "analytic_account_number", "transaction_type", "transaction_date"]
 
 AUTO_TYPE_DESCRIPTION = "Auto-added from staging"
 

@@ -184,6 +184,13 @@ def valid_batch(batch_rows: DataFrame, dims: dict[str, DataFrame]) -> tuple[Data
     return fact_rows(classified), reject_rows(classified)
 
 
+def save_rejects(wh: Warehouse, rejects: DataFrame) -> int:
+    """Store the rejects of a batch in place of earlier ones of the same postings."""
+    kept = wh.read(REJECTS_TABLE, rejects.schema).join(rejects.select("transaction_id"), "transaction_id", "left_anti")
+    wh.write(kept.unionByName(rejects), REJECTS_TABLE, mode="overwrite")
+    return rejects.count()
+
+
 def incremental_load(
     wh: Warehouse, postings: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime,
     on_existing: str = "skip",
@@ -199,7 +206,7 @@ def incremental_load(
     b = wh.bookmark("core", FACT_TABLE) or EPOCH
     batch = postings.filter(changed_since(b))
     facts, rejects = valid_batch(batch, dims)
-    report = {"rejected": wh.write(rejects, REJECTS_TABLE, mode="append"), "updated": 0}
+    report = {"rejected": save_rejects(wh, rejects), "updated": 0}
     if on_existing == "skip":
         report["inserted"] = append_new_facts(wh, facts)
     elif on_existing == "append":

@@ -6,10 +6,10 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import ntz_lit
+from ledgerloom.functions.expressions import arrived_at, ntz_lit
 from ledgerloom.plans import DEFAULT_AS_OF
 from ledgerloom.plans.dimensions import save_dimension, save_type_dimension
 from ledgerloom.plans.facts import FACT_TABLE, REJECTS_TABLE, latest_postings, load_facts, read_fact
@@ -32,18 +32,13 @@ LOG_SCHEMA = "load_name string, layer string, rows_inserted long, rows_updated l
 STORAGE_TABLE = "ops/warehouse_storage"
 DIMENSION_SOURCES = {"dim_synthetic_accounts": "synthetic_accounts", "dim_organizations": "organizations",
                      "dim_analytic_accounts": "analytic_accounts"}
-# Layer of each loaded table, and the partition column of those stored by month.
+# Layer of each loaded table, and the partition column of those measured by month.
 TABLES = {
     **{f"stg_{t}": "staging" for t in STAGING_SOURCES},
     **{t: "core" for t in [*DIMENSION_SOURCES, "dim_transaction_types", FACT_TABLE]},
     **{t: "mart" for t in (ORG_BALANCES, HISTORY, MONTHLY)},
 }
-MONTH_COLUMNS = {FACT_TABLE: "transaction_month", HISTORY: "load_month", MONTHLY: "transaction_month"}
-
-
-def arrived_at() -> Column:
-    """When a row reached its source: the later of its stamps, NULL if it has none."""
-    return F.greatest("created_at", "updated_at")
+MONTH_COLUMNS = {FACT_TABLE: "transaction_month", HISTORY: "load_month"}
 
 
 class LoadLog:

@@ -12,7 +12,6 @@ from ledgerloom.operators.relational import broadcast_if_small, sum_by_key
 from ledgerloom.plans import DEFAULT_AS_OF
 from ledgerloom.plans.facts import (
     FACT_TABLE,
-    REJECTS_TABLE,
     _core,
     classify_postings,
     fact_rows,
@@ -21,6 +20,7 @@ from ledgerloom.plans.facts import (
     latest_postings,
     read_fact,
     replace_facts,
+    save_rejects,
     valid_batch,
 )
 from ledgerloom.schemas import MART_HISTORY, MART_MONTHLY, MART_ORG_BALANCES, MONEY, extended
@@ -176,9 +176,21 @@ def merge_monthly_mart(mart: DataFrame, fresh: DataFrame, as_of: dt.datetime) ->
 
 
 def load_monthly_mart(wh: Warehouse, as_of: dt.datetime) -> int:
-    """Bring the whole monthly mart in line with the fact; stored by month."""
-    merged = merge_monthly_mart(wh.read(MONTHLY, MART_MONTHLY), monthly_totals(read_fact(wh)), as_of)
-    return wh.write(merged, MONTHLY, mode="overwrite", partition_by=["transaction_month"])
+    """Bring the monthly mart in line with the fact; returns its rows.
+
+    Only months with a group that differs from the fact's totals are written: all of them
+    on the first load, none when nothing has changed.
+    """
+    fresh = monthly_totals(read_fact(wh))
+    if not wh.exists(MONTHLY):
+        return wh.write(merge_monthly_mart(wh.read(MONTHLY, MART_MONTHLY), fresh, as_of), MONTHLY, mode="overwrite", partition_by=["transaction_month"])
+    mart, fresh = wh.read(MONTHLY, MART_MONTHLY), fresh.checkpoint(eager=True)
+    totals = mart.select(fresh.columns)
+    months = [r[0] for r in fresh.exceptAll(totals).unionByName(totals.exceptAll(fresh)).select("transaction_month").distinct().collect()]
+    if months:
+        touched = F.col("transaction_month").isin(months)
+        wh.replace_partitions(merge_monthly_mart(mart.filter(touched), fresh.filter(touched), as_of), MONTHLY, "transaction_month", months)
+    return fresh.count()
 
 
 def refresh_monthly_mart(wh: Warehouse, touched: DataFrame, as_of: dt.datetime) -> None:
@@ -254,7 +266,7 @@ def upsert_facts_and_refresh_monthly(
     left = wh.read(TOUCHED_GROUPS, groups.schema)
     n_groups = wh.write(groups.unionByName(left).distinct(), TOUCHED_GROUPS, mode="overwrite")
     report = replace_facts(wh, facts)
-    wh.write(rejects, REJECTS_TABLE, mode="append")
+    save_rejects(wh, rejects)
     wh.set_bookmark("core", FACT_TABLE, as_of)
     refresh_monthly_mart(wh, wh.read(TOUCHED_GROUPS), as_of)
     wh.set_bookmark("mart", MONTHLY, as_of)

@@ -56,8 +56,8 @@ LATEST_POSTINGS = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id
       ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST, amount DESC NULLS LAST,
-               analytic_account_number DESC NULLS LAST, transaction_date DESC NULLS LAST,
-               transaction_type DESC NULLS LAST, description DESC NULLS LAST) rn
+               analytic_account_number DESC NULLS LAST, transaction_type DESC NULLS LAST,
+               transaction_date DESC NULLS LAST, description DESC NULLS LAST) rn
   FROM ledger_transactions) WHERE rn = 1
 """
 
@@ -209,8 +209,8 @@ CLEANSE_TRANSACTIONS = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id
       ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST, amount DESC NULLS LAST,
-               analytic_account_number DESC NULLS LAST, transaction_date DESC NULLS LAST,
-               transaction_type DESC NULLS LAST, description DESC NULLS LAST) rn
+               analytic_account_number DESC NULLS LAST, transaction_type DESC NULLS LAST,
+               transaction_date DESC NULLS LAST, description DESC NULLS LAST) rn
   FROM ledger_transactions),
 c AS (
   SELECT *, CASE WHEN rn > 1 THEN 'superseded'
@@ -519,3 +519,67 @@ SELECT layer, table_name, coalesce(z.f, 0) AS files, coalesce(z.r, 0) AS rows, c
        coalesce(z.b, 0) - coalesce(a.b, 0) AS bytes_growth, CAST(coalesce(z.x, 0) AS BIGINT) AS excess_files
 FROM a FULL JOIN z USING (layer, table_name)
 """
+
+# Order of posting versions, newest first, shared by the statements about earlier loads.
+NEWEST_FIRST = """r.updated_at DESC NULLS LAST, r.created_at DESC NULLS LAST, r.amount DESC NULLS LAST,
+    r.analytic_account_number DESC NULLS LAST, r.transaction_type DESC NULLS LAST, r.transaction_date DESC NULLS LAST"""
+
+# The 25 monthly loads from 2024 to 2026, and each posting's latest version as each of them knew it.
+MONTHLY_LOADS = "SELECT i, TIMESTAMP '2024-01-01' + to_months(CAST(i AS INTEGER)) AS d FROM range(25) t(i)"
+KNOWN_FACT = """
+SELECT k.d, k.transaction_id, a.analytic_account_key, CAST(k.transaction_date AS DATE) AS transaction_date, k.amount
+FROM (SELECT l.d, r.*, row_number() OVER (PARTITION BY l.d, r.transaction_id ORDER BY {order}) AS rn
+      FROM ({loads}) l JOIN ledger_transactions r ON greatest(r.created_at, r.updated_at) <= l.d) k
+JOIN ({accounts}) a ON k.analytic_account_number = a.analytic_account_number
+WHERE k.rn = 1 AND k.transaction_type IS NOT NULL AND k.transaction_date IS NOT NULL
+"""
+
+LATE_CHANGE_IMPACT = f"""
+WITH RECURSIVE l AS ({MONTHLY_LOADS}),
+spans AS (SELECT s.m, l.d FROM l JOIN (SELECT d AS m FROM l UNION ALL SELECT TIMESTAMP '1970-01-01') s ON s.m < l.d),
+newest AS (
+  SELECT s.m, s.d, r.*, row_number() OVER (PARTITION BY s.m, s.d, r.transaction_id ORDER BY {NEWEST_FIRST}) AS rn
+  FROM spans s JOIN ledger_transactions r ON greatest(r.created_at, r.updated_at) BETWEEN s.m AND s.d),
+final AS (SELECT transaction_id, amount, greatest(created_at, updated_at) AS arrived FROM ({LATEST_POSTINGS})),
+stamped AS (
+  SELECT n.m, n.d, count(*) AS n, count(*) FILTER (f.arrived > n.d) AS later, sum(f.amount - n.amount) FILTER (f.arrived > n.d) AS diff
+  FROM newest n JOIN final f USING (transaction_id) JOIN ({ACCOUNT_DIMENSION}) a ON n.analytic_account_number = a.analytic_account_number
+  WHERE n.rn = 1 AND n.transaction_type IS NOT NULL AND n.transaction_date IS NOT NULL GROUP BY n.m, n.d),
+walk AS (
+  SELECT CAST(0 AS BIGINT) AS i, TIMESTAMP '1970-01-01' AS m
+  UNION ALL
+  SELECT w.i + 1, CASE WHEN s.n > 0 THEN l.d ELSE w.m END
+  FROM walk w JOIN l ON l.i = w.i LEFT JOIN stamped s ON s.m = w.m AND s.d = l.d WHERE w.i < 24)
+SELECT CAST(l.d AS DATE) AS load_date, coalesce(s.n, 0) AS stamped_postings, coalesce(s.later, 0) AS changed_later,
+       CAST(coalesce(s.diff, 0) AS DECIMAL(25,2)) AS amount_difference
+FROM walk w JOIN l ON l.i = w.i LEFT JOIN stamped s ON s.m = w.m AND s.d = l.d
+"""
+
+MONTHLY_MART_CHANGE_FEED = f"""
+WITH totals AS (
+  SELECT d, analytic_account_key, CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month, sum(amount) AS amount, count(*) AS n
+  FROM ({KNOWN_FACT.format(order=NEWEST_FIRST, loads=MONTHLY_LOADS, accounts=ACCOUNT_DIMENSION)}) GROUP BY ALL),
+signed AS (
+  SELECT d, analytic_account_key, transaction_month, amount, n FROM totals
+  UNION ALL
+  SELECT d + INTERVAL 1 MONTH, analytic_account_key, transaction_month, -amount, -n FROM totals WHERE d < TIMESTAMP '2026-01-01')
+SELECT CAST(d AS DATE) AS load_date, analytic_account_key, transaction_month, CAST(sum(amount) AS DECIMAL(25,2)) AS amount_change,
+       CAST(sum(n) AS BIGINT) AS count_change
+FROM signed GROUP BY ALL HAVING sum(amount) <> 0 OR sum(n) <> 0
+"""
+
+MONTH_CLOSES = "SELECT TIMESTAMP '2022-02-01' + to_months(CAST(i AS INTEGER)) AS d FROM range(36) t(i)"
+RESTATED_MONTH_END_BALANCES = f"""
+WITH then_known AS (
+  SELECT * FROM ({KNOWN_FACT.format(order=NEWEST_FIRST, loads=MONTH_CLOSES, accounts=ACCOUNT_DIMENSION)}) WHERE transaction_date < d),
+now_known AS (SELECT c.d, f.* FROM ({MONTH_CLOSES}) c JOIN ({FULL_FACT}) f ON f.transaction_date < c.d),
+sides AS (
+  SELECT d, analytic_account_key, amount AS reported, 0 AS restated, 0 AS late FROM then_known
+  UNION ALL
+  SELECT n.d, n.analytic_account_key, 0, n.amount, CASE WHEN t.transaction_id IS NULL THEN n.amount ELSE 0 END
+  FROM now_known n LEFT JOIN then_known t ON t.d = n.d AND t.transaction_id = n.transaction_id AND t.analytic_account_key = n.analytic_account_key)
+SELECT CAST(d AS DATE) AS close_date, analytic_account_key, CAST(sum(reported) AS DECIMAL(25,2)) AS reported_balance,
+       CAST(sum(restated) AS DECIMAL(25,2)) AS restated_balance, CAST(sum(late) AS DECIMAL(25,2)) AS late_amount,
+       CAST(sum(restated) - sum(reported) - sum(late) AS DECIMAL(25,2)) AS corrected_amount
+FROM sides GROUP BY d, analytic_account_key HAVING sum(reported) <> sum(restated)
+"""

@@ -87,7 +87,7 @@ def column_statistics(spark: SparkSession, source_root: str) -> DataFrame:
     return wh.read("stats/ledger_transactions")
 
 
-def approx_column_statistics(spark: SparkSession, source_root: str, rsd: float = 0.02) -> DataFrame:
+def approx_column_statistics(spark: SparkSession, source_root: str, rsd: float = 0.01) -> DataFrame:
     """Column profile with estimated distinct counts (HyperLogLog++, standard error ``rsd``)."""
     return _statistics(spark, source_root, rsd)
 
@@ -249,21 +249,32 @@ def cleanse_transactions(spark: SparkSession, source_root: str) -> DataFrame:
         wh.read("quarantine/transactions"))
 
 
+def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and total size of the data files of a stored table, from the listing of its folder."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(context._jsc.hadoopConfiguration()).listFiles(folder, True)
+    files = size = 0
+    while found.hasNext():
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            files, size = files + 1, size + file.getLen()
+    return files, size
+
+
 def storage_profile(spark: SparkSession, source_root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                     warehouse: Warehouse | None = None) -> DataFrame:
     """Files, rows and bytes per source table and in total, appended to a history."""
     from ledgerloom.schemas import SOURCES
 
     src = Sources(spark, source_root)
-    per_file = None
+    counted, listed = None, []
     for name in SOURCES:
-        part = src.table(name).select(
-            F.lit(name).alias("table_name"), F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("size"))
-        per_file = part if per_file is None else per_file.unionByName(part)
-    files = per_file.groupBy("table_name", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("bytes"))
-    tables = files.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+        part = src.table(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+        counted = part if counted is None else counted.unionByName(part)
+        listed.append((name, *data_files(spark, src.path(name))))
+    # A table without rows has files too, which no scan of its rows would show.
+    tables = spark.createDataFrame(listed, "table_name string, files long, bytes long").join(counted, "table_name")
     total = tables.agg(F.lit(None).cast("string").alias("table_name"), F.sum("files").alias("files"),
                        F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
     snap = tables.unionByName(total).select(

@@ -40,9 +40,7 @@ def handle_deliveries(wh: Warehouse, lines: DataFrame) -> dict[str, int]:
     firsts = firsts.join(_handled_names(wh), "file_name", "left_anti")
     first_lines = lines.join(firsts, DELIVERY, "left_semi").checkpoint(eager=True)
     parsed = parse_lines(first_lines)
-    verdicts = judge_deliveries(parsed)
-    # A delivery with no data lines is still a (good, empty) delivery.
-    verdicts = firsts.join(verdicts, DELIVERY, "left").checkpoint(eager=True)
+    verdicts = judge_deliveries(first_lines, parsed).checkpoint(eager=True)
     good = verdicts.filter(F.col("first_bad_line").isNull()).select(*DELIVERY)
     bad = verdicts.filter(F.col("first_bad_line").isNotNull()).select(*DELIVERY)
     rows = parsed.join(good, DELIVERY, "left_semi").select("file_name", "id", "value")

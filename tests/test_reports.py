@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import layout, loads, payments, quality, reports
+from ledgerloom.plans import landing, layout, loads, payments, quality, reports
 from ledgerloom.schemas import LOGS, SCD2_ACCOUNTS, SOURCES
 from ledgerloom.sources.files import csv_export, csv_load
 from ledgerloom.sources.tables import Sources
@@ -102,4 +102,36 @@ def test_log_and_stored_size_agree(spark, odd):
         by = {level: sum(r[c] for r in size if r["level"] == level) for level in ("table", "layer", "total")}
         assert by["table"] == by["layer"] == by["total"] > 0
         months = sum(r[c] for r in size if r["level"] == "partition")
-        assert months == sum(r[c] for r in size if r["level"] == "table" and r["table_name"] in loads.MONTH_COLUMNS)
+        assert months == sum(r[c] for r in size if r["level"] == "table" and r["table_name"] in ("fact_transactions", "mart_transactions_history"))
+
+
+def test_months_are_reported_for_two_tables_only(spark, odd):
+    wh = Warehouse(spark, label="test")
+    loads.load_warehouse(wh, Sources(spark, odd), T(2025, 1, 1), loads.LoadLog(wh))
+    months = loads.stored_size(wh).filter("level = 'partition'").select("table_name").distinct().collect()
+    assert {r[0] for r in months} == {"fact_transactions", "mart_transactions_history"}
+
+
+def test_empty_table_has_a_storage_row(spark, tmp_path):
+    for name, schema in SOURCES.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    size = {r["table_name"]: (r["files"] > 0, r["rows"], r["bytes"] > 0) for r in quality.storage_profile(spark, str(tmp_path)).collect()}
+    assert size == {name: (True, 0, True) for name in [*SOURCES, None]}
+
+
+def test_every_delivery_is_reported(spark, tmp_path):
+    at = T(2024, 1, 1)
+    lines = [("a", 1, "id,value", at), ("b", 1, "id,value", at), ("b", 2, "1,x", at), ("c", 2, "1;x", at), ("c", 3, "2,y", at)]
+    spark.createDataFrame(lines, SOURCES["landing_lines"]).write.parquet(str(tmp_path / "landing_lines.parquet"))
+    wh = Warehouse(spark, label="test")
+    landing.csv_landing_load(spark, str(tmp_path), wh)
+    report = wh.read("ops/landing_load_report").collect()
+    assert sorted((r["file_name"], r["rows_loaded"]) for r in report) == [("a", 0), ("b", 1), ("c", 0)]
+
+
+def test_estimated_distinct_counts_are_close(spark, small):
+    exact = {r["column_name"]: r for r in quality.column_statistics(spark, small).collect()}
+    for r in quality.approx_column_statistics(spark, small).collect():
+        same = exact[r["column_name"]]
+        assert abs(r["distinct_estimate"] - same["distinct_count"]) <= 0.05 * same["distinct_count"]
+        assert (r["row_count"], r["null_count"], r["min_value"], r["max_value"]) == (same["row_count"], same["null_count"], same["min_value"], same["max_value"])
