@@ -583,3 +583,34 @@ SELECT CAST(d AS DATE) AS close_date, analytic_account_key, CAST(sum(reported) A
        CAST(sum(restated) - sum(reported) - sum(late) AS DECIMAL(25,2)) AS corrected_amount
 FROM sides GROUP BY d, analytic_account_key HAVING sum(reported) <> sum(restated)
 """
+
+# One source of the staging cycles: ``{table}`` staged from ``{source}``.
+_STAGED_SOURCE = """
+SELECT '{table}' AS table_name, l.d AS as_of,
+       (SELECT count(*) FROM {source} r WHERE greatest(created_at, updated_at) BETWEEN l.b AND l.d) AS rows_extracted,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {source}) r WHERE greatest(created_at, updated_at) <= l.d
+          AND (greatest(created_at, updated_at) > l.b OR l.i = 0 AND greatest(created_at, updated_at) = l.b)) AS rows_staged
+FROM (SELECT i, d, lag(d, 1, TIMESTAMP '1970-01-01') OVER (ORDER BY i) AS b FROM ({loads})) l
+"""
+STAGING_RECONCILIATION = "SELECT *, rows_extracted - rows_staged AS rows_skipped FROM (" + " UNION ALL ".join(
+    _STAGED_SOURCE.format(table=t, source=s, loads=MONTHLY_LOADS)
+    for t, s in [("transactions", "ledger_transactions"), ("analytic_accounts", "analytic_accounts"), ("organizations", "organizations"), ("synthetic_accounts", "synthetic_accounts")]
+) + ")"
+
+FACT_LOAD_WITH_RETRIES = f"""
+WITH account AS (
+  SELECT analytic_account_number, min(greatest(created_at, updated_at)) AS known_at FROM analytic_accounts
+  WHERE analytic_account_number IS NOT NULL GROUP BY 1),
+judged AS (
+  SELECT k.*, CASE WHEN a.known_at IS NULL OR a.known_at > k.d THEN 'unknown_account' WHEN k.transaction_type IS NULL THEN 'unknown_type'
+                   WHEN k.transaction_date IS NULL THEN 'missing_date' END AS reason
+  FROM (SELECT l.d, r.*, row_number() OVER (PARTITION BY l.d, r.transaction_id ORDER BY {NEWEST_FIRST}) AS rn
+        FROM ({MONTHLY_LOADS}) l JOIN ledger_transactions r ON greatest(r.created_at, r.updated_at) <= l.d) k
+  LEFT JOIN account a USING (analytic_account_number) WHERE k.rn = 1),
+steps AS (
+  SELECT *, min(d) OVER t AS seen, min(d) FILTER (reason IS NULL) OVER t AS loaded, arg_min(coalesce(reason, ''), d) OVER t AS first
+  FROM judged WINDOW t AS (PARTITION BY transaction_id))
+SELECT transaction_id, CAST(seen AS DATE) AS first_seen, CAST(loaded AS DATE) AS loaded_at, nullif(first, '') AS first_reason,
+       analytic_account_number, CAST(transaction_date AS DATE) AS transaction_date, amount
+FROM steps WHERE d = coalesce(loaded, TIMESTAMP '2026-01-01')
+"""
