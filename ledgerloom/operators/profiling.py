@@ -84,6 +84,22 @@ def skew_profile(df: DataFrame, key: str, n: int) -> DataFrame:
     )
 
 
+def hot_values(df: DataFrame, table: str, columns: Sequence[str], share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Values that hold at least ``share`` of all rows in any of the columns, in one pass.
+
+    A frequent-items sketch keeps ``tracked`` values a column instead of a group for each. Its
+    counts are off by less than 4 / ``tracked`` of the rows, so values are listed from a tenth
+    below the share on: none above the share is missed. NULL is not a value.
+    """
+    most = int(1.25 / share)
+    found = df.agg(F.count(F.lit(1)).alias("table_rows"), *[
+        F.expr(f"approx_top_k(CAST({c} AS STRING), {most}, {tracked}) FILTER (WHERE {c} IS NOT NULL)").alias(c) for c in columns])
+    lists = F.explode(F.array(*[F.struct(F.lit(f"{table}.{c}").alias("column_name"), F.transform(
+        c, lambda x: F.struct(x["item"].alias("key_value"), x["count"].alias("row_count"))).alias("values")) for c in columns]))
+    values = found.select("table_rows", lists.alias("l")).select("l.column_name", "table_rows", F.inline("l.values"))
+    return values.filter(F.col("row_count") >= 0.9 * share * F.col("table_rows")).select("column_name", "key_value", "row_count", "table_rows")
+
+
 def duplicate_profile(df: DataFrame, table: str, key: str) -> DataFrame:
     """Exact repeats, NULL keys and multi-version keys of one table."""
     whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))

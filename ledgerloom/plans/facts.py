@@ -28,6 +28,7 @@ FACT_COLUMNS = [f.name for f in FACT.fields]
 FACT_STORED = extended(FACT, ("transaction_month", FACT["transaction_date"].dataType))
 FACT_TABLE = "fact_transactions"
 REJECTS_TABLE = "rejects/fact_transactions"
+PURGED_TABLE = "archive/purged_transactions"
 
 
 def latest_postings(postings: DataFrame) -> DataFrame:
@@ -101,10 +102,15 @@ def facts_with_ids(fact: DataFrame, rows: DataFrame) -> DataFrame:
     return fact.join(broadcast_if_small(rows.select("transaction_id")), "transaction_id", "left_semi")
 
 
+def not_purged(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Fact rows without those of postings that were purged, which must not come back."""
+    return rows.join(wh.read(PURGED_TABLE).select("transaction_id"), "transaction_id", "left_anti") if wh.exists(PURGED_TABLE) else rows
+
+
 def append_new_facts(wh: Warehouse, rows: DataFrame, table: str = FACT_TABLE) -> int:
     """Append fact rows whose transaction id the fact does not hold yet."""
     held = facts_with_ids(read_fact(wh, table).select("transaction_id"), rows)
-    new = rows.join(held, "transaction_id", "left_anti")
+    new = not_purged(wh, rows).join(held, "transaction_id", "left_anti")
     return wh.write(with_fact_month(new), table, mode="append", partition_by=["transaction_month"])
 
 
@@ -223,7 +229,7 @@ def incremental_load(
 def replace_facts(wh: Warehouse, facts: DataFrame, table: str = FACT_TABLE) -> dict[str, int]:
     """Upsert fact rows by transaction id, rewriting only touched months."""
     current = with_fact_month(read_fact(wh, table))
-    batch = with_fact_month(facts).checkpoint(eager=True)
+    batch = with_fact_month(not_purged(wh, facts)).checkpoint(eager=True)
     replaced = facts_with_ids(current, batch).select("transaction_id", "transaction_month").checkpoint(eager=True)
     touched_rows = batch.select("transaction_month").unionByName(replaced.select("transaction_month"))
     touched = [r[0] for r in touched_rows.distinct().collect()]

@@ -614,3 +614,51 @@ SELECT transaction_id, CAST(seen AS DATE) AS first_seen, CAST(loaded AS DATE) AS
        analytic_account_number, CAST(transaction_date AS DATE) AS transaction_date, amount
 FROM steps WHERE d = coalesce(loaded, TIMESTAMP '2026-01-01')
 """
+
+# Balances of the ledger by owner, by ledger account and in total.
+MONTHLY_TRIAL_BALANCE = f"""
+WITH p AS (SELECT a.synthetic_account_number AS code, a.organization_id AS owner, CAST(date_trunc('month', f.transaction_date) AS DATE) AS m, f.amount
+           FROM ({FULL_FACT}) f JOIN ({ACCOUNT_DIMENSION}) a USING (analytic_account_key)),
+lines AS (SELECT 'organization' AS level, code, owner, m, amount FROM p UNION ALL
+          SELECT 'ledger_account', code, NULL, m, amount FROM p UNION ALL SELECT 'total', NULL, NULL, m, amount FROM p),
+months AS (SELECT level, code, owner, unnest(generate_series(first, (SELECT max(m) FROM p), INTERVAL 1 MONTH)) AS m
+           FROM (SELECT level, code, owner, min(m) AS first FROM lines GROUP BY 1, 2, 3))
+SELECT g.level, g.code AS synthetic_account_number, g.owner AS organization_id, CAST(g.m AS DATE) AS period_month,
+       CAST(coalesce(sum(amount) FILTER (l.m < g.m), 0) AS DECIMAL(25,2)) AS opening_balance,
+       CAST(coalesce(sum(amount) FILTER (l.m = g.m AND amount > 0), 0) AS DECIMAL(25,2)) AS inflow,
+       CAST(coalesce(-sum(amount) FILTER (l.m = g.m AND amount < 0), 0) AS DECIMAL(25,2)) AS outflow,
+       CAST(coalesce(sum(amount) FILTER (l.m <= g.m), 0) AS DECIMAL(25,2)) AS closing_balance
+FROM months g JOIN lines l ON l.level = g.level AND l.code IS NOT DISTINCT FROM g.code AND l.owner IS NOT DISTINCT FROM g.owner
+GROUP BY g.level, g.code, g.owner, g.m
+"""
+
+PURGE_DELETED_POSTINGS = f"""
+SELECT analytic_account_key, CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month,
+       count(*) FILTER (gone) AS purged_count, CAST(sum(amount) FILTER (gone) AS DECIMAL(25,2)) AS purged_amount,
+       count(*) FILTER (NOT gone) AS transaction_count, CAST(coalesce(sum(amount) FILTER (NOT gone), 0) AS DECIMAL(25,2)) AS total_amount
+FROM (SELECT *, transaction_id IN (SELECT transaction_id FROM ledger_deletions) AS gone FROM ({FULL_FACT})) GROUP BY 1, 2 HAVING bool_or(gone)
+"""
+
+_LOAN = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY loan_id
+  ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST, status DESC NULLS LAST, {ties}) AS rn FROM loans WHERE loan_id IS NOT NULL) WHERE rn = 1
+"""
+LOAN_VINTAGE_REPAYMENT = f"""
+WITH l AS (SELECT loan_id, product_id, amount, CAST(date_trunc('month', start_date) AS DATE) AS s
+           FROM ({_LOAN.format(ties="amount DESC NULLS LAST, start_date DESC NULLS LAST, product_id DESC NULLS LAST")}) WHERE start_date IS NOT NULL),
+v AS (SELECT product_id, s, count(*) AS loans, coalesce(sum(amount), 0) AS principal FROM l GROUP BY ALL),
+g AS (SELECT *, unnest(range(CAST(date_diff('month', s, DATE '2024-12-01') + 1 AS BIGINT))) AS age FROM v WHERE s <= DATE '2024-12-01')
+SELECT product_id, s AS start_month, CAST(age AS INTEGER) AS months_on_book, loans, principal, paid AS paid_amount,
+       CASE WHEN principal <> 0 THEN CAST(paid AS DOUBLE) / CAST(principal AS DOUBLE) END AS paid_share
+FROM (SELECT g.*, coalesce((SELECT sum(p.amount) FROM payments p JOIN l USING (loan_id)
+        WHERE l.product_id IS NOT DISTINCT FROM g.product_id AND l.s = g.s AND p.payment_date < g.s + to_months(CAST(g.age AS INTEGER) + 1)), 0) AS paid FROM g)
+"""
+
+BORROWER_PAYMENT_STATEMENT = f"""
+WITH l AS (SELECT loan_id, customer_id FROM ({_LOAN.format(ties="customer_id DESC NULLS LAST")}) WHERE customer_id IS NOT NULL),
+top AS (SELECT customer_id FROM payments JOIN l USING (loan_id) GROUP BY 1 ORDER BY count(*) DESC, customer_id LIMIT 20),
+p AS (SELECT p.*, l.customer_id, coalesce(sum(p.amount) OVER (PARTITION BY p.loan_id ORDER BY p.payment_date, p.payment_id), 0) AS paid_total
+      FROM payments p JOIN l USING (loan_id) WHERE payment_date IS NOT NULL)
+SELECT payment_id, customer_id, loan_id, payment_date, amount, paid_total FROM p
+WHERE payment_date BETWEEN DATE '2024-10-01' AND DATE '2024-12-31' AND customer_id IN (SELECT customer_id FROM top)
+"""

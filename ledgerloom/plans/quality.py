@@ -146,6 +146,22 @@ def key_skew_profile(spark: SparkSession, source_root: str, key: str = "analytic
     return profiling.skew_profile(Sources(spark, source_root).ledger_transactions, key, n)
 
 
+JOIN_COLUMNS = {
+    "ledger_transactions": ["analytic_account_number", "transaction_type"],
+    "analytic_accounts": ["organization_id", "synthetic_account_number"],
+    "payments": ["loan_id"],
+}
+
+
+def hot_join_keys(spark: SparkSession, source_root: str, share: float = 0.01) -> DataFrame:
+    """Values that dominate the join columns of the sources, to treat before large joins."""
+    src, out = Sources(spark, source_root), None
+    for table, columns in JOIN_COLUMNS.items():
+        part = profiling.hot_values(src.table(table), table, columns, share)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def top_accounts_by_postings(spark: SparkSession, source_root: str, k: int = 20) -> DataFrame:
     """The busiest account numbers by distinct transactions, with their share."""
     lt = Sources(spark, source_root).ledger_transactions

@@ -53,6 +53,42 @@ def account_turnover(spark: SparkSession, source_root: str) -> DataFrame:
     return _save(wh, balances.turnover(fact), "account_turnover")
 
 
+def trial_balance(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Opening balance, inflow, outflow and closing balance of the ledger by month.
+
+    Lines of owners add up to those of their ledger account, and these to the total. Postings
+    are summed by owner and month first; only those sums are rolled up and run through.
+    """
+    named = broadcast_if_small(accounts.select("analytic_account_key", "synthetic_account_number", "organization_id"))
+    flow = lambda sign: F.coalesce(F.sum(F.when(F.col("amount") * sign > 0, F.col("amount") * sign)), F.lit(0)).cast(WIDE_MONEY)
+    line, month = ["level", "synthetic_account_number", "organization_id"], month_start("transaction_date").alias("period_month")
+    by_owner = fact.join(named, "analytic_account_key", "left").groupBy("synthetic_account_number", "organization_id", month).agg(
+        flow(1).alias("inflow"), flow(-1).alias("outflow"))
+    code, owner = F.col("synthetic_account_number"), F.col("organization_id")
+    no_code, no_owner = F.lit(None).cast("string"), F.lit(None).cast("long")
+    levels = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("level"), c.alias("synthetic_account_number"), o.alias("organization_id"))
+        for name, c, o in (("organization", code, owner), ("ledger_account", code, no_owner), ("total", no_code, no_owner))]))
+    sums = [F.sum(c).cast(WIDE_MONEY).alias(c) for c in ("inflow", "outflow")]
+    lines = by_owner.select(levels.alias("l"), "period_month", "inflow", "outflow").groupBy("l.level", "l.synthetic_account_number", "l.organization_id", "period_month").agg(*sums)
+    last = fact.agg(F.max(month)).first()[0] or dt.date(1970, 1, 1)
+    w = Window.partitionBy(*line).orderBy("period_month")
+    closing = F.sum(F.col("inflow") - F.col("outflow")).over(w).cast(WIDE_MONEY)
+    stop = F.lead("period_month", 1, last + dt.timedelta(days=1)).over(w)
+    held = lines.select(*line, "period_month", "inflow", "outflow", closing.alias("closing_balance"), F.date_sub(stop, 1).alias("_until"))
+    # Months without postings carry the balance on.
+    months = held.withColumn("_month", F.explode(F.sequence("period_month", "_until", F.expr("INTERVAL 1 MONTH"))))
+    moved = F.col("_month") == F.col("period_month")
+    inflow, outflow = (F.when(moved, F.col(c)).otherwise(0).cast(WIDE_MONEY) for c in ("inflow", "outflow"))
+    return months.select(*line, F.col("_month").alias("period_month"), (F.col("closing_balance") - inflow + outflow).cast(WIDE_MONEY).alias("opening_balance"),
+                         inflow.alias("inflow"), outflow.alias("outflow"), "closing_balance")
+
+
+def monthly_trial_balance(spark: SparkSession, source_root: str) -> DataFrame:
+    wh, fact, dims = _fact_and_dims(spark, source_root)
+    return _save(wh, trial_balance(fact, dims["accounts"]), "monthly_trial_balance")
+
+
 def _with_owner(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     acc = broadcast_if_small(dims["accounts"].select("analytic_account_key", "organization_id"))
     org = broadcast_if_small(dims["organizations"].select("organization_id", "organization_key"))

@@ -36,7 +36,8 @@ PENDING_STORED = extended(WAITING, ("pending_at", _DATE))
 
 def known_accounts(accounts: DataFrame) -> DataFrame:
     """Account numbers with the instant at which the first row of each arrived."""
-    return accounts.filter("analytic_account_number is not null").groupBy("analytic_account_number").agg(F.min(arrived_at()).alias("known_at"))
+    known = accounts.filter("analytic_account_number is not null").groupBy("analytic_account_number").agg(F.min(arrived_at()).alias("known_at"))
+    return broadcast_if_small(known.checkpoint(eager=True))
 
 
 def load_with_retries(wh: Warehouse, postings: DataFrame, accounts: DataFrame, as_of: dt.datetime) -> dict[str, int]:
@@ -60,7 +61,7 @@ def load_with_retries(wh: Warehouse, postings: DataFrame, accounts: DataFrame, a
     # What a posting was first rejected for stays with it, whichever row is its latest.
     first = arrived.filter("first_seen is not null").select("transaction_id", F.col("first_seen").alias("_seen"), F.col("first_reason").alias("_reason"))
     latest = latest_per_key(arrived.drop("first_seen", "first_reason"), ["transaction_id"], POSTING_ORDER).join(first, "transaction_id", "left")
-    members = broadcast_if_small(accounts.filter(F.col("known_at") <= ntz_lit(as_of)))
+    members = accounts.filter(F.col("known_at") <= ntz_lit(as_of))
     reason = F.when(F.col("known_at").isNull(), "unknown_account").when(F.col("transaction_type").isNull(), "unknown_type").when(F.col("transaction_date").isNull(), "missing_date")
     judged = latest.join(members, "analytic_account_number", "left").select(
         *[f.name for f in _ROW], F.coalesce("_seen", date_lit(as_of)).alias("first_seen"),
@@ -76,7 +77,7 @@ def load_with_retries(wh: Warehouse, postings: DataFrame, accounts: DataFrame, a
 def fact_load_with_retries(spark: SparkSession, source_root: str, loads: Sequence[dt.datetime] = LOADS) -> DataFrame:
     """Monthly loads from an empty fact: when each posting was seen, why it waited, and when it was loaded."""
     src, wh = Sources(spark, source_root), Warehouse(spark, label="fact_retries")
-    accounts = known_accounts(src.analytic_accounts).checkpoint(eager=True)
+    accounts = known_accounts(src.analytic_accounts)
     report = [(as_of, *load_with_retries(wh, src.ledger_transactions, accounts, as_of).values()) for as_of in loads]
     wh.write(spark.createDataFrame(report, "as_of timestamp_ntz, rows_loaded long, rows_pending long"), REPORT, mode="append")
     return postings_by_load(wh, loads[-1])

@@ -53,10 +53,10 @@ def first_window_bounds(spark: SparkSession, source_root: str, years: int = 2) -
     )
 
 
-def current_loans(loans: DataFrame) -> DataFrame:
-    """Latest version of every loan, with an exact open flag."""
+def current_loans(loans: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """Latest version of every loan, with an exact open flag; ``ties`` are compared after its stamps and status."""
     latest = latest_per_key(loans.filter(F.col("loan_id").isNotNull()), ["loan_id"],
-                            ["updated_at", "created_at", "status"])
+                            ["updated_at", "created_at", "status", *ties])
     return latest.withColumn("is_open", F.coalesce(F.col("status") == F.lit(OPEN_STATUS), F.lit(False)))
 
 
