@@ -69,7 +69,7 @@ def load_with_retries(wh: Warehouse, postings: DataFrame, accounts: DataFrame, a
     day = as_of.date()
     facts = judged.filter("_placed").drop("_placed").withColumn("loaded_at", date_lit(day))
     pending = judged.filter("not _placed").drop("_placed").withColumn("pending_at", date_lit(day))
-    report = {"loaded": wh.replace_partitions(facts, FACT_TABLE, "loaded_at", [day]), "pending": wh.replace_partitions(pending, PENDING, "pending_at", [day])}
+    report = {"loaded": wh.replace_partitions(facts, FACT_TABLE, "loaded_at", [day], grouped=True), "pending": wh.replace_partitions(pending, PENDING, "pending_at", [day], grouped=True)}
     wh.set_bookmark("core", FACT_TABLE, as_of)
     return report
 
