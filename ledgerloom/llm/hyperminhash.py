@@ -7,11 +7,12 @@ ten bits after the first one. Small and large sets fill all registers.
 
 1. Four registers make a band, and sets that share one of 40 bands meet. A pair at the threshold
    shares none in one of a billion cases.
-2. Sets that meet are compared by two bits of 128 registers, which a quarter of the unequal ones
+2. Sets that meet are compared by two bits of 120 registers, which a quarter of the unequal ones
    share by chance. In a group of sets that share a band, the first set leads: sets that may be
    similar to it are tied to it, and those that surely are follow it; the others choose the next
-   leader. So two similar sets are always tied, directly or through a leader. All registers then
-   undo the ties of sets with little in common, which met by chance.
+   leader. So two similar sets are always tied, directly or through a leader, while sets with
+   little in common, which met by chance, hardly ever are. Ties between sets that others connect
+   already are left out, so a group of near copies gives about as many ties as it has sets.
 3. Tied sets form blocks. In a block, sets that are not connected yet are compared by all
    registers, the estimate being freed of chance collisions, and what remains by their whole sets.
    Large blocks are dealt to several tasks; only sets outside of the main group of a block then
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.clusters import BAND_COLUMNS, codes, links_in_blocks, placed_in_blocks, tied_sets
 from ledgerloom.llm.graph import connected_components
 from ledgerloom.llm.skew import join_hot
 from ledgerloom.llm.words import blocks, mix, shingle_sets
@@ -40,15 +42,8 @@ REGISTERS = BANDS * ROWS
 MANTISSA = 10
 # Estimates from 160 registers are off by 0.03 on average at the threshold: six times that is allowed.
 LEAST_ESTIMATE = 0.6
-# What follows a leader has an estimate of FOLLOW with it at least. Its own near copies then have TIE with the
-# leader by two bits of each register, and HOLD by all of them.
-CODES, FOLLOW, TIE, HOLD = 128, 0.8, 0.37, 0.4
-LOW_BITS = np.uint64(0x5555555555555555)
-# Shingles held by a task at once, per side.
-PART_SHINGLES = 2_000_000
-ANCHORS = 32
-
-BAND_COLUMNS = ["key", "node", "codes1", "codes2", "codes3", "codes4"]
+# Of a leader's codes; the gap is that of two sets at the threshold, and six times its usual error.
+FOLLOW, TIE = 0.8, 0.37
 
 _seeds = np.random.default_rng(23).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -98,47 +93,15 @@ def _unpack(column: pa.Array) -> np.ndarray:
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set, the keys of its bands, each with two bits of 128 registers."""
+    """For each set, the keys of its bands, each with the codes of the set."""
     for batch in batches:
-        values = _unpack(batch.column("registers")).astype(np.uint64)
-        codes = np.packbits(np.stack((values[:, :CODES] >> np.uint64(1) & np.uint64(1), values[:, :CODES] & np.uint64(1)), axis=2).astype(np.uint8).reshape(len(values), -1), axis=1).view(np.int64)
-        rows = values.reshape(-1, BANDS, ROWS)
+        values = _unpack(batch.column("registers"))
+        rows = values.astype(np.uint64).reshape(-1, BANDS, ROWS)
         keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2]).copy()
         for k in range(ROWS):
             keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
-        repeat = lambda c: pa.array(np.repeat(c, BANDS))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), repeat(batch.column("node").to_numpy()), *(repeat(c) for c in codes.T)], BAND_COLUMNS)
-
-
-def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie the sets of each key to leaders; rows come sorted by key."""
-    leaders = [np.zeros(0, np.int64)] * len(BAND_COLUMNS)
-    for batch in batches:
-        # Leaders of a key that goes on from the last batch come first again.
-        rows = [np.concatenate(pair) for pair in zip(leaders, (batch.column(c).to_numpy() for c in BAND_COLUMNS), strict=True)]
-        if not len(rows[0]):
-            continue
-        last_key, found, led = rows[0][-1], [], []
-        while len(rows[0]):
-            first = np.ones(len(rows[0]), bool)
-            first[1:] = rows[0][1:] != rows[0][:-1]
-            leader = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-            led.append([c[first & (rows[0] == last_key)] for c in rows])
-            differ = [(codes ^ codes[leader]).view(np.uint64) for codes in rows[2:]]
-            unequal = sum(np.bitwise_count((d | d >> np.uint64(1)) & LOW_BITS).astype(int) for d in differ)
-            alike = 1 - unequal / CODES / 0.75
-            tied = ~first & (alike >= TIE) & (rows[1] != rows[1][leader])
-            found.append((rows[1][tied], rows[1][leader][tied]))
-            rows = [c[~first & (alike < FOLLOW)] for c in rows]
-        leaders = [np.concatenate(c) for c in zip(*led, strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b"])
-
-
-def _hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties whose registers agree often enough."""
-    for batch in batches:
-        equal = (_unpack(batch.column("a_registers")) == _unpack(batch.column("b_registers"))).mean(axis=1)
-        yield batch.select(["a", "b"]).filter(pa.array(equal >= HOLD))
+        repeated = [np.repeat(c, BANDS) for c in (batch.column("node").to_numpy(), *codes(values).T)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.reshape(-1).view(np.int64), *repeated)], BAND_COLUMNS)
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +120,7 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _link(table: pa.Table) -> pa.Table:
-    """Links between sets that are not connected yet; if some rows are marked to ``visit``, only links of those."""
+    """Links between sets that are not connected yet, one of which visits."""
     table = table.combine_chunks()
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
@@ -165,7 +128,7 @@ def _link(table: pa.Table) -> pa.Table:
     group = group.copy()
     described = _unpack(table["registers"])
     links = []
-    for x in np.flatnonzero(visits) if visits.any() else range(len(sets)):
+    for x in np.flatnonzero(visits):
         fits = (group != group[x]) & (100 * np.minimum(sizes, sizes[x]) >= PERCENT * np.maximum(sizes, sizes[x]))
         others = np.flatnonzero(fits)
         others = others[estimate(described[x], described[others], sizes[x], sizes[others]) >= LEAST_ESTIMATE]
@@ -177,37 +140,8 @@ def _link(table: pa.Table) -> pa.Table:
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
-    """Sets that may be similar to others, with their block and the parts that it is dealt to."""
     bands = sets.mapInArrow(_bands, ", ".join(f"{c} long" for c in BAND_COLUMNS))
-    ties = bands.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_ties, "a long, b long").distinct().checkpoint()
-    for end in ("a", "b"):
-        ties = join_hot(ties, sets.select(F.col("node").alias(end), F.col("registers").alias(f"{end}_registers")), end)
-    placed = sets.join(connected_components(ties.mapInArrow(_hold, "a long, b long")).withColumnRenamed("component", "block"), "node").checkpoint()
-    sizes = placed.groupBy("block").agg(F.count("*").alias("n_sets"), F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
-    return join_hot(placed, sizes, "block")
-
-
-def _within_parts(held: DataFrame) -> DataFrame:
-    """Links inside each part of a block; some sets of a large block are in all of its parts and connect them."""
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    everywhere = (F.col("parts") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.greatest(F.floor(F.col("n_sets") / ANCHORS), F.lit(1))) == 0)
-    parts = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
-    cells = held.select("node", F.col("node").alias("group"), F.lit(False).alias("visits"), "registers", "shingles", "block", F.explode(parts).alias("part"))
-    return cells.groupBy("block", "part").applyInArrow(_link, "a long, b long")
-
-
-def _across_parts(large: DataFrame, links: DataFrame) -> DataFrame:
-    """Links between parts of blocks: sets outside of the largest group of their block visit all parts."""
-    groups = connected_components(links).withColumnRenamed("component", "group")
-    held = large.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).checkpoint()
-    counted = held.groupBy("block", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-    main = counted.groupBy("block").agg(F.max_by("group", F.struct("n", "group")).alias("main"), (F.sum("size") - F.max_by("size", F.struct("n", "group"))).alias("outside"))
-    held = join_hot(held, main.where("outside > 0").withColumn("visit_parts", F.ceil(F.col("outside") / PART_SHINGLES).cast("int")), "block").where("main is not null")
-    columns = ["node", "group", "registers", "shingles", "block"]
-    spread = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
-    hosts = held.select(*columns, F.lit(False).alias("visits"), spread(F.col("parts")).alias("part"), F.explode(F.sequence(F.lit(0), F.col("visit_parts") - 1)).alias("visit_part"))
-    guests = held.where("group <> main").select(*columns, F.lit(True).alias("visits"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), spread(F.col("visit_parts")).alias("visit_part"))
-    return hosts.unionByName(guests).groupBy("block", "part", "visit_part").applyInArrow(_link, "a long, b long")
+    return placed_in_blocks(sets, tied_sets(bands, FOLLOW, TIE))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -227,11 +161,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     placed = _blocks(sets.drop("digest"))
     held = placed.join(texts.withColumnRenamed("doc_id", "node"), "node").select("node", "n_shingles", "block", "n_sets", "parts", "registers", "text")
     held = held.mapInArrow(_with_sets, "node long, n_shingles long, block long, n_sets long, parts int, registers binary, shingles binary").checkpoint()
-    links = _within_parts(held).checkpoint()
-    large = held.where("parts > 1")
-    if large.limit(1).count():
-        links = links.unionByName(_across_parts(large, links))
-    groups = connected_components(links)
+    groups = connected_components(links_in_blocks(held, ["registers", "shingles"], _link))
     named = sets.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     found = join_hot(described.select("doc_id", "n_shingles", "digest"), named, "digest").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 LENGTH = 2048
 END_ID = 1
@@ -52,7 +53,14 @@ def load(path: str) -> tiktoken.Encoding:
 def encode(path: str, texts: list[str]) -> list[bytes]:
     """The ids of each text as little-endian 32-bit numbers; special strings in it count as such."""
     encoder = load(path)
-    return [encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() for text in texts]
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return encoder.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # about a million white spaces in a row are too many for its splitter
+            return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+
+    return [ids(text).astype("<u4").tobytes() for text in texts]
 
 
 def pack_window(lengths: list[int], length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:

@@ -2,8 +2,8 @@
 
 Four rules judge each text: too few words, repeated three-word windows, symbols, and
 repeated lines. Their failures are added up by host. A host with few documents says little
-about itself, so its failure rate is shrunk towards the other hosts by a beta prior, fitted
-to the rates of all hosts. Where the shrunk rate of any rule is above ``MOST_FAILED``, the
+about itself, so its failure rate is shrunk towards that of all documents by a beta prior, fitted
+to the failures and documents of all hosts. Where the shrunk rate of any rule is above ``MOST_FAILED``, the
 host is rejected, and with it all its documents.
 """
 
@@ -99,19 +99,35 @@ def measured(docs: DataFrame) -> DataFrame:
     })
 
 
+def prior(hosts: int, docs: int, failed: int, spread: float) -> tuple[float, float]:
+    """Mean and weight of the beta prior of a rule; ``spread`` is the sum of failures**2 / documents over hosts.
+
+    If hosts had one rate, the spread beyond the mean would be ``hosts - 1`` times the variance
+    of one document. Its surplus gives the correlation of documents of a host.
+    """
+    mean = failed / docs if docs else 0.0
+    if not 0 < mean < 1 or docs <= hosts:
+        return mean, 1000.0
+    beyond = (spread - failed * mean) / (mean * (1 - mean)) - (hosts - 1)
+    correlation = beyond / (docs - hosts)
+    return mean, min(1000.0, max(1.0, 1 / correlation - 1)) if correlation > 0 else 1000.0
+
+
 def host_verdicts(rows: DataFrame) -> DataFrame:
     """Per host: its documents, the shrunk failure rate of each rule, and ``rejected``.
 
-    The prior of a rule has the mean and the variance of the hosts' rates; where they
-    don't vary, it weighs as much as a thousand documents. A null source is a host too.
+    The prior of a rule has the failure rate of all documents as its mean. It weighs as many
+    documents as fits how much hosts differ beyond what chance does to small ones: one at
+    least, and a thousand where they don't differ or no host has two documents. A null
+    source is a host too.
     """
     failures = {r: F.sum(F.col(f"{r}_failed").cast("long")) for r in RULES}
     hosts = rows.groupBy("source").agg(F.count("*").alias("n_docs"), *(c.alias(r) for r, c in failures.items())).checkpoint()
-    rates = hosts.agg(*(f(F.col(r) / F.col("n_docs")).alias(f"{r}_{name}") for r in RULES for name, f in (("mean", F.avg), ("var", F.var_pop)))).first()
+    sums = [f.alias(f"{r}_{name}") for r in RULES for name, f in (("failed", F.sum(r)), ("spread", F.sum(F.col(r) * F.col(r) / F.col("n_docs"))))]
+    found = hosts.agg(F.count("*").alias("hosts"), F.sum("n_docs").alias("docs"), *sums).first()
     shrunk = {}
     for r in RULES:
-        mean, var = rates[f"{r}_mean"] or 0.0, rates[f"{r}_var"] or 0.0
-        weight = min(1000.0, max(1.0, mean * (1 - mean) / var - 1)) if var > 0 else 1000.0
+        mean, weight = prior(found["hosts"], found["docs"] or 0, found[f"{r}_failed"] or 0, found[f"{r}_spread"] or 0.0)
         shrunk[f"{r}_rate"] = (F.col(r) + F.lit(mean * weight)) / (F.col("n_docs") + F.lit(weight))
     judged = hosts.withColumns(shrunk)
     return judged.withColumn("rejected", F.greatest(*shrunk) > MOST_FAILED)

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from ledgerloom.llm import hyperminhash
+from ledgerloom.llm import clusters, hyperminhash
 from ledgerloom.llm.hyperminhash import estimate, near_copies, registers
 from ledgerloom.llm.words import mix
 
@@ -45,8 +45,8 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     rows = made_up_rows(400)
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, near_copies(frame).collect())) == brute(rows)
-    monkeypatch.setattr(hyperminhash, "PART_SHINGLES", 300)  # blocks are dealt to many parts
-    monkeypatch.setattr(hyperminhash, "ANCHORS", 1)
+    monkeypatch.setattr(clusters, "PART_SHINGLES", 300)  # blocks are dealt to many parts
+    monkeypatch.setattr(clusters, "ANCHORS", 1)
     assert sorted(map(tuple, near_copies(frame).collect())) == brute(rows)
 
 
@@ -75,3 +75,18 @@ def test_odd_rows(spark):
     rows = [(5, "a b c d", 1, "x", 2, 0), (5, "a b c d", 1, "x", 2, 0), (9, "A b c d", 3, None, None, 0), (None, "a b c d", 4, "y", 1, 0), (None, "z", 0, "", 0, 0)]
     got = sorted(map(tuple, near_copies(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == sorted([(5, 3, 5, True), (5, 3, 5, True), (9, 3, 5, False), (None, 3, 5, False), (None, 1, None, True)], key=str)
+
+
+def test_ties_of_a_large_group_are_few():
+    r = np.random.default_rng(9)
+    core = mix(np.arange(1, 400).astype(np.uint64))
+    sets = [np.sort(np.concatenate((r.choice(core, 350, replace=False), mix(r.integers(0, 2**62, 20).astype(np.uint64))))) for _ in range(600)]
+    described = hyperminhash.pa.RecordBatch.from_pydict({"node": range(600), "registers": [row.tobytes() for row in registers(sets)]})
+    bands = hyperminhash.pa.Table.from_batches(list(hyperminhash._bands([described]))).sort_by([("key", "ascending"), ("node", "ascending")])
+    for batch_size in (997, 10**6):  # also where a key goes on in the next batch
+        ties = [pair for batch in clusters._ties(0.8, 0.37)(bands.combine_chunks().to_batches(batch_size)) for pair in zip(*batch.to_pydict().values(), strict=True)]
+        assert len(ties) < bands.num_rows
+        group = list(range(600))
+        for a, b in ties:
+            group = [group[b] if g == group[a] else g for g in group]
+        assert len(set(group)) == 1

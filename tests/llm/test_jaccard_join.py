@@ -3,7 +3,7 @@
 import random
 import re
 
-from ledgerloom.llm import jaccard_join
+from ledgerloom.llm import clusters
 from ledgerloom.llm.graph import connected_components
 from ledgerloom.llm.jaccard_join import keep_one_of_each, similar_groups
 
@@ -43,7 +43,8 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     rows = made_up_rows()
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, similar_groups(frame).collect())) == brute(rows)
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 3)  # blocks are cut into grids
+    monkeypatch.setattr(clusters, "PART_SHINGLES", 300)  # blocks are dealt to many parts
+    monkeypatch.setattr(clusters, "ANCHORS", 1)
     assert sorted(map(tuple, similar_groups(frame).collect())) == brute(rows)
 
 

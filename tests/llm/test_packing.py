@@ -61,3 +61,10 @@ def test_pieces_rebuild_the_documents(spark, monkeypatch):
             by[p["sequence_id"]] = p["offset"] + p["length"]
         assert max(by.values()) <= 2048
     assert pack_documents(frame.limit(0), PATH).collect() == []
+
+
+def test_very_long_white_space_is_packed(spark):
+    texts = ["a" + " " * 1_200_000 + "b", "\n" * 1_100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = {r["doc_id"]: r["doc_tokens"] for r in pack_documents(docs, PATH).select("doc_id", "doc_tokens").distinct().collect()}
+    assert sizes == {i: len(Tokenizer.from_file(PATH).encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from ledgerloom.llm.quality import judge_documents, keep_good
+from ledgerloom.llm.quality import judge_documents, keep_good, prior
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,3 +44,19 @@ def test_hosts_are_judged_by_shrunk_rates(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == want
     assert keep_good(docs.limit(0)).collect() == judge_documents(docs.limit(0)).collect() == []
+
+
+def test_hosts_of_one_document_are_not_judged_by_it(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, good + " #######" * (i % 10 == 0), f"host{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert judge_documents(docs).where("kept").count() == 300
+
+
+def test_prior_fits_how_much_hosts_differ():
+    r = random.Random(4)
+    for weight in (3, 30):
+        hosts = [(n, r.betavariate(0.2 * weight, 0.8 * weight)) for n in r.choices([1, 2, 5, 40], k=20_000)]
+        hosts = [(n, sum(r.random() < rate for _ in range(n))) for n, rate in hosts]
+        mean, found = prior(len(hosts), sum(n for n, _ in hosts), sum(k for _, k in hosts), sum(k * k / n for n, k in hosts))
+        assert abs(mean - 0.2) < 0.02 and 0.8 * weight < found < 1.25 * weight
