@@ -9,6 +9,9 @@ from ledgerloom.llm.skew import HOT_PART
 from ledgerloom.session import shared_dir
 
 
+TASK_LINKS = 200_000
+
+
 def _with_least(links: DataFrame, least: DataFrame, total: int) -> DataFrame:
     """Add ``low`` of their node ``a`` to links; nodes with a thousandth of all links stay in place."""
     hot = F.broadcast(least.where(F.col("n") * HOT_PART >= total).select("a", "low"))
@@ -25,7 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     the longest path, and never more links are kept than there were.
     """
     shared_dir(links.sparkSession)
-    now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").checkpoint()
+    # Rounds over few links take few tasks, whose shuffles then have few files.
+    tasks = 1 + links.count() // TASK_LINKS
+    now = links.coalesce(tasks).distinct().coalesce(tasks).checkpoint()
     total, state = 2 * now.count(), None
     while total:
         both = now.union(now.select("b", "a"))
@@ -34,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Here every node is tied to smaller ones only, a few for each.
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
-        now = small.select("x.a", "x.b").where("a <> b").distinct().checkpoint()
+        now = small.select("x.a", "x.b").where("a <> b").distinct().coalesce(tasks).checkpoint()
         n, digest = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if (n, digest) == state:
             break
