@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.profiling import hot_values
 from ledgerloom.plans import activity, facts, layout, oracles, payments, purge, quality, reports
 from ledgerloom.sources.tables import Sources
-from ledgerloom.storage import Warehouse
 from tests.compare import assert_same
 
 
