@@ -12,7 +12,6 @@ of the benchmark go to all tasks, in blocks of at most ``BLOCK_BYTES`` bytes of
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import runs, stops
-from ledgerloom.llm.words import blocks, find_words, window_hashes
+from ledgerloom.llm.columns import runs
+from ledgerloom.llm.words import blocks, find_words, mix, power_tables, prefix_sums, window_hashes
 
 TILE = 5
 COVERED = 75  # percent of an item's words
@@ -30,65 +29,107 @@ FILTER_BITS = 22
 
 
 class Seeds:
-    """The seeds of some benchmark items, sorted by hash."""
+    """The seeds of some benchmark items, sorted by hash; an item's equal seeds are one, with their number."""
 
     def __init__(self, texts: list[str]):
-        hashes, items, places, self.words = [], [], [], []
+        hashes, items, counts, self.words = [], [], [], []
         for block in blocks(pa.array(texts, pa.large_string())):
             words = find_words(block, fold_case=True)
             for k, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)):
                 self.words.append(words.hashes[a:b])
-                seeds = window_hashes(words.hashes[a:b], TILE)
+                seeds, n = np.unique(window_hashes(words.hashes[a:b], TILE), return_counts=True)
                 hashes.append(seeds)
                 items.append(np.full(len(seeds), block.first + k))
-                places.append(np.arange(len(seeds)))
+                counts.append(n)
         self.hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
         order = np.argsort(self.hashes, kind="stable")
         self.hashes = self.hashes[order]
-        self.items, self.places = (np.concatenate([np.zeros(0, np.int64), *x])[order] for x in (items, places))
+        self.items, self.counts = (np.concatenate([np.zeros(0, np.int64), *x])[order] for x in (items, counts))
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
 
-    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each meeting of a gram and a seed: place of the gram, item, place in the item."""
-        at = np.flatnonzero(self.known[grams >> np.uint64(64 - FILTER_BITS)])
-        first, last = (np.searchsorted(self.hashes, grams[at], side) for side in ("left", "right"))
+    def possible(self, grams: np.ndarray) -> np.ndarray:
+        """Places of the grams that may be seeds."""
+        return np.flatnonzero(self.known[grams >> np.uint64(64 - FILTER_BITS)])
+
+    def candidates(self, text: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a text and an item whose common seeds could cover enough of the item."""
+        order = np.lexsort((grams, text))
+        order = order[runs(text[order], grams[order])]  # a gram that a text repeats is looked up once
+        text, grams = text[order], grams[order]
+        first, last = (np.searchsorted(self.hashes, grams, side) for side in ("left", "right"))
         n = last - first
         seed = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        return np.repeat(at, n), self.items[seed], self.places[seed]
-
-
-def covered_words(places: np.ndarray) -> int:
-    """Words of an item that lie in any of the seeds at ``places``."""
-    places = np.unique(places)
-    return int(np.minimum(np.diff(places, append=places[-1:] + TILE), TILE).sum())
-
-
-def tiles(in_text: np.ndarray, in_item: np.ndarray) -> list[tuple[int, int, int]]:
-    """Greedy tiling from common seeds: (place in the text, place in the item, words)."""
-    order = np.lexsort((in_text, in_text - in_item))  # along the diagonals
-    text, item = in_text[order], in_item[order]
-    at = runs(text - item, text - np.arange(len(text)))  # seeds in a row are one longer match
-    last = stops(at, len(text))
-    heap = [(-(b - a + TILE - 1), int(item[a]), int(text[a])) for a, b in zip(at.tolist(), last.tolist(), strict=True)]
-    heapq.heapify(heap)
-    used_text, used_item, out = set(), set(), []
-    while heap:
-        n, item_at, text_at = heapq.heappop(heap)
-        free = [item_at + k not in used_item and text_at + k not in used_text for k in range(-n)]
-        if all(free):
-            out.append((text_at, item_at, -n))
-            used_item.update(range(item_at, item_at - n))
-            used_text.update(range(text_at, text_at - n))
-            continue
-        start = None
-        for k, ok in enumerate([*free, False]):  # what is left of it comes back in its turn
-            if ok and start is None:
-                start = k
-            elif not ok and start is not None:
-                if k - start >= TILE:
-                    heapq.heappush(heap, (start - k, item_at + start, text_at + start))
-                start = None
+        text, item = np.repeat(text, n), self.items[seed]
+        order = np.lexsort((item, text))
+        text, item, counts = text[order], item[order], self.counts[seed[order]]
+        at = runs(text, item)
+        if not len(at):
+            return text, item
+        text, item, words = text[at], item[at], TILE * np.add.reduceat(counts, at)
+        enough = 100 * words >= COVERED * self.sizes[item]
+        return text[enough], item[enough]
+
+
+def covered_words(places: np.ndarray) -> np.ndarray:
+    """The words that lie in any of the seeds at ``places``."""
+    return np.unique(places[:, None] + np.arange(TILE))
+
+
+class Side:
+    """Words of a text or an item, given by hash and place, that tiles mark one by one."""
+
+    def __init__(self, words: np.ndarray, places: np.ndarray):
+        self.places, self.free, self.sums = places, np.ones(len(words), bool), prefix_sums(words)
+
+    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """All runs of ``n`` neighbouring free words: where each begins, and its hash."""
+        marked = np.append(0, np.cumsum(~self.free))
+        near = self.places[n - 1 :] - self.places[: len(self.places) - n + 1] == n - 1
+        at = np.flatnonzero((marked[n:] == marked[:-n]) & near)
+        return at, mix((self.sums[at + n] - self.sums[at]) * power_tables(len(self.sums))[1][at])
+
+    def take(self, at: int, n: int) -> bool:
+        """Mark ``n`` words if they are still free; no earlier tile is shorter, so the ends tell."""
+        if not (self.free[at] and self.free[at + n - 1]):
+            return False
+        self.free[at : at + n] = False
+        return True
+
+
+def tiles(text: Side, item: Side) -> list[tuple[int, int, int]]:
+    """Greedy tiling: (place in the text, place in the item, words).
+
+    The longest common run of free words is found by halving, as every part of a common run
+    is common too. All tiles of that length are marked, first ones first, before the next
+    length. Memory grows with the words of both sides, not with the ways to match them.
+    """
+    out, most = [], min(len(text.free), len(item.free))
+    while most >= TILE:
+        least = TILE - 1  # the greatest length known to be common
+        while least < most:
+            n = (least + most + 1) // 2
+            least, most = (n, most) if np.isin(item.windows(n)[1], text.windows(n)[1]).any() else (least, n - 1)
+        if least < TILE:
+            break
+        (in_text, known), (in_item, wanted) = text.windows(least), item.windows(least)
+        order = np.argsort(known, kind="stable")
+        in_text, known = in_text[order], known[order]
+        first, last = (np.searchsorted(known, wanted, side).tolist() for side in ("left", "right"))
+        tried: dict[int, int] = {}
+        for at, low, high in zip(in_item.tolist(), first, last, strict=True):
+            k = tried.get(low, low)
+            if k == high or not item.free[at] or not item.free[at + least - 1]:
+                continue
+            while k < high and not text.take(int(in_text[k]), least):
+                k += 1
+            if k < high:
+                item.take(at, least)
+                out.append((int(text.places[in_text[k]]), int(item.places[at]), least))
+                k += 1
+            tried[low] = k
+        most = least - 1
     return out
 
 
@@ -96,21 +137,24 @@ def _leaks(seeds: Seeds, column: pa.Array) -> Iterator[tuple[int, int, int, int,
     """Items that texts hold: (text, item, words of the item, words covered, tiles)."""
     for texts in blocks(column):
         words = find_words(texts, fold_case=True)
-        at, item, place = seeds.find(window_hashes(words.hashes, TILE))
+        grams = window_hashes(words.hashes, TILE)
+        at = seeds.possible(grams)
         text = np.searchsorted(words.bounds, at, "right") - 1
         whole = at + TILE <= words.bounds[text + 1]
-        order = np.lexsort((at, item, text))
-        order = order[whole[order]]
-        text, item, at, place = text[order], item[order], at[order], place[order]
-        first = runs(text, item)
-        for a, b in zip(first.tolist(), stops(first, len(text)).tolist(), strict=True):
-            size = len(seeds.words[item[a]])
-            if 100 * covered_words(place[a:b]) < COVERED * size:
+        at, text = at[whole], text[whole]
+        grams = grams[at]
+        for t, i in zip(*(c.tolist() for c in seeds.candidates(text, grams)), strict=True):
+            a, b = np.searchsorted(text, (t, t + 1))
+            item = seeds.words[i]
+            wanted = window_hashes(item, TILE)
+            in_item = covered_words(np.flatnonzero(np.isin(wanted, grams[a:b])))
+            if 100 * len(in_item) < COVERED * len(item):
                 continue
-            found = tiles(at[a:b] - words.bounds[text[a]], place[a:b])
+            in_text = covered_words(at[a:b][np.isin(grams[a:b], wanted)])
+            found = tiles(Side(words.hashes[in_text], in_text - words.bounds[t]), Side(item[in_item], in_item))
             covered = sum(n for *_, n in found)
-            if 100 * covered >= COVERED * size:
-                yield texts.first + int(text[a]), int(item[a]), size, covered, sorted(found)
+            if 100 * covered >= COVERED * len(item):
+                yield texts.first + t, i, len(item), covered, sorted(found)
 
 
 def _tile_documents(seeds: Seeds, ids: list[int]):

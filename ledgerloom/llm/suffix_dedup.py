@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import pack, runs, stops, unpack, unpack_all
-from ledgerloom.llm.words import RangeHashes, Texts, blocks, mix
+from ledgerloom.llm.words import RangeHashes, Texts, blocks, mix, pieces
 from ledgerloom.session import shared_dir
 
 GRAM = 16
@@ -181,9 +181,9 @@ def _find_blocks(length: int, buckets: int):
         for batch in batches:
             ids = batch.column("doc").to_numpy()
             variants = batch.column("variant").to_numpy()
-            for texts in blocks(batch.column("text")):
+            for texts, place in (p for b in blocks(batch.column("text")) for p in pieces(b, length - 1)):
                 low, content, text, start, count = text_blocks(texts, length)
-                held.append((low, content, ids[texts.first + text], variants[texts.first + text].astype(np.int64), start, count))
+                held.append((low, content, ids[texts.first + text], variants[texts.first + text].astype(np.int64), start + place, count))
                 size += len(low)
                 if size >= FLUSH_BLOCKS:
                     yield from send(held)

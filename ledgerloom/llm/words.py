@@ -23,7 +23,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32  # A to Z
 VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 VALUES_FOLDED = VALUES[LOWER]
-# Bytes of text handled at once: the temporary arrays take about forty times as much.
+# Bytes of text handled at once: the temporary arrays take about forty times as much. Of a
+# longer text, words and their hashes are held whole, which takes about ten times its size.
 BLOCK_BYTES = 1 << 20
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -39,7 +40,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, at least ``n`` of each."""
     if len(_powers[0]) < n:
         size = max(n, BLOCK_BYTES + 1)
         for k, base in enumerate((BASE, INVERSE)):
@@ -49,16 +51,38 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of a polynomial over ``values`` up to each place, from which any range can be hashed."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power_tables(len(values) + 1)[0][: len(values)], out=sums[1:])
+    return sums
+
+
 class RangeHashes:
-    """Hashes of any byte ranges of ``data``, in constant time each."""
+    """Hashes of byte ranges of ``data``, given in the order of their starts.
+
+    Sums of a text longer than ``BLOCK_BYTES`` are made for one part of it at a time.
+    """
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
-        up, self.down = _power_tables(len(data) + 1)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((VALUES_FOLDED if fold_case else VALUES)[data] * up[: len(data)], out=self.sums[1:])
+        self.data, self.values = data, VALUES_FOLDED if fold_case else VALUES
+        self.sums = prefix_sums(self.values[data]) if len(data) <= BLOCK_BYTES else None
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+        if self.sums is not None:
+            return mix((self.sums[ends] - self.sums[starts]) * power_tables(len(self.sums))[1][starts])
+        total, open_ = np.zeros(len(starts), np.uint64), np.zeros(0, np.int64)
+        for low in range(0, len(self.data), BLOCK_BYTES):
+            high = min(low + BLOCK_BYTES, len(self.data))
+            sums, down = prefix_sums(self.values[self.data[low:high]]), power_tables(BLOCK_BYTES + 1)[1]
+            first, last = np.searchsorted(starts, (low, high))
+            at = np.arange(first, last)
+            total[at] = (sums[np.minimum(ends[at], high) - low] - sums[starts[at] - low]) * down[starts[at] - low]
+            shift = np.array([pow(BASE, low - k, 2**64) for k in starts[open_].tolist()], np.uint64)
+            total[open_] += sums[np.minimum(ends[open_], high) - low] * shift  # these began in an earlier part
+            at = np.append(open_, at)
+            open_ = at[ends[at] > high]
+        return mix(total)
 
 
 @dataclass
@@ -99,6 +123,16 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Texts]:
         first = last
 
 
+def pieces(texts: Texts, overlap: int, limit: int = BLOCK_BYTES) -> Iterator[tuple[Texts, int]]:
+    """Cut a block that is one long text into pieces that share ``overlap`` bytes, with the place of each."""
+    if len(texts.data) <= limit:
+        yield texts, 0
+        return
+    for low in range(0, len(texts.data) - overlap, limit):
+        data = texts.data[low : low + limit + overlap]
+        yield Texts(texts.first, data, np.array([0, len(data)])), low
+
+
 @dataclass
 class Words:
     """Words of a block of texts: byte bounds, hashes, and the number of the first word of each text."""

@@ -1,11 +1,12 @@
 """Tiling against a plain greedy search, and leaks in small documents."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from ledgerloom.llm.decontamination import Seeds, drop_leaks, find_leaks, tiles
-from ledgerloom.llm.words import window_hashes
+from ledgerloom.llm.decontamination import Seeds, Side, _leaks, drop_leaks, find_leaks, tiles
 
 
 def plain_tiling(text, item, least=5):
@@ -34,10 +35,19 @@ def test_tiles_match_a_plain_search():
         for _ in range(3):
             a = r.randrange(len(item))
             text += item[a : a + r.randint(3, 15)] + r.choices("xyz", k=r.randint(0, 2))
-        seeds = Seeds([" ".join(item)])
-        number = lambda words: Seeds([" ".join(words)]).words[0]
-        at, _, place = seeds.find(window_hashes(number(text), 5))
-        assert sorted(tiles(at, place)) == plain_tiling(text, item)
+        text_side, item_side = (Side(Seeds([" ".join(words)]).words[0], np.arange(len(words))) for words in (text, item))
+        assert sorted(tiles(text_side, item_side)) == plain_tiling(text, item)
+
+
+def test_repetitive_texts_take_little_memory():
+    # 200 equal words meet 60,000 such words at 12 million pairs of places
+    seeds, column = Seeds(["again " * 200, "again and " * 100]), pa.array(["again " * 60_000, "and again " * 30_000, "again " * 149])
+    tracemalloc.start()
+    found = [(text, item, covered) for text, item, _, covered, _ in _leaks(seeds, column)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 0, 200), (1, 1, 200)]
+    assert peak < 100_000_000
 
 
 def test_reordered_passages_are_found(spark):
