@@ -1,7 +1,8 @@
 """Derive metadata and plain-text conversion records from archived web responses.
 
 Each response gives two records of the WARC 1.1 kind. Both name it in ``WARC-Refers-To``
-and carry its target, date and digests on. The metadata record lists what the response's
+and carry its target and date on, and in fields that begin with ``X-Source-`` its payload
+digest, status line and headers. The metadata record lists what the response's
 headers and markup say (one ``name: value`` line each); the conversion record holds the
 page's text. The ids of derived records follow from the id of the response, so a repeated
 run makes the same records.
@@ -30,7 +31,9 @@ _BREAK = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|dl|dt|dd|tr|table|sectio
 _TAG = re.compile(r"<[/!?a-zA-Z][^<>]*+>")
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
-_TITLE = re.compile(r"<title\b[^<>]*+>(.*?)</title", re.S | re.I)
+_TITLE = re.compile(r"<title\b[^<>]*+>", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
+_TOKEN = re.compile(r"[!#$%&'*+.^_`|~0-9A-Za-z-]+")  # what may name a header
 _LANGUAGE = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 _LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 
@@ -41,14 +44,28 @@ def page_text(markup: str) -> str:
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
+def page_title(visible: str) -> str | None:
+    """What stands between the first title tag and the next end of one; none if it is never closed."""
+    start = _TITLE.search(visible)
+    end = start and _TITLE_END.search(visible, start.end())
+    return visible[start.end() : end.start()] if end else None
+
+
+def source_fields(headers: str) -> list[tuple[str, str]]:
+    """Status line and headers of a response as fields of a derived record; folded lines are joined."""
+    status, *lines = re.sub(r"\r?\n[ \t]+", " ", headers.strip()).splitlines() or [""]
+    named = [(k.strip(), v.strip()) for k, colon, v in (f.partition(":") for f in lines) if colon and _TOKEN.fullmatch(k.strip())]
+    return [("X-Source-Status", status.strip() or None), *((f"X-Source-{k}", v) for k, v in named)]
+
+
 def page_metadata(headers: str, markup: str) -> str:
     """``name: value`` lines: status, stated type, title, language and outgoing links."""
     status, *fields = re.split(r"\r?\n", headers.strip())
     named = {k.strip().lower(): v.strip() for k, _, v in (f.partition(":") for f in fields)}
     visible = _HIDDEN.sub(" ", markup)
-    title, language = _TITLE.search(visible), _LANGUAGE.search(visible)
+    title, language = page_title(visible), _LANGUAGE.search(visible)
     clean = lambda s: " ".join(html.unescape(s).split())
-    lines = [("http-status", status), ("http-content-type", named.get("content-type")), ("title", title and clean(title[1])), ("language", language and language[1])]
+    lines = [("http-status", status), ("http-content-type", named.get("content-type")), ("title", title and clean(title)), ("language", language and language[1])]
     lines += [("outlink", clean("".join(x))) for x in _LINK.findall(visible)]
     return "".join(f"{k}: {v}\r\n" for k, v in lines if v)
 
@@ -68,6 +85,7 @@ def _records(row: dict) -> Iterator[tuple]:
         fields = [
             ("WARC-Type", kind), ("WARC-Record-ID", name), ("WARC-Refers-To", row["record_id"]), ("WARC-Target-URI", row["target_uri"]),
             ("WARC-Date", row["date"]), ("WARC-Block-Digest", digest(body)), ("Content-Type", content_type), ("Content-Length", len(body)),
+            ("X-Source-Payload-Digest", source), *source_fields(headers),
         ]
         header = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields if v is not None)
         yield name, kind, row["record_id"], row["target_uri"], row["date"], content_type, content, len(body), digest(body), source, row["http_headers"], header
