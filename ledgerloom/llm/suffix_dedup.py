@@ -17,12 +17,15 @@ so the suffixes are dealt out first:
 
 Equal blocks are merged before the shuffle, so a text that fills a third of the corpus
 sends one block per task. Memory in a task depends on the size of a bucket, which falls
-with ``spark.sql.shuffle.partitions``.
+with ``spark.sql.shuffle.partitions``. Where a common phrase stands in very many contexts, all
+their blocks have its hash; these are cut into parts of a few windows each, which are dealt
+out by the bytes around the phrase.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +44,10 @@ FLUSH_BLOCKS = 2_000_000
 BUCKETS_PER_PARTITION = 2
 # Each task cuts bytes for all of these, so they are fewer.
 COMPARED_PER_PARTITION = 4
+# More different blocks under one hash are dealt out by parts of so many windows.
+HOT_BLOCKS = 20_000
+HOT_WINDOWS = 5
+SPLIT = -1  # stands for the group of a block that is to be cut into parts
 NO_ID = 2**63 - 1
 BYTE_LIMITS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
 
@@ -53,14 +60,19 @@ def _words(data: np.ndarray, order: str) -> np.ndarray:
     return np.ndarray((max(0, len(data) - 7),), order, np.ascontiguousarray(data), strides=(1,))
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of the ``GRAM`` bytes from each place on."""
+    eight = _words(data, "<u8")
+    return mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + (eight[8:] ^ (eight[8:] >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F))
+
+
 def text_blocks(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     """Blocks of neighbouring windows with the same smallest hash: (hash, hash of the bytes, text, start, windows)."""
     data, width = texts.data, length - GRAM + 1
     empty = np.zeros(0, np.int64)
     if len(data) < length:
         return empty.view(np.uint64), empty.view(np.uint64), empty, empty, empty
-    eight = _words(data, "<u8")
-    low = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + (eight[8:] ^ (eight[8:] >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F))
+    low = gram_hashes(data)
     step = 1
     while step * 2 <= width:
         low = np.minimum(low[:-step], low[step:])
@@ -194,7 +206,12 @@ def _find_blocks(length: int, buckets: int):
     return run
 
 
-def _match_blocks(length: int, buckets: int):
+def compared_groups(buckets: int) -> int:
+    """Into how many groups the blocks go that are compared byte by byte."""
+    return buckets // BUCKETS_PER_PARTITION * COMPARED_PER_PARTITION
+
+
+def _match_blocks(length: int, buckets: int, hot: int = HOT_BLOCKS):
     """From blocks of whole buckets: repeated spans, and blocks that must be compared byte by byte."""
 
     def match(bucket: int, rows: list[bytes], found: Places) -> None:
@@ -215,7 +232,9 @@ def _match_blocks(length: int, buckets: int):
         several = np.repeat(several, stops(at, len(low)) - at) & ~repeated
         end = start + count + length - 1
         found.add(True, *(c[repeated] for c in (doc, variant, start, end)))
-        group = ((low * np.uint64(31) + np.uint64(bucket)) % np.uint64(buckets // BUCKETS_PER_PARTITION * COMPARED_PER_PARTITION)).astype(np.int64)
+        group = ((low * np.uint64(31) + np.uint64(bucket)) % np.uint64(compared_groups(buckets))).astype(np.int64)
+        often = np.repeat(np.add.reduceat(several.astype(np.int64), at) > hot, stops(at, len(low)) - at)
+        group[often] = SPLIT
         found.add(False, *(c[several] for c in (doc, variant, start, end, group)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,17 +250,44 @@ def _match_blocks(length: int, buckets: int):
     return run
 
 
-def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def block_parts(block: memoryview, length: int) -> list[tuple[int, int, int]]:
+    """Cut a block into parts: (start, end, checksum of the bytes that all windows of the part share).
+
+    A part holds the windows that begin about equally far before the smallest hash, so that
+    equal windows of any two blocks lie in parts with the same checksum.
+    """
+    grams = gram_hashes(np.frombuffer(block, np.uint8))
+    smallest = np.flatnonzero(grams == grams.min())
+    windows = np.arange(len(block) - length + 1)
+    place = smallest[np.searchsorted(smallest, windows)]
+    kind = (place - windows) // HOT_WINDOWS
+    first = runs(place, kind)
+    out = []
+    for a, b in zip(first.tolist(), stops(first, len(windows)).tolist(), strict=True):
+        shared = int(place[a] - kind[a] * HOT_WINDOWS)
+        out.append((a, b - 1 + length, zlib.crc32(block[shared : shared + length - HOT_WINDOWS + 1], int(kind[a]))))
+    return out
+
+
+def _cut_blocks(length: int, groups: int):
     """Cut the bytes of the blocks to compare from their texts, packed by bucket."""
-    for batch in batches:
-        rows: dict[int, list] = {}
-        for doc, variant, text, blocks_ in zip(batch.column("doc").to_pylist(), batch.column("variant").to_pylist(), batch.column("row").field("text"), batch.column("compare").to_pylist(), strict=True):
-            data = memoryview(text.as_buffer())
-            for a, b, group in zip(*(c.tolist() for c in unpack(blocks_)), strict=True):
-                rows.setdefault(group, []).append((doc, variant, a, b, data[a:b]))
-        if rows:
-            places = [pack(*np.array([r[:4] for r in x], np.int64).T) for x in rows.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int32()), pa.array(places, pa.binary()), pa.array([b"".join(r[4] for r in x) for x in rows.values()], pa.binary())], ["bucket", "places", "data"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: dict[int, list] = {}
+            for doc, variant, text, blocks_ in zip(batch.column("doc").to_pylist(), batch.column("variant").to_pylist(), batch.column("row").field("text"), batch.column("compare").to_pylist(), strict=True):
+                data = memoryview(text.as_buffer())
+                for a, b, group in zip(*(c.tolist() for c in unpack(blocks_)), strict=True):
+                    if group != SPLIT:
+                        rows.setdefault(group, []).append((doc, variant, a, b, data[a:b]))
+                        continue
+                    for start, end, key in block_parts(data[a:b], length):
+                        rows.setdefault(key % groups, []).append((doc, variant, a + start, a + end, data[a + start : a + end]))
+            if rows:
+                places = [pack(*np.array([r[:4] for r in x], np.int64).T) for x in rows.values()]
+                yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int32()), pa.array(places, pa.binary()), pa.array([b"".join(r[4] for r in x) for x in rows.values()], pa.binary())], ["bucket", "places", "data"])
+
+    return run
 
 
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -346,9 +392,10 @@ def _joined(spans: list[bytes]) -> list[tuple[int, int]]:
     return list(zip(*(c.tolist() for c in merge_spans(same, same, start, end)[2:]), strict=True))
 
 
-def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, hot: int = HOT_BLOCKS) -> DataFrame:
     """Each row of ``docs`` as a struct ``row``, with ``spans`` to remove: packed, or null.
 
+    More than ``hot`` different blocks under one hash are split before they are compared.
     Repeated doc_ids: their rows never remove bytes from each other. A null doc_id counts
     as larger than all others; a null or short text has no spans.
     """
@@ -364,16 +411,16 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     together = lambda rows, step, out: rows.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(step, out)
 
     sent = texts.mapInArrow(_find_blocks(length, buckets), PLACES)
-    met = together(together(sent, _match_blocks(length, buckets), PLACES), _by_document, FOUND).checkpoint()
+    met = together(together(sent, _match_blocks(length, buckets, hot), PLACES), _by_document, FOUND).checkpoint()
     # Both joins below take whole rows, so that Spark shuffles the texts only once.
     rows = docs.select(doc.alias("doc"), variant.alias("variant"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    cut = rows.join(met.where("compare is not null").drop("spans"), ["doc", "variant"]).mapInArrow(_cut_blocks, "bucket int, places binary, data binary")
+    cut = rows.join(met.where("compare is not null").drop("spans"), ["doc", "variant"]).mapInArrow(_cut_blocks(length, compared_groups(buckets)), "bucket int, places binary, data binary")
     compared = together(together(cut, _sort_suffixes(length, buckets), PLACES), _by_document, FOUND)
     every = met.where("spans is not null").unionByName(compared).groupBy("doc", "variant").agg(F.collect_list("spans").alias("spans"))
     return rows.join(every, ["doc", "variant"], "left")
 
 
-def removal_digest(docs: DataFrame, length: int = 50) -> DataFrame:
+def removal_digest(docs: DataFrame, length: int = 50, hot: int = HOT_BLOCKS) -> DataFrame:
     """Per document: its bytes, the bytes and runs removed, and the SHA-256 of what is kept."""
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
@@ -392,7 +439,7 @@ def removal_digest(docs: DataFrame, length: int = 50) -> DataFrame:
             types = [pa.int64()] * 3 + [pa.string()]
             yield pa.RecordBatch.from_arrays([ids, *(pa.array([r[k] for r in out], t) for k, t in enumerate(types))], names)
 
-    found = repeated_spans(docs.select(F.col("doc_id").cast("long"), "text"), length)
+    found = repeated_spans(docs.select(F.col("doc_id").cast("long"), "text"), length, hot)
     return found.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 
 from ledgerloom.llm import suffix_dedup
 from ledgerloom.llm.columns import unpack_all
-from ledgerloom.llm.suffix_dedup import equal_suffixes, removal_digest, remove_repeats
+from ledgerloom.llm.suffix_dedup import block_parts, equal_suffixes, removal_digest, remove_repeats, text_blocks
+from ledgerloom.llm.words import Texts
 
 
 def brute(rows, length=50):
@@ -57,6 +58,33 @@ def test_matches_brute_force(spark):
     assert sorted(map(tuple, got), key=str) == sorted(brute(rows), key=str)
 
 
+def test_common_phrases_are_split_without_loss(spark):
+    r = random.Random(8)
+    letters = lambda k: "".join(r.choices("abc", k=k))
+    phrase, sides = "a common phrase of words ", [letters(34) for _ in range(12)]
+    rows = made_up_rows()
+    rows += [(1000 + k, letters(20) + r.choice(sides) + phrase * r.choice((1, 1, 2)) + r.choice(sides) + letters(9)) for k in range(300)]
+    frame, want = spark.createDataFrame(rows, "doc_id long, text string"), sorted(brute(rows), key=str)
+    for hot in (0, 50):
+        assert sorted(map(tuple, removal_digest(frame, hot=hot).collect()), key=str) == want
+
+
+def test_parts_of_equal_windows_have_equal_checksums():
+    r, phrase = random.Random(9), b"sixteen bytes or more"
+    groups = {}
+    for _ in range(500):
+        text = bytes(r.choices(b"ab", k=40)) + phrase + bytes(r.choices(b"ab", k=40))
+        data = np.frombuffer(text, np.uint8)
+        for start, count in zip(*text_blocks(Texts(0, data, np.array([0, len(data)])), 50)[3:], strict=True):
+            block, seen = memoryview(text)[start : start + count + 49], []
+            for a, b, key in block_parts(block, 50):
+                seen += range(a, b - 49)
+                for k in range(a, b - 49):
+                    groups.setdefault(bytes(block[k : k + 50]), set()).add(key)
+            assert seen == list(range(count))
+    assert {len(keys) for keys in groups.values()} == {1}
+
+
 def test_empty_table_and_other_columns(spark):
     schema = "doc_id long, text string, doc int, spans string, variant int"
     assert remove_repeats(spark.createDataFrame([], schema)).collect() == []
