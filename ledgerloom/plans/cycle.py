@@ -22,7 +22,16 @@ from ledgerloom.plans.dimensions import (
     infer_type_dimension,
     load_members,
 )
-from ledgerloom.plans.facts import FACT_TABLE, append_new_facts, classify_postings, fact_rows, latest_postings, reject_rows
+from ledgerloom.plans.facts import (
+    FACT_TABLE,
+    REJECTS_TABLE,
+    append_new_facts,
+    classify_postings,
+    fact_rows,
+    latest_postings,
+    postings_to_place,
+    reject_rows,
+)
 from ledgerloom.plans.marts import refresh_organization_balances, refresh_transactions_history
 from ledgerloom.plans.staging import stage_incremental
 from ledgerloom.schemas import (
@@ -74,10 +83,11 @@ def run_cycle(wh: Warehouse, sources: dict[str, DataFrame], bookmarks: DataFrame
         "organizations": wh.read("dim_organizations", DIM_ORGANIZATIONS),
         "types": wh.read("dim_transaction_types", DIM_TRANSACTION_TYPES),
     }
-    classified = classify_postings(latest_postings(staged("transactions")), dims["accounts"], dims["types"])
+    judged = latest_postings(postings_to_place(wh, staged("transactions")))
+    classified = classify_postings(judged, dims["accounts"], dims["types"])
     classified = classified.checkpoint(eager=True)
     inserted = append_new_facts(wh, fact_rows(classified))
-    wh.write(reject_rows(classified), "rejects/fact_transactions", mode="overwrite")
+    wh.write(reject_rows(classified), REJECTS_TABLE, mode="overwrite")
     wh.set_bookmark("core", FACT_TABLE, as_of)
     report.append(("fact", FACT_TABLE, inserted, 0))
 

@@ -114,6 +114,20 @@ def append_new_facts(wh: Warehouse, rows: DataFrame, table: str = FACT_TABLE) ->
     return wh.write(with_fact_month(new), table, mode="append", partition_by=["transaction_month"])
 
 
+def postings_to_place(wh: Warehouse, staged: DataFrame) -> DataFrame:
+    """Staged rows of the postings that a fact load has to judge.
+
+    These are the postings that changed since the last load, and those it rejected, whose
+    account may be known by now. All others are in the fact and stay as they are.
+    """
+    since = wh.bookmark("core", FACT_TABLE)
+    if since is None or not (wh.exists(FACT_TABLE) and wh.exists(REJECTS_TABLE)):
+        return staged
+    changed = staged.filter(changed_since(since)).select("transaction_id")
+    rejected = wh.read(REJECTS_TABLE).select("transaction_id")
+    return staged.join(broadcast_if_small(changed.unionByName(rejected).distinct()), "transaction_id", "left_semi")
+
+
 def load_facts(
     spark: SparkSession,
     postings: DataFrame,

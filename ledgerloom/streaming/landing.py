@@ -2,17 +2,19 @@
 
 A file name is handled at its first delivery: a good one is loaded, a bad
 one is quarantined with its lines. Later deliveries of a handled name are
-skipped, across micro-batches and restarts. Handled names live in a table
-next to the target, written after the data, and a replayed micro-batch
-consults both, so it loads nothing twice.
+skipped, across micro-batches and restarts. Every micro-batch has a
+partition of its own in the target, the quarantine and the table of handled
+names. A batch that is repeated after a stop replaces what it wrote before,
+so nothing is loaded twice, and no batch reads the target.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerloom.plans.landing import DELIVERY, judge_deliveries, parse_lines
+from ledgerloom.plans.landing import DELIVERY, TARGET_SCHEMA, judge_deliveries, parse_lines
 from ledgerloom.schemas import SOURCES
 from ledgerloom.storage import Warehouse
 from ledgerloom.streaming.common import arrivals, run_available
@@ -20,49 +22,56 @@ from ledgerloom.streaming.common import arrivals, run_available
 TARGET = "landing_stream_rows"
 HANDLED = "landing_stream_handled"
 QUARANTINE = "quarantine/landing_stream_lines"
+BATCH = T.StructField("batch", T.StringType())
+ROWS_STORED = T.StructType([SOURCES["landing_lines"]["file_name"], *TARGET_SCHEMA, BATCH])
+HANDLED_STORED = T.StructType([*(SOURCES["landing_lines"][c] for c in DELIVERY), T.StructField("rows_loaded", T.LongType()),
+                               T.StructField("first_bad_line", T.IntegerType()), BATCH])
 
 
-def _handled_names(wh: Warehouse) -> DataFrame:
-    names = wh.read(HANDLED, None) if wh.exists(HANDLED) else None
-    loaded = wh.read(TARGET).select("file_name") if wh.exists(TARGET) else None
-    parts = [d.select("file_name") for d in (names, loaded) if d is not None]
-    if not parts:
-        return wh.spark.createDataFrame([], "file_name string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def handle_deliveries(wh: Warehouse, lines: DataFrame, batch: str) -> int:
+    """Load or quarantine the first delivery of every name that no other batch handled.
 
-
-def handle_deliveries(wh: Warehouse, lines: DataFrame) -> dict[str, int]:
-    """Load or quarantine the first delivery of every not yet handled name."""
+    ``batch`` names this batch for good. Returns the rows loaded.
+    """
     firsts = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    firsts = firsts.join(_handled_names(wh), "file_name", "left_anti")
+    others = wh.read(HANDLED, HANDLED_STORED).filter(F.col("batch") != batch).select("file_name")
+    firsts = firsts.join(others, "file_name", "left_anti")
     first_lines = lines.join(firsts, DELIVERY, "left_semi").checkpoint(eager=True)
     parsed = parse_lines(first_lines)
     verdicts = judge_deliveries(first_lines, parsed).checkpoint(eager=True)
     good = verdicts.filter(F.col("first_bad_line").isNull()).select(*DELIVERY)
     bad = verdicts.filter(F.col("first_bad_line").isNotNull()).select(*DELIVERY)
     rows = parsed.join(good, DELIVERY, "left_semi").select("file_name", "id", "value")
-    loaded = wh.write(rows, TARGET, mode="append")
-    wh.write(first_lines.join(bad, DELIVERY, "left_semi"), QUARANTINE, mode="append")
-    wh.write(verdicts.select("file_name", "landed_at", "first_bad_line"), HANDLED, mode="append")
-    return {"rows_loaded": loaded, "files": verdicts.count()}
+    report = verdicts.select(*DELIVERY, F.when(F.col("first_bad_line").isNull(), F.col("lines")).otherwise(0).alias("rows_loaded"), "first_bad_line")
+
+    def put(df: DataFrame, table: str) -> int:
+        return wh.replace_partitions(df.withColumn("batch", F.lit(batch)), table, "batch", [batch])
+
+    loaded = put(rows, TARGET)
+    put(first_lines.join(bad, DELIVERY, "left_semi"), QUARANTINE)
+    put(report, HANDLED)
+    return loaded
+
+
+def _handle_batches(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
+    """Handle each micro-batch under the name of its stream, which its checkpoint keeps, and its number."""
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        stream_id = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle_deliveries(wh, df, f"{stream_id}-{batch_id}")
+
+    run_available(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
 
 
 def ingest_landing(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,
                    files_per_batch: int | None = None) -> None:
     """Run the landing stream over all files available now."""
     stream = arrivals(spark, landing_dir, SOURCES["landing_lines"], files_per_batch)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        handle_deliveries(wh, df)
-
-    run_available(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
+    _handle_batches(wh, stream, checkpoint)
 
 
 def loaded_rows(wh: Warehouse) -> DataFrame:
-    return wh.read(TARGET).select("file_name", F.col("id").cast("int"), F.col("value").cast("string"))
+    return wh.read(TARGET, ROWS_STORED).drop("batch")
 
 
 def ingest_landing_files(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,
@@ -76,8 +85,4 @@ def ingest_landing_files(spark: SparkSession, landing_dir: str, wh: Warehouse, c
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line", "landed_at")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        handle_deliveries(wh, df)
-
-    run_available(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
+    _handle_batches(wh, stream, checkpoint)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.cycle import run_cycle
 from ledgerloom.plans.dimensions import save_dimension, save_type_dimension
-from ledgerloom.plans.facts import read_fact
+from ledgerloom.plans.facts import REJECTS_TABLE, postings_to_place, read_fact
 from ledgerloom.plans.layout import write_clustered
 from ledgerloom.schemas import SOURCES
 from ledgerloom.sources.tables import Sources
@@ -49,6 +49,48 @@ def test_an_empty_warehouse_loads_the_whole_history_once(spark, small):
     assert sorted(map(tuple, read_fact(wh).collect()), key=str) == before
 
 
+def test_a_cycle_judges_changed_and_rejected_postings_only(spark):
+    # Postings made up for the test; B gets its account after the first cycle.
+    wh, day = Warehouse(spark, label="t_cycle_changes"), lambda d: dt.datetime(2024, 1, d)
+    posting = lambda n, account, at: {"transaction_id": n, "analytic_account_number": account, "transaction_type": "FEE", "transaction_date": T, "amount": None, "created_at": at}
+    account = lambda number, at: {"analytic_account_number": number, "organization_id": 1, "created_at": at}
+    frame = lambda name, rows: spark.createDataFrame([tuple(r.get(c) for c in SOURCES[name].names) for r in rows], SOURCES[name])
+    postings = [posting(1, "A", day(1)), posting(2, "B", day(1))]
+    accounts = [account("A", day(1))]
+
+    def cycle(at):
+        tables = {name: frame(name, {"ledger_transactions": postings, "analytic_accounts": accounts}.get(name, [])) for name in SOURCES}
+        report = {r[2]: r[3] for r in run_cycle(wh, tables, None, at)}
+        return report["fact_transactions"], sorted(r[0] for r in wh.read(REJECTS_TABLE).select("transaction_id").collect())
+
+    assert cycle(day(2)) == (1, [2])
+    postings.append(posting(3, "A", day(3)))
+    judged = lambda: sorted(r["transaction_id"] for r in postings_to_place(wh, frame("ledger_transactions", postings)).collect())
+    assert judged() == [2, 3]
+    assert cycle(day(4)) == (1, [2])
+    accounts.append(account("B", day(5)))
+    assert judged() == [2]
+    assert cycle(day(6)) == (1, [])
+    assert sorted(r["transaction_id"] for r in read_fact(wh).collect()) == [1, 2, 3]
+
+
+def test_a_repeated_batch_of_deliveries_loads_nothing_twice(spark):
+    from ledgerloom.streaming.landing import handle_deliveries, loaded_rows
+
+    wh = Warehouse(spark, label="t_landing_batches")
+    lines = lambda *files: spark.createDataFrame([(f, T + dt.timedelta(days=d), n, t) for f, d, text in files for n, t in enumerate(text.split("|"), 1)],
+                                                 "file_name string, landed_at timestamp_ntz, line_number int, line string")
+    first = lines(("a", 0, "id,value|1,x|2,"), ("a", 1, "id,value|9,late"), ("bad", 0, "id,value|one,x"))
+    second = lines(("a", 2, "id,value|8,again"), ("bad", 2, "id,value|7,x"), ("b", 2, "id,value|3,z"))
+    want = [("a", 1, "x"), ("a", 2, None)]
+    for _ in range(2):  # the second time, as after a stop
+        assert handle_deliveries(wh, first, "s-0") == 2
+        assert sorted(map(tuple, loaded_rows(wh).collect())) == want
+    for _ in range(2):
+        assert handle_deliveries(wh, second, "s-1") == 1
+        assert sorted(map(tuple, loaded_rows(wh).collect())) == [*want, ("b", 3, "z")]
+
+
 def test_clustered_files_are_sorted(spark, tmp_path):
     days = [dt.date(2024, 1 + i % 3, 1 + i % 28) for i in range(300)]
     rows = spark.createDataFrame([(i * 7 % 101, d) for i, d in enumerate(days)], "loan_id long, payment_date date")
