@@ -114,6 +114,15 @@ def test_history_mart_same_day_rerun_keeps_one_row(spark):
         (1, D("10.00"), dt.date(2024, 1, 1)), (1, D("12.00"), dt.date(2024, 1, 2))]
 
 
+def test_payments_refresh_sends_no_loans_through_a_broadcast(spark, capsys):
+    pay = spark.createDataFrame([(1, 10, dt.date(2025, 3, 1), D("1"), None, None)], SOURCES["payments"])
+    loans = spark.createDataFrame(
+        [(10, 1, 1, D("100"), None, None, payments.OPEN_STATUS, None, T(2024, 1, 1))], SOURCES["loans"])
+    payments.refresh_batch(pay, loans, T(2025, 3, 15)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_payments_refresh_window_and_open_loans(spark):
     wh = Warehouse(spark, label="t_refresh")
     pay = spark.createDataFrame([
