@@ -114,8 +114,9 @@ def refresh_transactions_history(
     """Stamp today's load of postings changed since the last load date.
 
     The bookmark is the mart's greatest ``load_date`` (inclusive, at
-    midnight). Rows are upserted on (transaction_id, load_date); only the
-    month partition of today's load date is rewritten.
+    midnight). Rows are upserted on (transaction_id, load_date). The first load
+    of a day replaces nothing and is appended; only a repeated one rewrites the
+    month partition of today's load date.
     """
     today = as_of.date()
     current = wh.read(HISTORY, MART_HISTORY)
@@ -129,6 +130,10 @@ def refresh_transactions_history(
     ).withColumn("load_month", month_start("load_date")).checkpoint(eager=True)
     month = dt.date(today.year, today.month, 1)
     in_month = wh.read(HISTORY, HISTORY_STORED).filter(F.col("load_month") == date_lit(month))
+    if in_month.filter(F.col("load_date") == date_lit(today)).isEmpty():
+        n = wh.write(rows, HISTORY, mode="append", partition_by=["load_month"])
+        wh._schemas[HISTORY] = MART_HISTORY
+        return {"inserted": n, "updated": 0}
     keys = ["transaction_id", "load_date"]
     updated = in_month.join(rows.select(*keys), keys, "left_semi").count()
     merged = in_month.join(rows.select(*keys), keys, "left_anti").unionByName(rows)

@@ -114,6 +114,21 @@ def test_history_mart_same_day_rerun_keeps_one_row(spark):
         (1, D("10.00"), dt.date(2024, 1, 1)), (1, D("12.00"), dt.date(2024, 1, 2))]
 
 
+def test_first_history_load_of_a_day_leaves_earlier_files(spark):
+    wh = Warehouse(spark, label="t_history_append")
+    dims = {
+        "accounts": spark.createDataFrame([("A", 1)], "analytic_account_number string, analytic_account_key int"),
+        "types": spark.createDataFrame([("IN", 1)], "transaction_type string, transaction_type_key int")}
+    files = []
+    for day in (1, 2):
+        posting = (day, "A", D("10.00"), T(2024, 1, day), "IN", None, T(2024, 1, day), None)
+        rows = spark.createDataFrame([posting], SOURCES["ledger_transactions"])
+        assert marts.refresh_transactions_history(wh, rows, dims, T(2024, 1, day, 9)) == {"inserted": 1, "updated": 0}
+        stored = spark.read.parquet(wh.path(marts.HISTORY)).select(F.input_file_name())
+        files.append({r[0] for r in stored.collect()})
+    assert files[0] < files[1]
+
+
 def test_payments_refresh_sends_no_loans_through_a_broadcast(spark, capsys):
     pay = spark.createDataFrame([(1, 10, dt.date(2025, 3, 1), D("1"), None, None)], SOURCES["payments"])
     loans = spark.createDataFrame(
