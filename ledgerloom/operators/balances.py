@@ -32,15 +32,22 @@ def end_of_day_balances(fact: DataFrame, key: str = "analytic_account_key") -> D
 
 def dense_end_of_day_balances(fact: DataFrame, through: dt.date, key: str = "analytic_account_key") -> DataFrame:
     """Closing balance for every day from an account's first posting through
-    ``through``, carried over idle days; later postings are ignored."""
+    ``through``, carried over idle days; later postings are ignored.
+
+    Totals run over posting days only. Each of these then yields its idle days up to the
+    next one, so the many dense rows are never shuffled, sorted or joined.
+    """
+    zero = F.lit(0).cast(WIDE_MONEY)
     daily = daily_amounts(fact.filter(F.col("transaction_date") <= date_lit(through)), key)
-    spans = daily.groupBy(key).agg(F.min("balance_date").alias("_first"))
-    days = spans.select(key, F.explode(F.sequence("_first", date_lit(through))).alias("balance_date"))
-    filled = days.join(daily, [key, "balance_date"], "left").withColumn(
-        "day_amount", F.coalesce("day_amount", F.lit(0).cast(WIDE_MONEY)))
-    w = Window.partitionBy(key).orderBy("balance_date").rowsBetween(_running, 0)
-    return filled.withColumn("closing_balance", F.sum("day_amount").over(w).cast(WIDE_MONEY)).select(
-        key, "balance_date", "day_amount", "closing_balance")
+    by_day = Window.partitionBy(key).orderBy("balance_date")
+    posted = daily.select(
+        key, F.col("balance_date").alias("_posted"), F.coalesce("day_amount", zero).alias("_amount"),
+        F.coalesce(F.sum("day_amount").over(by_day.rowsBetween(_running, 0)), zero).cast(WIDE_MONEY).alias("closing_balance"),
+        F.coalesce(F.date_sub(F.lead("balance_date").over(by_day), 1), date_lit(through)).alias("_last"))
+    days = posted.withColumn("balance_date", F.explode(F.sequence("_posted", "_last")))
+    return days.select(
+        key, "balance_date", F.when(F.col("balance_date") == F.col("_posted"), F.col("_amount")).otherwise(zero).alias("day_amount"),
+        "closing_balance")
 
 
 def turnover(fact: DataFrame, key: str = "analytic_account_key") -> DataFrame:

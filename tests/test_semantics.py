@@ -203,6 +203,19 @@ def test_scd2_collapses_repeats_and_as_of_boundary(spark):
     assert scd2.valid_at(hist, T(2023, 12, 31)).count() == 0
 
 
+def test_dense_balances_add_idle_days_after_all_shuffles(spark, capsys):
+    fact = spark.createDataFrame([
+        (1, 1, dt.date(2024, 1, 1), 1, D("7.00"), 1, None, None),
+        (2, 1, dt.date(2024, 1, 4), 1, D("2.00"), 1, None, None),
+        (3, 2, dt.date(2024, 1, 5), 1, D("1.00"), 1, None, None)], FACT)
+    dense = balances.dense_end_of_day_balances(fact, dt.date(2024, 1, 5))
+    assert [(k, day.day, int(a), int(c)) for k, day, a, c in rows_of(dense, *dense.columns)] == [
+        (1, 1, 7, 7), (1, 2, 0, 7), (1, 3, 0, 7), (1, 4, 2, 9), (1, 5, 0, 9), (2, 5, 1, 1)]
+    dense.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_balances_turnover_and_dense_fill(spark):
     fact = spark.createDataFrame([
         (1, 1, dt.date(2024, 1, 1), 1, D("100.00"), 1, None, None),
