@@ -21,13 +21,22 @@ from ledgerloom.streaming.common import arrivals, run_available
 MONTH = "created_month"
 
 
+def not_staged(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """The distinct rows that ``staged`` lacks; NULL equals NULL.
+
+    Both sides meet in one aggregation, which folds copies before it shuffles them once.
+    """
+    both = rows.withColumn("_staged", F.lit(False)).unionByName(staged.withColumn("_staged", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("_staged").alias("_staged")).filter(~F.col("_staged")).drop("_staged")
+
+
 def stage_new_rows(wh: Warehouse, batch: DataFrame, table: str) -> int:
     """Append the distinct rows of ``batch`` that the table lacks; rows without ``created_at``
     are kept under January 1970."""
     rows = batch.withColumn(MONTH, F.coalesce(month_start("created_at"), date_lit(dt.date(1970, 1, 1))))
     months = [r[0] for r in rows.select(MONTH).distinct().collect()]
     staged = wh.read(table, extended(batch.schema, (MONTH, T.DateType()))).filter(F.col(MONTH).isin(months))
-    return wh.write(rows.subtract(staged), table, partition_by=[MONTH])
+    return wh.write(not_staged(rows, staged), table, partition_by=[MONTH])
 
 
 def stream_to_staging(wh: Warehouse, arrivals_dir: str, schema: T.StructType, table: str,

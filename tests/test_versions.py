@@ -8,7 +8,7 @@ import pytest
 from ledgerloom.plans import facts, marts
 from ledgerloom.schemas import FACT, MART_MONTHLY, SOURCES
 from ledgerloom.storage import Warehouse
-from ledgerloom.streaming.staging import stage_new_rows
+from ledgerloom.streaming.staging import not_staged, stage_new_rows
 
 T = dt.datetime
 JAN, FEB, MAR = (dt.date(2024, m, 1) for m in (1, 2, 3))
@@ -117,3 +117,15 @@ def test_streamed_rows_are_staged_once(spark):
     a, b, c = (1, T(2024, 1, 5)), (2, None), (3, T(2024, 2, 5))
     assert [stage_new_rows(wh, batch(*rows), "t") for rows in ([a, a, b], [a, a, b], [b, c])] == [2, 0, 1]
     assert rows_of(wh.read("t").select("id", "created_at")) == rows_of(batch(a, b, c))
+
+
+def test_new_rows_are_found_with_one_shuffle(spark, capsys):
+    schema = "id long, text string"
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "b"), (None, "c"), (None, "c")], schema)
+    staged = spark.createDataFrame([(1, None), (2, "a"), (3, "d")], schema)
+    new = not_staged(rows, staged)
+    assert sorted(new.collect(), key=lambda r: r["text"]) == [(2, "b"), (None, "c")]
+    capsys.readouterr()
+    new.explain()
+    initial = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    assert initial.count("Exchange hashpartitioning") == 1
