@@ -54,3 +54,21 @@ def test_history_refresh_reads_only_todays_month(spark, small):
 def test_project_reads_only_needed_columns(spark, small):
     df = Sources(spark, small).ledger_transactions.select("transaction_id", "amount")
     assert "ReadSchema: struct<transaction_id:bigint,amount:decimal(15,2)>" in plan_of(df)
+
+
+def test_files_are_counted_without_opening_them(spark, tmp_path):
+    (tmp_path / "month=2024-01-01").mkdir()
+    (tmp_path / "month=2024-01-01" / "part-0.parquet").write_bytes(b"made up for the test")  # no reader could open it
+    assert [tuple(r) for r in layout.partition_files(spark, str(tmp_path), "month").collect()] == [(dt.date(2024, 1, 1), 1, 20)]
+
+
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark):
+    wh = Warehouse(spark, label="t_compact")
+    # 1,200 made-up rows: 100 in each month of a year, in files of 10.
+    rows = spark.range(1_200).selectExpr("id", "make_date(2024, int(id % 12) + 1, 1) as month")
+    rows.repartition(1).write.option("maxRecordsPerFile", 10).partitionBy("month").parquet(wh.path("rows"))
+    assert layout.compact(wh, "rows", "month") == {"files_before": 120, "files_after": 12, "partitions_rewritten": 12}
+    stored = spark.read.parquet(wh.path("rows"))
+    assert sorted(map(tuple, stored.select("id", "month").collect())) == sorted(map(tuple, rows.collect()))
+    tasks = stored.selectExpr("substring(_metadata.file_name, 1, 10) as task").distinct()
+    assert tasks.count() == 12
